@@ -46,15 +46,21 @@ def resolve_keys(lines: DataFrame, key_maps: dict[str, DataFrame], how: str = "i
 
 
 def sales_measures(lines: DataFrame) -> DataFrame:
-    """``date_key`` from the order date and ``sales = quantity * unit_price`` exactly."""
+    """``date_key`` from the order date and ``sales = quantity * unit_price`` exactly.
+
+    A product that does not fit decimal(18,2) becomes NULL, which the fact table's
+    not-null rule then rejects, failing the load instead of storing a wrong value.
+    """
     return lines.withColumn("date_key", date_key(F.col("order_date"))).withColumn(
-        "sales", (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).cast(MONEY)
+        "sales", (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).try_cast(MONEY)
     )
 
 
 def fact_rows(resolved: DataFrame, start_key: int, count: int | None = None) -> DataFrame:
     """Fact rows with ``fact_sales_key`` = start_key+1.. in order_line_id order."""
-    keyed = number_rows(sales_measures(resolved), ["order_line_id"], "fact_sales_key", start_key, count)
+    if "sales" not in resolved.columns:
+        resolved = sales_measures(resolved)
+    keyed = number_rows(resolved, ["order_line_id"], "fact_sales_key", start_key, count)
     return keyed.select(*FACT_COLUMNS)
 
 

@@ -7,40 +7,60 @@ driver except where a caller counts them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starspark import schemas
 from starspark.functions.hashing import utf16_length
 
 
-def rule_violations(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Rows of ``df`` that break ``table``'s not-null or length rules.
+def rule_checks(table: str, values: Mapping[str, Column]) -> list[tuple[str, Column]]:
+    """(column, violated) pairs of ``table``'s not-null and length rules.
 
-    One output row per (business_key, column_name); lengths are UTF-16 code units
-    with trailing spaces ignored, so a 100-character name plus spaces passes a
-    100-unit limit. One pass over ``df``.
+    ``values`` maps the warehouse columns a write fills from data to the
+    expressions that supply them; columns it does not list are generated and
+    checked by construction. Lengths are UTF-16 code units with trailing spaces
+    ignored, so a 100-character name plus spaces passes a 100-unit limit.
     """
-    present = set(df.columns)
     checks = []
     for c in schemas.not_null_columns(table):
-        if c in present:
-            checks.append(F.when(F.col(c).isNull(), F.lit(c)))
+        if c in values:
+            checks.append((c, values[c].isNull()))
     for c, limit in schemas.LENGTH_LIMITS[table].items():
-        if c in present:
-            checks.append(F.when(utf16_length(c) > F.lit(limit), F.lit(c)))
+        if c in values:
+            checks.append((c, utf16_length(values[c]) > F.lit(limit)))
+    return checks
+
+
+def violating(checks: list[tuple[str, Column]]) -> Column:
+    """True where any of ``checks`` is violated."""
+    cond = F.lit(False)
+    for _, bad in checks:
+        cond = cond | F.coalesce(bad, F.lit(False))
+    return cond
+
+
+def violation_rows(df: DataFrame, table: str, key: Column, checks: list[tuple[str, Column]]) -> DataFrame:
+    """One row per (business_key, column_name) of ``df`` that breaks a check."""
     if not checks:
-        return df.select(F.lit(table).alias("table_name"), F.col(key).alias("business_key"),
+        return df.select(F.lit(table).alias("table_name"), key.cast("bigint").alias("business_key"),
                          F.lit(None).cast("string").alias("column_name")).limit(0)
+    names = F.array(*[F.when(bad, F.lit(c)) for c, bad in checks])
     return (
-        df.select(F.col(key).cast("bigint").alias("business_key"), F.explode(F.array(*checks)).alias("column_name"))
+        df.select(key.cast("bigint").alias("business_key"), F.explode(names).alias("column_name"))
         .filter(F.col("column_name").isNotNull())
         .select(F.lit(table).alias("table_name"), "business_key", "column_name")
     )
 
 
+def rule_violations(df: DataFrame, table: str, key: str) -> DataFrame:
+    """Rows of a ``table``-shaped DataFrame that break the table's storage rules."""
+    checks = rule_checks(table, {c: F.col(c) for c in df.columns})
+    return violation_rows(df, table, F.col(key), checks)
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str], where=None) -> DataFrame:
     """Key values held by two or more rows, with ``row_count``."""
     if where is not None:

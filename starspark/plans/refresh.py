@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import copy
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from starspark.operators import quality, scd2
 from starspark.operators.changes import classify, with_member_hash
 from starspark.operators.dates import calendar_attributes, span_days
-from starspark.operators.facts import LINE_KEYS, fact_rows
+from starspark.operators.facts import LINE_KEYS, fact_rows, sales_measures
 from starspark.plans.warehouse import Warehouse, new_tag
 from starspark.sources.extracts import Extracts, extract_times
 from starspark.sources.members import LINE_VALUES, member_source
@@ -51,6 +52,54 @@ CLASSIFICATION_METRICS = {
 }
 
 
+def phase_checks(spec: DimensionSpec, phase: str) -> list[tuple[str, str, F.Column, F.Column]]:
+    """(table, flag, key, checks) of the rows a phase writes, read off a classification.
+
+    Update writes opened versions, closed versions and overwritten hashes;
+    populate writes first versions and new log entries.
+    """
+    src = {a: F.col(f"src.{a}") for a in spec.attributes}
+    cur = {a: F.col(f"cur.{a}") for a in spec.attributes}
+    src[spec.business_key] = F.col("bk")
+    log_row = {"row_hash": F.col("src.row_hash"), "log_id": F.col("bk")}
+    if phase == "update":
+        return [
+            (spec.table, "open_update", quality.rule_checks(spec.table, src)),
+            (spec.table, "close", quality.rule_checks(spec.table, cur)),
+            ("history_log", "log_overwrite", quality.rule_checks("history_log", log_row)),
+        ]
+    return [
+        (spec.table, "open_populate", quality.rule_checks(spec.table, src)),
+        ("history_log", "log_insert", quality.rule_checks("history_log", log_row)),
+    ]
+
+
+def classification_violations(cls: DataFrame, spec: DimensionSpec, phase: str) -> DataFrame:
+    """Rule violations among the rows ``phase`` would write for one dimension."""
+    out = None
+    for table, flag, checks in phase_checks(spec, phase):
+        rows = quality.violation_rows(cls.filter(flag), table, F.col("bk"), checks)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def fact_checks() -> list[tuple[str, F.Column]]:
+    values = {c: F.col(c) for c in ("date_key", "quantity", "unit_price", "sales", "order_line_id")}
+    return quality.rule_checks("fact_sales", values)
+
+
+def in_parallel(tasks: list) -> list:
+    """Run independent Spark actions concurrently from driver threads.
+
+    Each task submits its own jobs; Spark schedules them side by side, which
+    hides per-job latency when the three dimensions are processed together.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 class InvalidTimestamp(ValueError):
     """A phase timestamp earlier than the stored history."""
 
@@ -103,7 +152,7 @@ class Refresher:
         populate = done.get("populate")
         if populate is None:
             if update["ok"]:
-                populate = self.populate_phase(extract_no, load_ts)
+                populate = self.populate_phase(extract_no, load_ts, update)
             else:
                 populate = self._record_failure(extract_no, "populate", load_ts, "update failed",
                                                 skipped=True)
@@ -120,10 +169,16 @@ class Refresher:
         return state, new_tag(extract_no, phase)
 
     def _members(self, spec: DimensionSpec, extract_no: int) -> DataFrame:
-        members = member_source(self.extracts, spec, extract_no).drop("extract_no")
+        # Exact repeats collapse in the classification's grouping, so no dedupe here.
+        members = member_source(self.extracts, spec, extract_no, dedupe=False).drop("extract_no")
         return with_member_hash(members, spec).drop("payload")
 
-    def _classify(self, spec: DimensionSpec, extract_no: int, state: dict, tag: str) -> tuple[DataFrame, dict, str]:
+    def _classify(self, spec: DimensionSpec, extract_no: int, state: dict, tag: str) -> tuple[str, dict]:
+        """Stage the classification of one dimension; returns its path and counts.
+
+        The counts include the rule violations either phase would meet, so the
+        gate costs no extra pass over the data.
+        """
         wh = self.warehouse
         cls = classify(
             self._members(spec, extract_no),
@@ -134,8 +189,13 @@ class Refresher:
         )
         metrics = {n: F.count_if(F.col(c)) for n, c in CLASSIFICATION_METRICS.items()}
         metrics["duplicate_current"] = F.count_if(F.col("n_cur") > 1)
+        for phase in ("update", "populate"):
+            bad = F.lit(False)
+            for _, flag, checks in phase_checks(spec, phase):
+                bad = bad | (F.col(flag) & quality.violating(checks))
+            metrics[f"violations_{phase}"] = F.count_if(bad)
         path, counts = wh.write(cls, f"runs/{tag}/changes/{spec.name}", metrics=metrics)
-        return wh.read_path(path), counts, path
+        return path, counts
 
     def _record_failure(self, extract_no: int, phase: str, ts: dt.datetime, reason: str,
                         skipped: bool = False, audit: dict | None = None,
@@ -147,63 +207,59 @@ class Refresher:
             "counters": state["counters"], "report": report or {}, "audit": audit or {},
         })
 
-    def _gate(self, violations: list[DataFrame], tag: str) -> tuple[int, str]:
-        union = violations[0]
-        for v in violations[1:]:
-            union = union.unionByName(v)
-        path, counts = self.warehouse.write(
-            union.distinct(), f"runs/{tag}/violations", metrics={"n": F.count(F.lit(1))}
-        )
-        return counts["n"], path
-
     # --- update -----------------------------------------------------------------------
 
     def update_phase(self, extract_no: int, ts: dt.datetime) -> dict:
         wh = self.warehouse
         state, tag = self._start(extract_no, "update", ts)
         tables, counters = state["tables"], state["counters"]
-        report, audit, staged, violations = {}, {"changes": {}}, [], []
-        for spec in self.specs:
-            cls, counts, path = self._classify(spec, extract_no, state, tag)
-            audit["changes"][spec.name] = path
-            staged.append((spec, cls, counts))
+        report, audit, staged = {}, {"changes": {}, "metrics": {}}, []
+        results = in_parallel([lambda s=s: self._classify(s, extract_no, state, tag) for s in self.specs])
+        for spec, (path, counts) in zip(self.specs, results):
+            audit["changes"][spec.name], audit["metrics"][spec.name] = path, counts
+            staged.append((spec, wh.read_path(path), counts))
             report[f"{spec.name}_opened"] = counts["open_update"]
             report[f"{spec.name}_closed"] = counts["close"]
             report[f"{spec.name}_log_overwritten"] = counts["log_overwrite"]
-            violations += [
-                quality.rule_violations(scd2.opening_members(cls, spec, "open_update"), spec.table, spec.business_key),
-                quality.rule_violations(scd2.closed_versions(cls, spec, ts), spec.table, spec.business_key),
-                quality.rule_violations(
-                    scd2.log_after_update(cls.filter("log_overwrite"), ts), "history_log", "log_id"
-                ),
-            ]
-        n_bad, vpath = self._gate(violations, tag)
-        audit["violations"] = vpath
-        if n_bad:
-            zero = {k: 0 for k in report}
-            return self._record_failure(extract_no, "update", ts, f"{n_bad} rule violations",
+        zero = {k: 0 for k in report}
+        dup = sum(c["duplicate_current"] for _, _, c in staged)
+        if dup:
+            return self._record_failure(extract_no, "update", ts, f"{dup} business keys with two current rows",
+                                        audit=audit, report=zero)
+        bad = sum(c["violations_update"] for _, _, c in staged)
+        if bad:
+            return self._record_failure(extract_no, "update", ts, f"{bad} rows break storage rules",
                                         audit=audit, report=zero)
 
+        def write_dimension(spec: DimensionSpec, cls: DataFrame, counts: dict) -> None:
+            opened = scd2.keyed_versions(
+                scd2.opening_members(cls, spec, "open_update"), spec, ts,
+                counters[spec.surrogate_key], counts["open_update"],
+            )
+            out = (
+                scd2.closed_versions(cls, spec, ts).withColumn("part", F.lit("closed"))
+                .unionByName(scd2.kept_current(cls, spec).withColumn("part", F.lit("current")))
+                .unionByName(opened.withColumn("part", F.lit("current")))
+            )
+            base = wh.write(out, f"tables/{spec.table}/{tag}", partition_by="part")
+            if counts["close"]:
+                tables[spec.table]["closed"].append(f"{base}/part=closed")
+            remaining = counts["current"] - counts["close"] + counts["open_update"]
+            tables[spec.table]["current"] = [f"{base}/part=current"] if remaining else []
+
+        def write_log(spec: DimensionSpec, cls: DataFrame) -> None:
+            path = wh.write(scd2.log_after_update(cls, ts), f"tables/history_log/{tag}/dim={spec.dim_table}")
+            tables["history_log"][str(spec.dim_table)] = [path]
+
+        tasks = []
         for spec, cls, counts in staged:
             if counts["open_update"] or counts["close"]:
-                opened = scd2.keyed_versions(
-                    scd2.opening_members(cls, spec, "open_update"), spec, ts,
-                    counters[spec.surrogate_key], counts["open_update"],
-                )
-                out = (
-                    scd2.closed_versions(cls, spec, ts).withColumn("part", F.lit("closed"))
-                    .unionByName(scd2.kept_current(cls, spec).withColumn("part", F.lit("current")))
-                    .unionByName(opened.withColumn("part", F.lit("current")))
-                )
-                base = wh.write(out, f"tables/{spec.table}/{tag}", partition_by="part")
-                if counts["close"]:
-                    tables[spec.table]["closed"].append(f"{base}/part=closed")
-                remaining = counts["current"] - counts["close"] + counts["open_update"]
-                tables[spec.table]["current"] = [f"{base}/part=current"] if remaining else []
-                counters[spec.surrogate_key] += counts["open_update"]
+                tasks.append(lambda a=(spec, cls, counts): write_dimension(*a))
             if counts["log_overwrite"]:
-                path = wh.write(scd2.log_after_update(cls, ts), f"tables/history_log/{tag}/dim={spec.dim_table}")
-                tables["history_log"][str(spec.dim_table)] = [path]
+                tasks.append(lambda a=(spec, cls): write_log(*a))
+        in_parallel(tasks)
+        for spec, _, counts in staged:
+            counters[spec.surrogate_key] += counts["open_update"]
         counters["last_ts"] = ts.isoformat()
         return wh.publish({
             "phase": "update", "extract_no": extract_no, "ts": ts.isoformat(), "ok": True,
@@ -213,57 +269,65 @@ class Refresher:
 
     # --- populate ---------------------------------------------------------------------
 
-    def populate_phase(self, extract_no: int, ts: dt.datetime) -> dict:
+    def populate_phase(self, extract_no: int, ts: dt.datetime, update: dict) -> dict:
+        """Populate after the successful ``update`` entry of the same extract.
+
+        The update's classification already tells which members are new: an
+        update never logs a member or opens a first version, so it is reused.
+        """
         wh = self.warehouse
         state, tag = self._start(extract_no, "populate", ts)
         tables, counters = state["tables"], state["counters"]
-        report, audit, violations = {}, {"changes": {}}, []
+        audit = {"changes": dict(update["audit"]["changes"]), "metrics": {}}
+        report = self._zero_populate_report()
+        metrics = update["audit"]["metrics"]
+        bad = sum(metrics[s.name]["violations_populate"] for s in self.specs)
+        if bad:
+            return self._record_failure(extract_no, "populate", ts, f"{bad} rows break storage rules",
+                                        audit=audit, report=report)
+        tasks, appends = [], []
+
+        def write_first_versions(spec: DimensionSpec, cls: DataFrame, start: int, n: int) -> None:
+            rows = scd2.keyed_versions(scd2.opening_members(cls, spec, "open_populate"), spec, ts, start, n)
+            appends.append((spec.table, "current", wh.write(rows, f"tables/{spec.table}/{tag}/part=current")))
+
+        def write_log_inserts(spec: DimensionSpec, cls: DataFrame, start: int, n: int) -> None:
+            inserts = scd2.keyed_log_inserts(scd2.log_insert_members(cls, spec, ts), start, n)
+            path = wh.write(inserts, f"tables/history_log/{tag}/dim={spec.dim_table}")
+            appends.append(("history_log", str(spec.dim_table), path))
 
         for spec in self.specs:
-            cls, counts, path = self._classify(spec, extract_no, state, tag)
-            audit["changes"][spec.name] = path
-            if counts["duplicate_current"]:
-                reason = f"{spec.table}: {counts['duplicate_current']} business keys with two current rows"
-                return self._record_failure(extract_no, "populate", ts, reason, audit=audit,
-                                            report=self._zero_populate_report())
+            cls, counts = wh.read_path(update["audit"]["changes"][spec.name]), metrics[spec.name]
             report[f"{spec.name}_opened"] = counts["open_populate"]
             report[f"{spec.name}_log_inserted"] = counts["log_insert"]
             if counts["open_populate"]:
-                members = scd2.opening_members(cls, spec, "open_populate")
-                violations.append(quality.rule_violations(members, spec.table, spec.business_key))
-                rows = scd2.keyed_versions(members, spec, ts, counters[spec.surrogate_key],
-                                           counts["open_populate"])
-                tables[spec.table]["current"].append(wh.write(rows, f"tables/{spec.table}/{tag}/part=current"))
+                a = (spec, cls, counters[spec.surrogate_key], counts["open_populate"])
+                tasks.append(lambda a=a: write_first_versions(*a))
                 counters[spec.surrogate_key] += counts["open_populate"]
             if counts["log_insert"]:
-                inserts = scd2.keyed_log_inserts(
-                    scd2.log_insert_members(cls, spec, ts), counters["history_log_id"], counts["log_insert"]
-                )
-                violations.append(quality.rule_violations(inserts, "history_log", "log_id"))
-                part = str(spec.dim_table)
-                tables["history_log"][part].append(
-                    wh.write(inserts, f"tables/history_log/{tag}/dim={spec.dim_table}")
-                )
+                a = (spec, cls, counters["history_log_id"], counts["log_insert"])
+                tasks.append(lambda a=a: write_log_inserts(*a))
                 counters["history_log_id"] += counts["log_insert"]
-
         if self.facts:
             through = counters["lines_through"]
-            report["dates_added"] = self._extend_calendar(extract_no, through, state, tag, violations)
-            loaded, skipped = self._load_facts(extract_no, through, state, tag, violations)
-            report["facts_loaded"], report["lines_skipped"] = loaded, skipped
-
-        if violations:
-            n_bad, vpath = self._gate(violations, tag)
-            audit["violations"] = vpath
-            if n_bad:
-                zero = self._zero_populate_report()
-                if self.facts:
-                    zero["lines_skipped"] = report["lines_skipped"] + report["facts_loaded"]
-                return self._record_failure(extract_no, "populate", ts, f"{n_bad} rule violations",
-                                            audit=audit, report=zero)
-        counters["last_ts"] = ts.isoformat()
+            tasks.append(lambda: report.__setitem__(
+                "dates_added", self._extend_calendar(extract_no, through, state, tag)))
+        in_parallel(tasks)
+        for table, part, path in sorted(appends):
+            tables[table][part].append(path)
+
         if self.facts:
+            fact_counts = self._load_facts(extract_no, through, state, tag, audit)
+            if fact_counts["violations"]:
+                report.update({"dates_added": 0, "lines_skipped": fact_counts["pending"] + fact_counts["loadable"]})
+                for spec in self.specs:
+                    report[f"{spec.name}_opened"] = report[f"{spec.name}_log_inserted"] = 0
+                return self._record_failure(extract_no, "populate", ts,
+                                            f"{fact_counts['violations']} fact rows break storage rules",
+                                            audit=audit, report=report)
+            report["facts_loaded"], report["lines_skipped"] = fact_counts["loadable"], fact_counts["pending"]
             counters["lines_through"] = max(counters["lines_through"], extract_no)
+        counters["last_ts"] = ts.isoformat()
         return wh.publish({
             "phase": "populate", "extract_no": extract_no, "ts": ts.isoformat(), "ok": True,
             "skipped": False, "reason": None, "tables": tables, "counters": counters,
@@ -279,83 +343,97 @@ class Refresher:
             report.update({"dates_added": 0, "facts_loaded": 0, "lines_skipped": 0})
         return report
 
-    def _extend_calendar(self, extract_no: int, through: int, state: dict, tag: str,
-                         violations: list[DataFrame]) -> int:
-        """Add the days the snapshot's orders need; bounds are kept in the manifest."""
+    def _extend_calendar(self, extract_no: int, through: int, state: dict, tag: str) -> int:
+        """Add the days the snapshot's orders need; order-date bounds live in the manifest.
+
+        Only headers landed since the last successful populate are scanned.
+        """
         wh, counters = self.warehouse, state["counters"]
         headers = self.extracts.order_headers.filter(
             (F.col("extract_no") > F.lit(through)) & (F.col("extract_no") <= F.lit(extract_no))
         )
-        lo, hi = headers.agg(F.min("order_date"), F.max("order_date")).first()
+        new_lo, new_hi = headers.agg(F.min("order_date"), F.max("order_date")).first()
         old_lo, old_hi = counters.get("order_date_lo"), counters.get("order_date_hi")
-        lo = min([d for d in (lo, old_lo and dt.date.fromisoformat(old_lo)) if d], default=None)
-        hi = max([d for d in (hi, old_hi and dt.date.fromisoformat(old_hi)) if d], default=None)
-        if lo is None:
+        old_lo = old_lo and dt.date.fromisoformat(old_lo)
+        old_hi = old_hi and dt.date.fromisoformat(old_hi)
+        lo = min([d for d in (new_lo, old_lo) if d], default=None)
+        hi = max([d for d in (new_hi, old_hi) if d], default=None)
+        if lo is None or (lo == old_lo and hi == old_hi):
             return 0
         counters["order_date_lo"], counters["order_date_hi"] = lo.isoformat(), hi.isoformat()
-        spine = self.spark.range(1).select(
-            F.explode(span_days(F.lit(lo), F.lit(hi))).alias("date")
-        )
+        spine = self.spark.range(1).select(F.explode(span_days(F.lit(lo), F.lit(hi))).alias("date"))
         days = calendar_attributes(spine.join(wh.table("dim_date", state).select("date"), "date", "left_anti"))
         path, counts = wh.write(days, f"tables/dim_date/{tag}", metrics={"n": F.count(F.lit(1))})
-        violations.append(quality.rule_violations(wh.read_path(path), "dim_date", "date_key"))
         if counts["n"]:
             state["tables"]["dim_date"]["days"].append(path)
         return counts["n"]
 
-    def _load_facts(self, extract_no: int, through: int, state: dict, tag: str,
-                    violations: list[DataFrame]) -> tuple[int, int]:
-        """Append loadable lines; keep the rest as pending. Returns (loaded, pending)."""
-        wh, tables, counters = self.warehouse, state["tables"], state["counters"]
+    def _load_facts(self, extract_no: int, through: int, state: dict, tag: str, audit: dict) -> dict:
+        """Append the loadable lines; the others become the new pending set.
+
+        Candidates are the pending lines plus the versions landed since the last
+        successful populate, latest version per line; lines already loaded are
+        dropped (their edits are ignored). Candidates are staged once, split by
+        whether they load, so the pending set needs no separate write.
+        """
         arrivals = self.extracts.order_lines.filter(
             (F.col("extract_no") > F.lit(through)) & (F.col("extract_no") <= F.lit(extract_no))
-        ).select("order_line_id", "extract_no", *LINE_VALUES)
-        pending = wh.table("pending_lines", state)
-        latest = (
-            pending.unionByName(arrivals)
-            .groupBy("order_line_id")
-            .agg(F.max(F.struct("extract_no", *LINE_VALUES)).alias("v"))
-            .select("order_line_id", "v.*")
-        )
-        # Edits of lines that are already loaded are ignored: probe the fact table
-        # for the candidate ids only (a semi join the planner can broadcast).
-        loaded = wh.table("fact_sales", state).select("order_line_id").join(
-            latest.select("order_line_id"), "order_line_id", "left_semi"
         )
-        candidates = latest.join(loaded, "order_line_id", "left_anti")
-        headers = (
-            self.extracts.order_headers.filter(F.col("extract_no") <= F.lit(extract_no))
-            .join(candidates.select("order_id").distinct(), "order_id", "left_semi")
-            .select("order_id", "customer_id", "salesperson_person_id", "order_date")
-            .distinct()
-        )
-        maps = {}
-        for line_col, (bk, sk) in LINE_KEYS.items():
-            spec = next(s for s in SPECS if s.business_key == bk)
-            maps[line_col] = wh.table(spec.table, state, "current").select(
-                F.col(bk).alias(line_col), F.col(sk)
-            )
-        resolved = candidates.join(headers, "order_id", "left")
-        for line_col, m in maps.items():
-            resolved = resolved.join(m, line_col, "left")
-        loadable = F.col("order_date").isNotNull()
-        for _, (_, sk) in LINE_KEYS.items():
-            loadable = loadable & F.col(sk).isNotNull()
-        resolved = resolved.withColumn("loadable", loadable)
-        path, counts = wh.write(
-            resolved, f"runs/{tag}/fact_candidates",
-            metrics={"loadable": F.count_if("loadable"), "pending": F.count_if(~F.col("loadable"))},
-        )
-        staged = wh.read_path(path)
-        if counts["loadable"]:
-            facts = fact_rows(staged.filter("loadable"), counters["fact_sales_key"], counts["loadable"])
-            fpath = wh.write(facts, f"tables/fact_sales/{tag}")
-            violations.append(quality.rule_violations(wh.read_path(fpath), "fact_sales", "order_line_id"))
-            tables["fact_sales"]["facts"].append(fpath)
-            counters["fact_sales_key"] += counts["loadable"]
-        ppath = wh.write(
-            staged.filter(~F.col("loadable")).select("order_line_id", "extract_no", *LINE_VALUES),
-            f"tables/pending_lines/{tag}",
-        )
-        tables["pending_lines"]["lines"] = [ppath]
-        return counts["loadable"], counts["pending"]
+        headers = self.extracts.order_headers.filter(F.col("extract_no") <= F.lit(extract_no))
+        return load_lines(self.warehouse, arrivals, headers, state, tag, audit)
+
+
+def load_lines(wh: Warehouse, arrivals: DataFrame, headers: DataFrame, state: dict, tag: str,
+               audit: dict) -> dict:
+    """Load newly arrived line versions (plus the pending ones) into ``state``'s facts.
+
+    Shared by the batch refresh and the streaming load. Updates ``state`` in
+    place (fact folders, pending set, key counter) and returns the counts
+    ``loadable``, ``pending`` and ``violations``; nothing is appended when
+    ``violations`` is non-zero.
+    """
+    tables, counters = state["tables"], state["counters"]
+    arrivals = arrivals.select("order_line_id", "extract_no", *LINE_VALUES)
+    latest = (
+        wh.table("pending_lines", state)
+        .unionByName(arrivals)
+        .groupBy("order_line_id")
+        .agg(F.max(F.struct("extract_no", *LINE_VALUES)).alias("v"))
+        .select("order_line_id", "v.*")
+    )
+    # Probe the fact table for candidate ids only (a semi join the planner can
+    # broadcast), then drop the hits.
+    loaded = wh.table("fact_sales", state).select("order_line_id").join(
+        latest.select("order_line_id"), "order_line_id", "left_semi"
+    )
+    candidates = latest.join(loaded, "order_line_id", "left_anti")
+    headers = (
+        headers.join(candidates.select("order_id").distinct(), "order_id", "left_semi")
+        .select("order_id", "customer_id", "salesperson_person_id", "order_date")
+        .distinct()
+    )
+    resolved = candidates.join(headers, "order_id", "left")
+    for line_col, (bk, sk) in LINE_KEYS.items():
+        spec = next(s for s in SPECS if s.business_key == bk)
+        key_map = wh.table(spec.table, state, "current").select(F.col(bk).alias(line_col), F.col(sk))
+        resolved = resolved.join(key_map, line_col, "left")
+    loadable = F.col("order_date").isNotNull()
+    for _, (_, sk) in LINE_KEYS.items():
+        loadable = loadable & F.col(sk).isNotNull()
+    resolved = sales_measures(resolved.withColumn("loadable", loadable))
+    metrics = {
+        "loadable": F.count_if("loadable"),
+        "pending": F.count_if(~F.col("loadable")),
+        "violations": F.count_if(F.col("loadable") & quality.violating(fact_checks())),
+    }
+    path, counts = wh.write(resolved, f"runs/{tag}/fact_candidates", partition_by="loadable", metrics=metrics)
+    audit["fact_candidates"] = path
+    if counts["violations"]:
+        return counts
+    if counts["loadable"]:
+        staged = wh.read_path(f"{path}/loadable=true")
+        facts = fact_rows(staged, counters["fact_sales_key"], counts["loadable"])
+        tables["fact_sales"]["facts"].append(wh.write(facts, f"tables/fact_sales/{tag}"))
+        counters["fact_sales_key"] += counts["loadable"]
+    tables["pending_lines"]["lines"] = [f"{path}/loadable=false"] if counts["pending"] else []
+    return counts

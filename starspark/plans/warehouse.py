@@ -8,7 +8,7 @@ dies) leaves only unreferenced folders behind. Folders are never overwritten.
 
 Layout under ``root``::
 
-    _log/<seq>-<token>/part-*.txt     one JSON entry per phase, committed by Spark
+    _log/<seq>.json                   one JSON entry per phase, renamed into place
     tables/<table>/<phase tag>/...    data folders referenced by entries
     runs/<phase tag>/...              per-phase audit tables (classifications,
                                       rule violations, staged candidates)
@@ -30,7 +30,6 @@ import json
 import uuid
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,7 +44,11 @@ TABLE_PARTS: dict[str, tuple[str, ...]] = {
     "history_log": tuple(str(s.dim_table) for s in SPECS),
     "pending_lines": ("lines",),
 }
-ALL_SCHEMAS: dict[str, StructType] = {**schemas.WAREHOUSE_SCHEMAS, "pending_lines": schemas.PENDING_LINES}
+ALL_SCHEMAS: dict[str, StructType] = {
+    **schemas.WAREHOUSE_SCHEMAS,
+    "pending_lines": schemas.PENDING_LINES,
+    "order_line_mirror": schemas.ORDER_LINE_MIRROR,
+}
 
 COUNTERS = {
     **{s.surrogate_key: 0 for s in SPECS},
@@ -93,19 +96,24 @@ class Warehouse:
     def entries(self, refresh: bool = False) -> list[dict]:
         """Committed entries in publish order (one per phase, small)."""
         if self._entries is None or refresh:
-            log_dir = f"{self.root}/_log"
-            if not path_exists(self.spark, log_dir):
-                self._entries = []
-            else:
-                try:
-                    lines = self.spark.read.text(f"{log_dir}/*/part-*").collect()
-                except AnalysisException:
-                    lines = []
-                entries = sorted((json.loads(r.value) for r in lines), key=lambda e: e["seq"])
-                seqs = [e["seq"] for e in entries]
-                if len(seqs) != len(set(seqs)):
-                    raise RuntimeError(f"{self.root}: two writers published the same entry")
-                self._entries = entries
+            fs, log_dir = _hadoop_path(self.spark, f"{self.root}/_log")
+            entries = []
+            if fs.exists(log_dir):
+                io = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils
+                for status in fs.listStatus(log_dir):
+                    name = status.getPath().getName()
+                    if not name.endswith(".json") or name.startswith((".", "_")):
+                        continue
+                    stream = fs.open(status.getPath())
+                    try:
+                        entries.append(json.loads(io.toString(stream, "UTF-8")))
+                    finally:
+                        stream.close()
+            entries.sort(key=lambda e: e["seq"])
+            seqs = [e["seq"] for e in entries]
+            if len(seqs) != len(set(seqs)):
+                raise RuntimeError(f"{self.root}: two writers published the same entry")
+            self._entries = entries
         return self._entries
 
     def latest(self) -> dict | None:
@@ -141,29 +149,41 @@ class Warehouse:
         return chosen
 
     def publish(self, entry: dict) -> dict:
-        """Commit ``entry`` as the next manifest; returns it with its ``seq``."""
+        """Commit ``entry`` as the next manifest; returns it with its ``seq``.
+
+        The entry is written to a hidden file and renamed into place; the rename
+        either happens entirely or not at all, and fails if the name is taken.
+        """
         latest = self.latest()
         entry = dict(entry)
         entry["seq"] = 0 if latest is None else latest["seq"] + 1
-        text = json.dumps(entry, sort_keys=True, default=str)
-        path = f"{self.root}/_log/{entry['seq']:08d}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+        data = json.dumps(entry, sort_keys=True, default=str).encode("utf-8")
+        fs, final = _hadoop_path(self.spark, f"{self.root}/_log/{entry['seq']:010d}.json")
+        _, tmp = _hadoop_path(self.spark, f"{self.root}/_log/.{entry['seq']:010d}-{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+        if not fs.rename(tmp, final):
+            fs.delete(tmp, False)
+            raise RuntimeError(f"{self.root}: entry {entry['seq']} was published by another writer")
         self.entries().append(entry)
         return entry
 
     # --- tables ---------------------------------------------------------------------
 
     def create(self) -> dict:
-        """Create the six empty tables (the first entry). Refuses a partial set."""
+        """Create the empty tables (the first entry). Refuses a partial set.
+
+        An empty table is a manifest entry with no data folder; readers get an
+        empty DataFrame with the declared schema.
+        """
         latest = self.latest()
         if latest is not None:
             self.require_complete(latest)
             return latest
-        tables = {}
-        for name, parts in TABLE_PARTS.items():
-            path = self.write(self.spark.createDataFrame([], ALL_SCHEMAS[name]), f"tables/{name}/empty")
-            tables[name] = {p: [] for p in parts}
-            tables[name][parts[0]] = [path]
+        tables = {name: {p: [] for p in parts} for name, parts in TABLE_PARTS.items()}
         return self.publish({"phase": "create", "extract_no": None, "ok": True,
                              "tables": tables, "counters": dict(COUNTERS), "report": {}, "audit": {}})
 

@@ -162,6 +162,16 @@ PENDING_LINES = _schema(
     ("unit_price", MONEY, True),
 )
 
+# Current order lines kept by the line mirror: one row per order_line_id.
+ORDER_LINE_MIRROR = _schema(
+    ("order_line_id", LongType(), False),
+    ("order_id", LongType(), True),
+    ("stock_item_id", LongType(), True),
+    ("quantity", IntegerType(), True),
+    ("unit_price", MONEY, True),
+    ("last_extract_no", IntegerType(), False),
+)
+
 WAREHOUSE_SCHEMAS: dict[str, StructType] = {
     "dim_customer": DIM_CUSTOMER,
     "dim_salesperson": DIM_SALESPERSON,

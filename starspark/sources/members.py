@@ -25,34 +25,43 @@ def _at(df: DataFrame, extract_no: int | None) -> DataFrame:
     return df if extract_no is None else df.filter(F.col("extract_no") == F.lit(extract_no))
 
 
-def customer_source(ex: Extracts, extract_no: int | None = None) -> DataFrame:
-    """extract_no, customer_id, customer_name, customer_category_name."""
-    customers = (
-        _at(ex.customers, extract_no)
-        .select("extract_no", "customer_id", "customer_name", "customer_category_id")
-        .distinct()
+def _distinct(df: DataFrame, dedupe: bool) -> DataFrame:
+    return df.distinct() if dedupe else df
+
+
+def customer_source(ex: Extracts, extract_no: int | None = None, dedupe: bool = True) -> DataFrame:
+    """extract_no, customer_id, customer_name, customer_category_name.
+
+    With ``dedupe=False`` exact repeats are left in (for consumers that group by
+    the business key anyway, which saves a shuffle).
+    """
+    customers = _distinct(
+        _at(ex.customers, extract_no).select(
+            "extract_no", "customer_id", "customer_name", "customer_category_id"
+        ),
+        dedupe,
     )
-    categories = (
-        _at(ex.categories, extract_no)
-        .select(
+    categories = _distinct(
+        _at(ex.categories, extract_no).select(
             "extract_no",
             F.col("category_id").alias("customer_category_id"),
             F.col("category_name").alias("customer_category_name"),
-        )
-        .distinct()
+        ),
+        dedupe,
     )
-    return customers.join(categories, ["extract_no", "customer_category_id"], "inner").select(
+    joined = customers.join(categories, ["extract_no", "customer_category_id"], "inner").select(
         "extract_no", "customer_id", "customer_name", "customer_category_name"
     )
+    return joined
 
 
-def salesperson_source(ex: Extracts, extract_no: int | None = None) -> DataFrame:
+def salesperson_source(ex: Extracts, extract_no: int | None = None, dedupe: bool = True) -> DataFrame:
     """extract_no, salesperson_id, employee_full_name, employee_last_name."""
-    people = (
+    people = _distinct(
         _at(ex.people, extract_no)
         .filter(F.col("is_salesperson"))
-        .select("extract_no", "person_id", "full_name")
-        .distinct()
+        .select("extract_no", "person_id", "full_name"),
+        dedupe,
     )
     return people.select(
         "extract_no",
@@ -62,16 +71,15 @@ def salesperson_source(ex: Extracts, extract_no: int | None = None) -> DataFrame
     )
 
 
-def product_source(ex: Extracts, extract_no: int | None = None) -> DataFrame:
+def product_source(ex: Extracts, extract_no: int | None = None, dedupe: bool = True) -> DataFrame:
     """extract_no, sku_number, product_name."""
-    return (
-        _at(ex.stock_items, extract_no)
-        .select(
+    return _distinct(
+        _at(ex.stock_items, extract_no).select(
             "extract_no",
             F.col("stock_item_id").alias("sku_number"),
             F.col("stock_item_name").alias("product_name"),
-        )
-        .distinct()
+        ),
+        dedupe,
     )
 
 
@@ -82,9 +90,11 @@ _SOURCES = {
 }
 
 
-def member_source(ex: Extracts, spec: DimensionSpec, extract_no: int | None = None) -> DataFrame:
+def member_source(
+    ex: Extracts, spec: DimensionSpec, extract_no: int | None = None, dedupe: bool = True
+) -> DataFrame:
     """The members of ``spec``'s dimension: extract_no, business key, attributes."""
-    return _SOURCES[spec.name](ex, extract_no).select(
+    return _SOURCES[spec.name](ex, extract_no, dedupe).select(
         "extract_no", spec.business_key, *spec.attributes
     )
 
