@@ -110,6 +110,13 @@ class Refresher:
 
     ``specs`` selects the dimensions to maintain; with ``facts=False`` the
     calendar and the fact table are left alone (a dimension-only refresh).
+
+    Normally a populate phase reads only the line versions landed since the last
+    successful populate, plus the kept set of lines still pending. With
+    ``reconcile`` it instead matches the complete snapshot against the fact table
+    by ``order_line_id``, so a loaded fact that went missing is loaded again; the
+    rerun audit uses this, and it can be run now and then to repair a damaged
+    fact table.
     """
 
     spark: SparkSession
@@ -117,6 +124,7 @@ class Refresher:
     extracts: Extracts
     specs: tuple[DimensionSpec, ...] = SPECS
     facts: bool = True
+    reconcile: bool = False
     _times: list[tuple[int, dt.datetime]] | None = field(default=None, repr=False)
 
     # --- driving ----------------------------------------------------------------------
@@ -376,10 +384,13 @@ class Refresher:
         dropped (their edits are ignored). Candidates are staged once, split by
         whether they load, so the pending set needs no separate write.
         """
+        lower = 0 if self.reconcile else through
         arrivals = self.extracts.order_lines.filter(
-            (F.col("extract_no") > F.lit(through)) & (F.col("extract_no") <= F.lit(extract_no))
+            (F.col("extract_no") > F.lit(lower)) & (F.col("extract_no") <= F.lit(extract_no))
         )
         headers = self.extracts.order_headers.filter(F.col("extract_no") <= F.lit(extract_no))
+        if self.reconcile:
+            state["tables"]["pending_lines"]["lines"] = []
         return load_lines(self.warehouse, arrivals, headers, state, tag, audit)
 
 

@@ -45,12 +45,13 @@ def rerun_drift(wh: Warehouse, ex: Extracts, extract_no: int, ts) -> list[tuple[
     """(table, rows_before, rows_after) when refreshing again with the same extract.
 
     The rerun happens in a scratch fork that shares the published folders and is
-    removed afterwards, so the warehouse itself is left untouched.
+    removed afterwards, so the warehouse itself is left untouched. It matches the
+    complete snapshot against the facts, so a missing fact shows up as drift.
     """
     before = loads.table_counts(wh, [wh.state()])[wh.state()["seq"]]
     fork = wh.fork(f"{wh.root}/_scratch/rerun-{uuid.uuid4().hex[:8]}")
     try:
-        Refresher(wh.spark, fork, ex).refresh(extract_no, ts, rerun=True)
+        Refresher(wh.spark, fork, ex, reconcile=True).refresh(extract_no, ts, rerun=True)
         after = loads.table_counts(fork, [fork.state()])[fork.state()["seq"]]
     finally:
         remove_own_folder(wh.spark, fork.root)
