@@ -104,6 +104,7 @@ class Model:
         self.dates = {}
         self.facts = {}                              # order_line_id -> fact dict
         self.report = []
+        self.events = defaultdict(set)               # job name -> set of rows
 
     def current(self, dim):
         return {v["bk"]: v for v in self.versions[dim] if v["valid_to"] == OPEN}
@@ -123,7 +124,14 @@ class Model:
                 differs = ins and logged and log[bk][0] != mem[dim][bk][1]
                 close = has_cur and (differs or not ins)
                 opn = ins and logged and (differs or not has_cur)
-                p.append((bk, close, opn, differs))
+                p.append((bk, close, opn, differs, ins, has_cur))
+                label = ("new" if ins and not logged and bk not in any_ver else
+                         "unchanged" if ins and logged and has_cur and not differs else
+                         "changed" if ins and logged and has_cur and differs else
+                         "restored" if ins and logged and not has_cur else
+                         "deleted" if not ins and has_cur else None)
+                if label:
+                    self.events["member_change_labels"].add((k, dim, bk, label))
                 if opn and bad_attrs(dim, mem[dim][bk][0]):
                     bad = True
             plan[dim] = p
@@ -131,15 +139,19 @@ class Model:
         if not bad:
             for dim, p in plan.items():
                 cur = self.current(dim)
-                for bk, close, opn, differs in p:
+                for bk, close, opn, differs, ins, has_cur in p:
                     if close:
                         cur[bk]["valid_to"] = ts
                         closed += 1
+                        job = "expired_changed_versions" if differs else "expired_missing_members"
+                        self.events[job].add((k, dim, bk))
                     if opn:
                         self.versions[dim].append({"bk": bk, **mem[dim][bk][0], "valid_from": ts, "valid_to": OPEN})
                         opened += 1
+                        self.events["reopened_versions"].add((k, dim, bk, "changed" if has_cur else "restored"))
                     if differs:
                         self.log[dim][bk] = [mem[dim][bk][1], ts]
+                        self.events["history_log_writes"].add((k, DIM_TABLE[dim], bk, "overwrite", mem[dim][bk][1], ts))
         update_ok = not bad
         populate_ok, facts_loaded, dates_added = False, 0, 0
         if update_ok:
@@ -158,6 +170,8 @@ class Model:
                         self.versions[dim].append({"bk": bk, **mem[dim][bk][0], "valid_from": ts, "valid_to": OPEN})
                         self.log[dim][bk] = [mem[dim][bk][1], ts]
                         opened += 1
+                        self.events["new_member_versions"].add((k, dim, bk))
+                        self.events["history_log_writes"].add((k, DIM_TABLE[dim], bk, "insert", mem[dim][bk][1], ts))
                 headers = {}
                 for r in self.src["order_headers"]:
                     if r["extract_no"] <= k:
@@ -170,6 +184,7 @@ class Model:
                         if d not in self.dates:
                             self.dates[d] = calendar_row(d)
                             dates_added += 1
+                            self.events["calendar_additions_per_extract"].add((d, k))
                         d += dt.timedelta(days=1)
                 latest = {}
                 for r in self.src["order_line_versions"]:
@@ -203,3 +218,24 @@ class Model:
         for k in self.times:
             self.refresh(k)
         return self
+
+    def skipped_lines(self):
+        """Latest lines without a fact, with the first reason that blocks each."""
+        headers = {r["order_id"]: r for r in self.src["order_headers"]}
+        latest = {}
+        for r in self.src["order_line_versions"]:
+            old = latest.get(r["order_line_id"])
+            if old is None or r["extract_no"] > old["extract_no"]:
+                latest[r["order_line_id"]] = r
+        cur = {d: self.current(d) for d in DIM_TABLE}
+        out = set()
+        for lid, line in latest.items():
+            if lid in self.facts:
+                continue
+            h = headers.get(line["order_id"])
+            reason = ("no_header" if h is None else
+                      "customer" if h["customer_id"] not in cur["customer"] else
+                      "salesperson" if h["salesperson_person_id"] not in cur["salesperson"] else
+                      "product" if line["stock_item_id"] not in cur["product"] else None)
+            out.add((lid, reason))
+        return out
