@@ -316,16 +316,20 @@ class Refresher:
                 a = (spec, cls, counters["history_log_id"], counts["log_insert"])
                 tasks.append(lambda a=a: write_log_inserts(*a))
                 counters["history_log_id"] += counts["log_insert"]
+        staged = {}
         if self.facts:
             through = counters["lines_through"]
             tasks.append(lambda: report.__setitem__(
                 "dates_added", self._extend_calendar(extract_no, through, state, tag)))
+            tasks.append(lambda: staged.__setitem__(
+                "lines", stage_line_candidates(wh, self._arrivals(extract_no, through, state), state, tag)))
         in_parallel(tasks)
         for table, part, path in sorted(appends):
             tables[table][part].append(path)
 
         if self.facts:
-            fact_counts = self._load_facts(extract_no, through, state, tag, audit)
+            headers = self.extracts.order_headers.filter(F.col("extract_no") <= F.lit(extract_no))
+            fact_counts = resolve_and_append(wh, staged["lines"], headers, state, tag, audit)
             if fact_counts["violations"]:
                 report.update({"dates_added": 0, "lines_skipped": fact_counts["pending"] + fact_counts["loadable"]})
                 for spec in self.specs:
@@ -376,22 +380,15 @@ class Refresher:
             state["tables"]["dim_date"]["days"].append(path)
         return counts["n"]
 
-    def _load_facts(self, extract_no: int, through: int, state: dict, tag: str, audit: dict) -> dict:
-        """Append the loadable lines; the others become the new pending set.
-
-        Candidates are the pending lines plus the versions landed since the last
-        successful populate, latest version per line; lines already loaded are
-        dropped (their edits are ignored). Candidates are staged once, split by
-        whether they load, so the pending set needs no separate write.
-        """
+    def _arrivals(self, extract_no: int, through: int, state: dict) -> DataFrame:
+        """Line versions landed since the last successful populate (all of them when
+        reconciling, in which case the pending set is not needed)."""
         lower = 0 if self.reconcile else through
-        arrivals = self.extracts.order_lines.filter(
-            (F.col("extract_no") > F.lit(lower)) & (F.col("extract_no") <= F.lit(extract_no))
-        )
-        headers = self.extracts.order_headers.filter(F.col("extract_no") <= F.lit(extract_no))
         if self.reconcile:
             state["tables"]["pending_lines"]["lines"] = []
-        return load_lines(self.warehouse, arrivals, headers, state, tag, audit)
+        return self.extracts.order_lines.filter(
+            (F.col("extract_no") > F.lit(lower)) & (F.col("extract_no") <= F.lit(extract_no))
+        )
 
 
 def load_lines(wh: Warehouse, arrivals: DataFrame, headers: DataFrame, state: dict, tag: str,
@@ -403,7 +400,14 @@ def load_lines(wh: Warehouse, arrivals: DataFrame, headers: DataFrame, state: di
     ``loadable``, ``pending`` and ``violations``; nothing is appended when
     ``violations`` is non-zero.
     """
-    tables, counters = state["tables"], state["counters"]
+    return resolve_and_append(wh, stage_line_candidates(wh, arrivals, state, tag), headers, state, tag, audit)
+
+
+def stage_line_candidates(wh: Warehouse, arrivals: DataFrame, state: dict, tag: str) -> str:
+    """Stage the lines that may load now: pending plus arrived, latest version, not loaded.
+
+    Independent of the dimensions, so it can run while their new rows are written.
+    """
     arrivals = arrivals.select("order_line_id", "extract_no", *LINE_VALUES)
     latest = (
         wh.table("pending_lines", state)
@@ -413,11 +417,22 @@ def load_lines(wh: Warehouse, arrivals: DataFrame, headers: DataFrame, state: di
         .select("order_line_id", "v.*")
     )
     # Probe the fact table for candidate ids only (a semi join the planner can
-    # broadcast), then drop the hits.
+    # broadcast) and drop the hits: edits of loaded lines are ignored.
     loaded = wh.table("fact_sales", state).select("order_line_id").join(
         latest.select("order_line_id"), "order_line_id", "left_semi"
     )
-    candidates = latest.join(loaded, "order_line_id", "left_anti")
+    return wh.write(latest.join(loaded, "order_line_id", "left_anti"), f"runs/{tag}/line_candidates")
+
+
+def resolve_and_append(wh: Warehouse, candidates_path: str, headers: DataFrame, state: dict, tag: str,
+                       audit: dict) -> dict:
+    """Attach headers and current surrogate keys to staged candidates; append the loadable.
+
+    The others become the new pending set: candidates are staged split by
+    whether they load, so the pending set needs no separate write.
+    """
+    tables, counters = state["tables"], state["counters"]
+    candidates = wh.read_path(candidates_path)
     headers = (
         headers.join(candidates.select("order_id").distinct(), "order_id", "left_semi")
         .select("order_id", "customer_id", "salesperson_person_id", "order_date")

@@ -231,7 +231,11 @@ class Warehouse:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+        self.spark.sparkContext.setJobDescription(f"write {rel}")
+        try:
+            writer.parquet(path)
+        finally:
+            self.spark.sparkContext.setJobDescription(None)
         if obs is None:
             return path
         return path, {k: int(v) for k, v in obs.get.items()}
