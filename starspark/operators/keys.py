@@ -1,11 +1,14 @@
-"""Surrogate keys and key maps.
-
-:func:`number_rows` gives rows dense, increasing numbers ``start + 1 ..
-start + n`` in a total order without routing every row through one task: rows are
-cut into ranges of the leading order column at sampled quantiles, each range is
-counted, the small table of counts is prefix-summed, and ``row_number`` runs within
-each range. The result equals ``start + row_number() OVER (ORDER BY order_by)``
-whatever the partitioning, so keys never depend on data layout.
+"""Surrogate keys, running totals and key maps.
+
+:func:`running_total` computes, for every row, the sum of a weight over all rows
+up to it in a total order, without routing the rows through one task. The rows
+are range-partitioned on the full sort key (so even a value shared by a third of
+the rows is split across ranges), sorted within each range and checkpointed to
+the shared checkpoint folder so the ranges stay fixed. Each range's total is
+counted, the small table of totals is prefix-summed on the driver, and a running
+sum within each range adds its offset. :func:`number_rows` is the special case
+with weight 1: dense, increasing numbers ``start + 1 .. start + n`` that equal
+``start + row_number() OVER (ORDER BY order_by)`` whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,57 +30,71 @@ class DuplicateCurrentMember(RuntimeError):
     """A business key has two or more current versions, so a key map is ambiguous."""
 
 
-def number_rows(
+def running_total(
     df: DataFrame,
     order_by: Sequence[str],
     name: str,
+    weight: str | None = None,
     start: int = 0,
     count: int | None = None,
     rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
-    """Add ``name`` = ``start`` + 1-based position of the row in ``order_by`` order.
+    """Add ``name`` = ``start`` + sum of ``weight`` (1 when None) over rows up to this one.
 
-    ``order_by`` must be a total order over ``df`` (its leading column numeric and
-    close to unique). ``count`` may be passed when already known (it saves a job).
-    Input should be materialised (read from files), since it is scanned more than
-    once when it is large.
+    ``order_by`` should be a total order over ``df``; rows that tie get an
+    arbitrary relative order. ``count`` (the number of rows) may be passed when
+    known, which saves a job.
     """
     order_by = list(order_by)
+    w = F.lit(1) if weight is None else F.coalesce(F.col(weight).cast("long"), F.lit(0))
     if count is None:
         count = df.count()
     if count == 0:
         return df.withColumn(name, F.lit(None).cast("bigint")).limit(0)
     ranges = min(MAX_RANGES, math.ceil(count / rows_per_range))
+    upto = (Window.unboundedPreceding, Window.currentRow)
     if ranges <= 1:
-        w = Window.orderBy(*order_by)
-        return df.withColumn(name, (F.lit(start) + F.row_number().over(w)).cast("bigint"))
-
-    lead = order_by[0]
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = df.approxQuantile(lead, probs, 1.0 / (4 * ranges))
-    splits = sorted({float(b) for b in bounds if b is not None})
-    splits = [-math.inf, *splits, math.inf]
-    keyed = df.withColumn("_lead", F.col(lead).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_range").transform(keyed)
-    bucketed = bucketed.withColumn("_range", F.col("_range").cast("int")).drop("_lead")
-
-    counts = sorted(
-        (int(r["_range"]), int(r["count"])) for r in bucketed.groupBy("_range").count().collect()
+        window = Window.orderBy(*order_by).rowsBetween(*upto)
+        return df.withColumn(name, (F.lit(start) + F.sum(w).over(window)).cast("bigint"))
+
+    ranged = (
+        df.withColumn("_w", w)
+        .repartitionByRange(ranges, *order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
+    totals = sorted((int(r["_range"]), int(r["t"] or 0))
+                    for r in ranged.groupBy("_range").agg(F.sum("_w").alias("t")).collect())
     offsets, running = [], start
-    for rng, n in counts:
+    for rng, t in totals:
         offsets.append((rng, running))
-        running += n
-    spark = df.sparkSession
-    offset_df = spark.createDataFrame(offsets, "_range int, _offset long")
-    w = Window.partitionBy("_range").orderBy(*order_by)
+        running += t
+    offset_df = df.sparkSession.createDataFrame(offsets, "_range int, _offset long")
+    window = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(*upto)
     return (
-        bucketed.join(F.broadcast(offset_df), "_range")
-        .withColumn(name, (F.col("_offset") + F.row_number().over(w)).cast("bigint"))
-        .drop("_range", "_offset")
+        ranged.join(F.broadcast(offset_df), "_range")
+        .withColumn(name, (F.col("_offset") + F.sum("_w").over(window)).cast("bigint"))
+        .drop("_range", "_offset", "_w")
     )
 
 
+def number_rows(
+    df: DataFrame,
+    order_by: Sequence[str],
+    name: str,
+    start: int = 0,
+    count: int | None = None,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Add ``name`` = ``start`` + 1-based position of the row in ``order_by`` order.
+
+    ``order_by`` must be a total order over ``df``. Input should be materialised
+    (read from files), since it is scanned more than once when it is large.
+    """
+    return running_total(df, order_by, name, None, start, count, rows_per_range)
+
+
 def current_key_map(dim: DataFrame, spec: DimensionSpec, check: bool = True) -> DataFrame:
     """Business key to the surrogate key of its current version.
 

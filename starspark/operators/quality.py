@@ -90,52 +90,42 @@ def invalid_intervals(dim: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_versions(versions: DataFrame, group: str, key: str) -> DataFrame:
+def overlapping_versions(versions: DataFrame, group: str, key: str,
+                         rows_per_range: int | None = None) -> DataFrame:
     """Pairs of rows of one ``group`` whose half-open validity intervals overlap.
 
     Output: ``group``, ``key_a`` < ``key_b`` (surrogate keys), one row per distinct
     pair; rows sharing a key are never paired. Strict bounds: touching intervals do
     not overlap.
 
-    The pairs are found without comparing every pair of a group. Rows are ranked
-    by start within their group; the rows that can overlap row ``a`` and start no
-    earlier are exactly those ranked after ``a`` that start before ``a.valid_to``,
-    a contiguous range of ranks. Counting starts below ``a.valid_to`` gives the end
-    of that range, the range is expanded, and an equi-join on (group, rank) fetches
-    each partner. Work is proportional to the rows plus the overlaps found.
+    The pairs are found without comparing every pair of a group. In the global
+    order (group, valid_from, key, valid_to) the rows that can overlap row ``a`` and
+    start no earlier are exactly those after ``a`` that start before ``a.valid_to``:
+    a contiguous range of ranks. One running count over start and end events gives
+    every row its rank and the rank where its range ends. Only those ranges are
+    expanded, and an equi-join on the (unique) rank fetches each partner. The
+    running count is range-partitioned on the whole sort key, so a group holding
+    most of the rows is still split across tasks. Work is proportional to the rows
+    plus the overlaps found.
     """
+    from starspark.operators.keys import ROWS_PER_RANGE, running_total
+
     rows = versions.select(group, key, "valid_from", "valid_to").distinct()
-    order = Window.partitionBy(group).orderBy("valid_from", key, "valid_to")
-    starts = rows.withColumn("rank", F.row_number().over(order))
-    # Rank of the last start strictly before each row's end: a running count of
-    # start events where end events sort before starts at the same instant.
-    events = starts.select(
-        group, F.col("valid_from").alias("t"), F.lit(1).alias("kind"),
-        F.lit(None).cast("long").alias("rank_a"),
-    ).unionByName(
-        starts.select(group, F.col("valid_to").alias("t"), F.lit(0).alias("kind"), F.col("rank").alias("rank_a"))
-    )
-    running = Window.partitionBy(group).orderBy("t", "kind", "rank_a").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    reach = (
-        events.withColumn("starts_before", F.sum("kind").over(running))
-        .filter(F.col("kind") == 0)
-        .select(group, F.col("rank_a").alias("rank"), F.col("starts_before").alias("reach"))
-    )
-    a = starts.join(reach, [group, "rank"])
-    candidates = a.filter(F.col("reach") > F.col("rank")).select(
-        group,
-        F.col(key).alias("key_x"),
-        F.col("valid_from").alias("from_x"),
-        F.col("valid_to").alias("to_x"),
+    ident = [group, key, "valid_from", "valid_to"]
+    events = rows.select(*ident, F.col("valid_from").alias("t"), F.lit(1).alias("kind")).unionByName(
+        rows.select(*ident, F.col("valid_to").alias("t"), F.lit(0).alias("kind")))
+    counted = running_total(events, [group, "t", "kind", key, "valid_from", "valid_to"], "starts", weight="kind",
+                            rows_per_range=rows_per_range or ROWS_PER_RANGE)
+    ranks = counted.filter("kind = 1").select(*ident, F.col("starts").alias("rank"))
+    reach = counted.filter("kind = 0").select(*ident, F.col("starts").alias("reach"))
+    a = ranks.join(reach, ident).filter(F.col("reach") > F.col("rank"))
+    candidates = a.select(
+        F.col(key).alias("key_x"), F.col("valid_from").alias("from_x"), F.col("valid_to").alias("to_x"),
         F.explode(F.sequence(F.col("rank") + 1, F.col("reach"))).alias("rank"),
     )
-    b = starts.select(
-        group, "rank", F.col(key).alias("key_y"),
-        F.col("valid_from").alias("from_y"), F.col("valid_to").alias("to_y"),
-    )
-    pairs = candidates.join(b, [group, "rank"]).filter(
+    b = ranks.select("rank", group, F.col(key).alias("key_y"), F.col("valid_from").alias("from_y"),
+                     F.col("valid_to").alias("to_y"))
+    pairs = candidates.join(b, "rank").filter(
         (F.col("from_x") < F.col("to_y")) & (F.col("from_y") < F.col("to_x"))
         & (F.col("key_x") != F.col("key_y"))
     )

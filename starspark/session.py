@@ -27,7 +27,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+# Bumped whenever the stored layout or the refresh rules change, so that a job
+# never resumes from a warehouse written under other rules.
+LAYOUT_VERSION = 3
+
+
+def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Digest of the landing folder's path and of its entries' names, sizes and times."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = [os.path.abspath(source_dir) if "://" not in source_dir else source_dir, str(LAYOUT_VERSION)]
+    if fs.exists(path):
+        for status in sorted(fs.listStatus(path), key=lambda st: st.getPath().getName()):
+            parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
 def warehouse_root(spark: SparkSession, source_dir: str, variant: str) -> str:
-    """A stable warehouse location for one landing folder and one kind of load."""
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/starspark/{variant}-{digest}"
+    """A stable warehouse location for one landing folder (as it is now) and one kind of load."""
+    return f"{shared_folder(spark)}/starspark/{variant}-{source_fingerprint(spark, source_dir)}"

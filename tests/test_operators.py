@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starspark.operators.keys import number_rows
+from starspark.operators.keys import number_rows, running_total
 from starspark.operators.quality import overlapping_versions
 
 
@@ -19,6 +19,17 @@ def test_number_rows_matches_a_global_row_number(spark):
         assert got == want
 
 
+def test_running_total_with_ties_in_the_leading_column(spark):
+    rows = [(i % 3, i, i % 2) for i in range(1000)]
+    df = spark.createDataFrame(rows, "g long, i long, w int").repartition(5)
+    got = {r.i: r.s for r in running_total(df, ["g", "i"], "s", weight="w", rows_per_range=64).collect()}
+    total, want = 0, {}
+    for g, i, w in sorted(rows):
+        total += w
+        want[i] = total
+    assert got == want
+
+
 def test_number_rows_on_nothing(spark):
     df = spark.createDataFrame([], "k long")
     assert number_rows(df, ["k"], "n", start=5).count() == 0
@@ -45,6 +56,22 @@ def test_overlaps_match_brute_force(spark):
     df = spark.createDataFrame(rows, "sku long, key long, valid_from timestamp_ntz, valid_to timestamp_ntz")
     got = {tuple(r) for r in overlapping_versions(df, "sku", "key").collect()}
     assert got == brute_overlaps(rows)
+    # The same with many small ranges, so that groups are split across tasks.
+    got = {tuple(r) for r in overlapping_versions(df, "sku", "key", rows_per_range=37).collect()}
+    assert got == brute_overlaps(rows)
+
+
+def test_overlaps_in_one_hot_group(spark):
+    """One group holding every row is still ranked across many ranges."""
+    rnd = random.Random(11)
+    base = dt.datetime(2021, 1, 1)
+    rows = []
+    for i in range(400):
+        start = base + dt.timedelta(hours=rnd.randint(0, 2000))
+        rows.append((1, i, start, start + dt.timedelta(hours=rnd.choice([0, 3, 30, -5]))))
+    df = spark.createDataFrame(rows, "sku long, key long, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    got = {tuple(r) for r in overlapping_versions(df, "sku", "key", rows_per_range=50).collect()}
+    assert got == brute_overlaps(rows)
 
 
 def test_touching_intervals_do_not_overlap(spark):
