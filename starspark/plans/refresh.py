@@ -212,7 +212,8 @@ class Refresher:
         return self.warehouse.publish({
             "phase": phase, "extract_no": extract_no, "ts": ts.isoformat(), "ok": False,
             "skipped": skipped, "reason": reason, "tables": state["tables"],
-            "counters": state["counters"], "report": report or {}, "audit": audit or {},
+            "counters": state["counters"], "stats": state.get("stats", {}), "report": report or {},
+            "audit": audit or {},
         })
 
     # --- update -----------------------------------------------------------------------
@@ -272,7 +273,7 @@ class Refresher:
         return wh.publish({
             "phase": "update", "extract_no": extract_no, "ts": ts.isoformat(), "ok": True,
             "skipped": False, "reason": None, "tables": tables, "counters": counters,
-            "report": report, "audit": audit,
+            "stats": state.get("stats", {}), "report": report, "audit": audit,
         })
 
     # --- populate ---------------------------------------------------------------------
@@ -343,7 +344,7 @@ class Refresher:
         return wh.publish({
             "phase": "populate", "extract_no": extract_no, "ts": ts.isoformat(), "ok": True,
             "skipped": False, "reason": None, "tables": tables, "counters": counters,
-            "report": report, "audit": audit,
+            "stats": state.get("stats", {}), "report": report, "audit": audit,
         })
 
     def _zero_populate_report(self) -> dict:
@@ -403,10 +404,12 @@ def load_lines(wh: Warehouse, arrivals: DataFrame, headers: DataFrame, state: di
     return resolve_and_append(wh, stage_line_candidates(wh, arrivals, state, tag), headers, state, tag, audit)
 
 
-def stage_line_candidates(wh: Warehouse, arrivals: DataFrame, state: dict, tag: str) -> str:
-    """Stage the lines that may load now: pending plus arrived, latest version, not loaded.
+def stage_line_candidates(wh: Warehouse, arrivals: DataFrame, state: dict, tag: str) -> tuple[str, dict]:
+    """Stage the lines that may load now: pending plus arrived, latest version per line.
 
-    Independent of the dimensions, so it can run while their new rows are written.
+    Independent of the dimensions, so it can run while their new rows are
+    written. Returns the staged path and the id ranges of the candidates, which
+    later let the fact and header lookups skip folders and row groups.
     """
     arrivals = arrivals.select("order_line_id", "extract_no", *LINE_VALUES)
     latest = (
@@ -416,23 +419,40 @@ def stage_line_candidates(wh: Warehouse, arrivals: DataFrame, state: dict, tag:
         .agg(F.max(F.struct("extract_no", *LINE_VALUES)).alias("v"))
         .select("order_line_id", "v.*")
     )
-    # Probe the fact table for candidate ids only (a semi join the planner can
-    # broadcast) and drop the hits: edits of loaded lines are ignored.
-    loaded = wh.table("fact_sales", state).select("order_line_id").join(
-        latest.select("order_line_id"), "order_line_id", "left_semi"
-    )
-    return wh.write(latest.join(loaded, "order_line_id", "left_anti"), f"runs/{tag}/line_candidates")
+    metrics = {"n": F.count(F.lit(1)), "line_lo": F.min("order_line_id"), "line_hi": F.max("order_line_id"),
+               "order_lo": F.min("order_id"), "order_hi": F.max("order_id")}
+    return wh.write(latest, f"runs/{tag}/line_candidates", metrics=metrics)
+
+
+def _within(col: str, lo: int, hi: int):
+    return (F.col(col) >= F.lit(lo)) & (F.col(col) <= F.lit(hi))
 
 
-def resolve_and_append(wh: Warehouse, candidates_path: str, headers: DataFrame, state: dict, tag: str,
+def resolve_and_append(wh: Warehouse, staged: tuple[str, dict], headers: DataFrame, state: dict, tag: str,
                        audit: dict) -> dict:
     """Attach headers and current surrogate keys to staged candidates; append the loadable.
 
-    The others become the new pending set: candidates are staged split by
-    whether they load, so the pending set needs no separate write.
+    Lines already loaded are dropped first (edits of loaded lines are ignored).
+    The fact table is probed only in folders whose recorded id range meets the
+    candidates' range, with the range pushed into the scan, through a semi join
+    the planner broadcasts when the candidates are few. The loadable lines are
+    appended; the others become the new pending set, since candidates are staged
+    split by whether they load.
     """
     tables, counters = state["tables"], state["counters"]
-    candidates = wh.read_path(candidates_path)
+    path, ranges = staged
+    latest = wh.read_path(path)
+    if ranges["n"]:
+        line_lo, line_hi = ranges["line_lo"], ranges["line_hi"]
+        stats = state.setdefault("stats", {})
+        folders = [f for f in wh.folders("fact_sales", state)
+                   if f not in stats or (stats[f][0] <= line_hi and stats[f][1] >= line_lo)]
+        facts = wh.read(folders, "fact_sales").select("order_line_id").filter(_within("order_line_id", line_lo, line_hi))
+        loaded = facts.join(latest.select("order_line_id"), "order_line_id", "left_semi")
+        candidates = latest.join(loaded, "order_line_id", "left_anti")
+        headers = headers.filter(_within("order_id", ranges["order_lo"], ranges["order_hi"]))
+    else:
+        candidates = latest
     headers = (
         headers.join(candidates.select("order_id").distinct(), "order_id", "left_semi")
         .select("order_id", "customer_id", "salesperson_person_id", "order_date")
@@ -459,7 +479,10 @@ def resolve_and_append(wh: Warehouse, candidates_path: str, headers: DataFrame,
     if counts["loadable"]:
         staged = wh.read_path(f"{path}/loadable=true")
         facts = fact_rows(staged, counters["fact_sales_key"], counts["loadable"])
-        tables["fact_sales"]["facts"].append(wh.write(facts, f"tables/fact_sales/{tag}"))
+        fpath, fstats = wh.write(facts, f"tables/fact_sales/{tag}",
+                                 metrics={"lo": F.min("order_line_id"), "hi": F.max("order_line_id")})
+        tables["fact_sales"]["facts"].append(fpath)
+        state.setdefault("stats", {})[fpath] = [fstats["lo"], fstats["hi"]]
         counters["fact_sales_key"] += counts["loadable"]
     tables["pending_lines"]["lines"] = [f"{path}/loadable=false"] if counts["pending"] else []
     return counts

@@ -16,7 +16,8 @@ Layout under ``root``::
 A table's folders are grouped in named parts: a dimension keeps its closed
 versions (append-only, never rewritten) apart from its current rows (replaced
 when they change), the fact table and calendar only append, and the hash log has
-one part per dimension. Every entry carries the whole manifest, so the state
+one part per dimension. Fact folders also carry their ``order_line_id`` range
+(``stats``), so lookups can skip folders. Every entry carries the whole manifest, so the state
 after any phase can be read back (``state(seq)``), which the per-extract audits
 use. The scheme assumes a single writer and a file system whose job commit
 publishes a folder atomically (HDFS, local disks, object stores with a
@@ -184,8 +185,8 @@ class Warehouse:
             self.require_complete(latest)
             return latest
         tables = {name: {p: [] for p in parts} for name, parts in TABLE_PARTS.items()}
-        return self.publish({"phase": "create", "extract_no": None, "ok": True,
-                             "tables": tables, "counters": dict(COUNTERS), "report": {}, "audit": {}})
+        return self.publish({"phase": "create", "extract_no": None, "ok": True, "tables": tables,
+                             "counters": dict(COUNTERS), "stats": {}, "report": {}, "audit": {}})
 
     def missing_tables(self, state: Mapping) -> list[str]:
         """Warehouse tables absent from ``state`` or with a folder gone from storage."""

@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 # Bumped whenever the stored layout or the refresh rules change, so that a job
 # never resumes from a warehouse written under other rules.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str) -> str:

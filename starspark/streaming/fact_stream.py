@@ -43,7 +43,7 @@ def stream_facts(spark: SparkSession, dimensions: Warehouse, extracts: Extracts,
         if counts["violations"]:
             raise ValueError(f"batch {batch_id}: {counts['violations']} fact rows break storage rules")
         store.publish({"phase": "stream", "extract_no": None, "batch_id": batch_id, "ok": True,
-                       "tables": state["tables"], "counters": state["counters"],
+                       "tables": state["tables"], "counters": state["counters"], "stats": state.get("stats", {}),
                        "report": {"facts_loaded": counts["loadable"], "lines_skipped": counts["pending"]},
                        "audit": audit})
 
