@@ -170,7 +170,7 @@ class Refresher:
 
     def _start(self, extract_no: int, phase: str, ts: dt.datetime) -> tuple[dict, str]:
         state = copy.deepcopy(self.warehouse.state())
-        self.warehouse.require_complete(state)
+        self.warehouse.require_complete(state, check_storage=False)
         last = state["counters"].get("last_ts")
         if last is not None and ts < dt.datetime.fromisoformat(last):
             raise InvalidTimestamp(f"{phase} at {ts} is earlier than the stored history ({last})")

@@ -199,8 +199,13 @@ class Warehouse:
                 missing.append(name)
         return missing
 
-    def require_complete(self, state: Mapping) -> None:
-        missing = self.missing_tables(state)
+    def require_complete(self, state: Mapping, check_storage: bool = True) -> None:
+        """Raise :class:`PartialWarehouse` unless all tables exist (in the manifest and,
+        with ``check_storage``, on storage)."""
+        if check_storage:
+            missing = self.missing_tables(state)
+        else:
+            missing = [t for t in schemas.WAREHOUSE_TABLES if t not in state["tables"]]
         if missing:
             raise PartialWarehouse(f"{self.root}: missing tables {missing}; refusing to load")
 
