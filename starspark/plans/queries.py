@@ -590,3 +590,76 @@ def streamed_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{source_dir.rstrip('/')}/order_line_versions.parquet"
     store = stream_facts(spark, wh, ex, path, warehouse_root(spark, source_dir, "fact-stream"))
     return store.table("fact_sales")
+
+
+# --- reports over the warehouse ----------------------------------------------------------
+
+
+def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales per customer category, by the category each fact was loaded under.
+
+    An analyst rollup of the star join: facts keep the customer version current
+    when they loaded, so a later rename of a category does not move past sales.
+    Aggregated map-side before the shuffle, so a customer with many orders costs
+    one partial row per task.
+    """
+    wh, _ = replayed(spark, source_dir)
+    facts = wh.table("fact_sales").select("customer_key", "date_key", "sales")
+    dates = wh.table("dim_date").select("date_key", "year", "month")
+    customers = wh.table("dim_customer").select("customer_key", "customer_category_name")
+    return (
+        facts.join(dates, "date_key").join(customers, "customer_key")
+        .groupBy("year", "month", "customer_category_name")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").cast("decimal(28,2)").alias("sales"))
+    )
+
+
+def pending_line_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per successful populate phase, the lines left waiting and the first reason for each.
+
+    Read from the candidates each phase staged, so the backlog of every past
+    refresh can be inspected: late headers and missing members over time.
+    """
+    from starspark.plans.warehouse import path_exists
+
+    wh, _ = replayed(spark, source_dir)
+    frames = []
+    reason = (F.when(F.col("order_date").isNull(), "no_header")
+              .when(F.col("customer_key").isNull(), "customer")
+              .when(F.col("salesperson_key").isNull(), "salesperson")
+              .when(F.col("product_key").isNull(), "product"))
+    for e in phase_entries(wh, "populate", ok=True):
+        cand = e["audit"].get("fact_candidates")
+        if cand and path_exists(spark, f"{cand}/loadable=false"):
+            waiting = wh.read_path(f"{cand}/loadable=false")
+            frames.append(waiting.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("lines")).select(
+                F.lit(e["extract_no"]).cast("int").alias("extract_no"), "reason", "lines"))
+    return union_all(frames, spark.createDataFrame([], "extract_no int, reason string, lines bigint"))
+
+
+def log_dimension_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members whose hash-log entry and dimension rows disagree.
+
+    'current_without_log': a current version but no log entry (a later change of
+    the member would go unnoticed); 'log_without_version': a log entry for a key
+    with no version at all. A warehouse written only by refreshes has none.
+    """
+    wh, _ = replayed(spark, source_dir)
+    return log_disagreements(wh)
+
+
+def log_disagreements(wh, state=None) -> DataFrame:
+    log = wh.table("history_log", state)
+    frames = []
+    for spec in SPECS:
+        dim = wh.table(spec.table, state)
+        own = log.filter(F.col("dim_table") == F.lit(spec.dim_table)).select(F.col("log_id").alias("bk"))
+        current = dim.filter("is_current").select(F.col(spec.business_key).alias("bk"))
+        versions = dim.select(F.col(spec.business_key).alias("bk")).distinct()
+        frames.append(current.join(own, "bk", "left_anti").select(
+            F.lit(spec.name).alias("dimension"), F.col("bk").alias("business_key"),
+            F.lit("current_without_log").alias("issue")))
+        frames.append(own.join(versions, "bk", "left_anti").select(
+            F.lit(spec.name).alias("dimension"), F.col("bk").alias("business_key"),
+            F.lit("log_without_version").alias("issue")))
+    return union_all(frames, None)

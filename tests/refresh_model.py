@@ -193,15 +193,18 @@ class Model:
                         if old is None or r["extract_no"] > old["extract_no"]:
                             latest[r["order_line_id"]] = r
                 cur = {d: self.current(d) for d in DIM_TABLE}
+                waiting = defaultdict(int)
                 for lid, line in latest.items():
                     if lid in self.facts:
                         continue
                     h = headers.get(line["order_id"])
                     if h is None:
+                        waiting["no_header"] += 1
                         continue
                     c, s, p = (cur["customer"].get(h["customer_id"]), cur["salesperson"].get(h["salesperson_person_id"]),
                                cur["product"].get(line["stock_item_id"]))
                     if c is None or s is None or p is None:
+                        waiting["customer" if c is None else "salesperson" if s is None else "product"] += 1
                         continue
                     od = h["order_date"]
                     self.facts[lid] = {"order_line_id": lid, "customer": (c["bk"], c["valid_from"]),
@@ -210,6 +213,8 @@ class Model:
                                        "quantity": line["quantity"], "unit_price": line["unit_price"],
                                        "sales": line["quantity"] * line["unit_price"], "loaded_extract_no": k}
                     facts_loaded += 1
+                for reason, n in waiting.items():
+                    self.events["pending_line_backlog"].add((k, reason, n))
         self.report.append({"extract_no": k, "update_ok": update_ok, "populate_ok": populate_ok,
                             "versions_opened": opened, "versions_closed": closed,
                             "facts_loaded": facts_loaded, "dates_added": dates_added})

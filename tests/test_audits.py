@@ -179,3 +179,13 @@ def test_timestamp_before_history_is_rejected(spark, clean):
     fork = wh.fork(_tmp())
     with pytest.raises(InvalidTimestamp):
         Refresher(spark, fork, ex).refresh(3, T2, rerun=True)
+
+
+def test_log_disagreements_are_found(spark, clean):
+    from starspark.plans.queries import log_disagreements
+
+    wh, _ = clean
+    fork = damaged(spark, wh, "history_log", lambda d: d.filter("not (dim_table = 1 and log_id = 1)").unionByName(
+        d.filter("dim_table = 3 and log_id = 100").withColumn("log_id", F.lit(555).cast("bigint"))))
+    got = {tuple(r) for r in log_disagreements(fork).collect()}
+    assert got == {("customer", 1, "current_without_log"), ("product", 555, "log_without_version")}

@@ -72,3 +72,29 @@ def test_sales_star_uses_load_time_versions(spark, case):
     want = {lid: (names[f["customer"]], f["quantity"], f["sales"].quantize(decimal.Decimal("0.01")))
             for lid, f in model.facts.items()}
     assert got == want
+
+
+def test_pending_line_backlog(spark, case):
+    folder, model = case
+    got = {tuple(r) for r in queries.pending_line_backlog(spark, folder).collect()}
+    assert got == model.events["pending_line_backlog"]
+
+
+def test_sales_by_category_month(spark, case):
+    from collections import defaultdict
+
+    folder, model = case
+    cats = {(v["bk"], v["valid_from"]): v["customer_category_name"] for v in model.versions["customer"]}
+    want = defaultdict(lambda: [0, decimal.Decimal("0")])
+    for f in model.facts.values():
+        key = (f["date_key"] // 10000, f["date_key"] // 100 % 100, cats[f["customer"]])
+        want[key][0] += 1
+        want[key][1] += f["sales"]
+    got = {(r.year, r.month, r.customer_category_name): [r.lines, r.sales]
+           for r in queries.sales_by_category_month(spark, folder).collect()}
+    assert got == {k: [n, s.quantize(decimal.Decimal("0.01"))] for k, (n, s) in want.items()}
+
+
+def test_log_and_dimensions_agree(spark, case):
+    folder, _ = case
+    assert queries.log_dimension_agreement(spark, folder).count() == 0
