@@ -22,39 +22,44 @@ WEEKDAY_NAMES = {
 }
 
 
-def _name(names: list[str], index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in names]), index)
+def _names(names: list[str]) -> str:
+    return "array(" + ", ".join(f"'{n}'" for n in names) + ")"
 
 
-def date_key(d: Column) -> Column:
+def date_key_sql(d: str) -> str:
     """YYYYMMDD as an integer."""
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+    return f"CAST(year({d}) * 10000 + month({d}) * 100 + dayofmonth({d}) AS INT)"
 
 
-def weekday_number(d: Column) -> Column:
-    """1 = Monday .. 7 = Sunday."""
-    return F.weekday(d) + 1
-
-
-def week_of_year(d: Column) -> Column:
+def week_of_year_sql(d: str) -> str:
     """Monday-first week number; week 1 holds 1 January (range 1-54)."""
-    first_weekday = F.weekday(F.trunc(d, "year"))
-    return F.floor((F.dayofyear(d) - 1 + first_weekday) / 7) + 1
+    return f"(dayofyear({d}) - 1 + weekday(trunc({d}, 'year'))) DIV 7 + 1"
 
 
-def calendar_columns(d: Column | str, locale: str = "sv") -> list[Column]:
-    """The eleven date-dimension columns for date column ``d``, in table order."""
-    d = F.col(d) if isinstance(d, str) else d
+def calendar_sql(d: str = "date", locale: str = "sv") -> list[str]:
+    """The eleven date-dimension columns for date expression ``d``, in table order."""
     return [
-        date_key(d).alias("date_key"),
-        d.alias("date"),
-        F.year(d).cast("smallint").alias("year"),
-        F.month(d).cast("tinyint").alias("month"),
-        _name(MONTH_NAMES[locale], F.month(d)).alias("month_name"),
-        weekday_number(d).cast("tinyint").alias("weekday"),
-        _name(WEEKDAY_NAMES[locale], weekday_number(d)).alias("weekday_name"),
-        week_of_year(d).cast("tinyint").alias("week"),
-        F.dayofmonth(d).cast("tinyint").alias("day"),
-        F.quarter(d).cast("tinyint").alias("quarter_number"),
-        F.concat(F.lit("Q"), F.quarter(d).cast("string")).alias("quarter_name"),
+        f"{date_key_sql(d)} AS date_key",
+        f"{d} AS date",
+        f"CAST(year({d}) AS SMALLINT) AS year",
+        f"CAST(month({d}) AS TINYINT) AS month",
+        f"element_at({_names(MONTH_NAMES[locale])}, month({d})) AS month_name",
+        f"CAST(weekday({d}) + 1 AS TINYINT) AS weekday",
+        f"element_at({_names(WEEKDAY_NAMES[locale])}, weekday({d}) + 1) AS weekday_name",
+        f"CAST({week_of_year_sql(d)} AS TINYINT) AS week",
+        f"CAST(dayofmonth({d}) AS TINYINT) AS day",
+        f"CAST(quarter({d}) AS TINYINT) AS quarter_number",
+        f"concat('Q', CAST(quarter({d}) AS STRING)) AS quarter_name",
     ]
+
+
+def date_key(d: str) -> Column:
+    return F.expr(date_key_sql(d))
+
+
+def week_of_year(d: str) -> Column:
+    return F.expr(week_of_year_sql(d))
+
+
+def calendar_columns(d: str = "date", locale: str = "sv") -> list[Column]:
+    return [F.expr(e) for e in calendar_sql(d, locale)]

@@ -5,6 +5,9 @@ The payload is the business key in decimal followed, per hashed attribute, by
 ``|0:``, so the two differ, and the length prefix keeps ``("a|b", "c")`` apart from
 ``("a", "b|c")``. The digest is SHA-256 over the UTF-16LE bytes of the payload,
 written as 64 lower-case hex characters. Everything stays in JVM expressions.
+
+The ``*_sql`` builders return Spark SQL text, which becomes one expression in a
+single call; the Column forms wrap them.
 """
 
 from __future__ import annotations
@@ -17,34 +20,31 @@ from pyspark.sql import functions as F
 HASH_ENCODING = "UTF-16LE"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def utf16_length(c: Column | str) -> Column:
+def utf16_length_sql(expr: str) -> str:
     """Length in UTF-16 code units, ignoring trailing U+0020 spaces; NULL stays NULL."""
-    trimmed = F.rtrim(_col(c))
-    return (F.octet_length(F.encode(trimmed, HASH_ENCODING)) / F.lit(2)).cast("int")
+    return f"CAST(octet_length(encode(rtrim({expr}), '{HASH_ENCODING}')) DIV 2 AS INT)"
 
 
-def hash_payload(key: Column | str, attributes: Sequence[Column | str]) -> Column:
+def hash_payload_sql(key: str, attributes: Sequence[str]) -> str:
     """The length-prefixed text that :func:`row_hash` digests."""
-    parts: list[Column] = [_col(key).cast("string")]
+    parts = [f"CAST({key} AS STRING)"]
     for a in attributes:
-        value = _col(a)
-        parts += [
-            F.lit("|"),
-            F.coalesce(utf16_length(value).cast("string"), F.lit("")),
-            F.lit(":"),
-            F.coalesce(value, F.lit("")),
-        ]
-    return F.concat(*parts)
+        parts += ["'|'", f"coalesce(CAST({utf16_length_sql(a)} AS STRING), '')", "':'", f"coalesce({a}, '')"]
+    return f"concat({', '.join(parts)})"
+
+
+def digest_sql(payload: str) -> str:
+    return f"sha2(encode({payload}, '{HASH_ENCODING}'), 256)"
+
+
+def utf16_length(c: str) -> Column:
+    return F.expr(utf16_length_sql(c))
 
 
-def digest(payload: Column) -> Column:
-    return F.sha2(F.encode(payload, HASH_ENCODING), 256)
+def hash_payload(key: str, attributes: Sequence[str]) -> Column:
+    return F.expr(hash_payload_sql(key, attributes))
 
 
-def row_hash(key: Column | str, attributes: Sequence[Column | str]) -> Column:
+def row_hash(key: str, attributes: Sequence[str]) -> Column:
     """Lower-case hex SHA-256 of the member's payload in UTF-16LE."""
-    return digest(hash_payload(key, attributes))
+    return F.expr(digest_sql(hash_payload_sql(key, attributes)))

@@ -18,19 +18,24 @@ update and populate phases is then a projection of this one table:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starspark.functions.hashing import hash_payload, digest
+from starspark.functions.hashing import digest_sql, hash_payload_sql
 from starspark.specs import DimensionSpec
 
 LABELS = ("new", "unchanged", "changed", "restored", "deleted")
 
 
+def struct(cols) -> str:
+    """SQL for a struct of the named columns."""
+    return "named_struct(" + ", ".join(f"'{c}', {c}" for c in cols) + ")"
+
+
 def with_member_hash(members: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Adds ``payload`` and ``row_hash`` (over the spec's hashed attributes)."""
-    payload = hash_payload(spec.business_key, list(spec.hashed))
-    return members.withColumn("payload", payload).withColumn("row_hash", digest(F.col("payload")))
+    payload = hash_payload_sql(spec.business_key, list(spec.hashed))
+    return members.selectExpr("*", f"{payload} AS payload").selectExpr("*", f"{digest_sql('payload')} AS row_hash")
 
 
 def classify(
@@ -51,68 +56,54 @@ def classify(
     """
     bk = spec.business_key
     parts = [
-        source.select(
-            F.col(bk).alias("bk"), F.struct(*spec.attributes, "row_hash").alias("src")
-        ),
-        current.select(
-            F.col(bk).alias("bk"),
-            F.struct(*spec.columns).alias("cur"),
-            F.lit(1).alias("n_cur"),
-        ),
-        log.select(
-            F.col("log_id").alias("bk"),
-            F.struct("history_log_id", "dim_table", "log_id", "row_hash", "time_log").alias("log"),
-            F.lit(1).alias("n_log"),
-        ),
+        source.selectExpr(f"{bk} AS bk", f"{struct([*spec.attributes, 'row_hash'])} AS src"),
+        current.selectExpr(f"{bk} AS bk", f"{struct(spec.columns)} AS cur", "1 AS n_cur"),
+        log.selectExpr("log_id AS bk",
+                       f"{struct(['history_log_id', 'dim_table', 'log_id', 'row_hash', 'time_log'])} AS log",
+                       "1 AS n_log"),
     ]
     if closed_keys is not None:
-        parts.append(closed_keys.select(F.col(bk).alias("bk"), F.lit(True).alias("closed")))
+        parts.append(closed_keys.selectExpr(f"{bk} AS bk", "true AS closed"))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p, allowMissingColumns=True)
     if closed_keys is None:
-        union = union.withColumn("closed", F.lit(None).cast("boolean"))
-    state = union.groupBy("bk").agg(
-        F.max("src").alias("src"),
-        F.max("cur").alias("cur"),
-        F.coalesce(F.sum("n_cur"), F.lit(0)).alias("n_cur"),
-        F.max("log").alias("log"),
-        F.coalesce(F.sum("n_log"), F.lit(0)).alias("n_log"),
-        F.coalesce(F.max("closed"), F.lit(False)).alias("has_closed"),
-    )
+        union = union.selectExpr("*", "CAST(NULL AS BOOLEAN) AS closed")
+    state = union.groupBy("bk").agg(*[F.expr(e) for e in (
+        "max(src) AS src", "max(cur) AS cur", "coalesce(sum(n_cur), 0) AS n_cur", "max(log) AS log",
+        "coalesce(sum(n_log), 0) AS n_log", "coalesce(max(closed), false) AS has_closed")])
     return with_decisions(state)
 
 
-def with_decisions(state: DataFrame) -> DataFrame:
-    in_source = F.col("src").isNotNull()
-    logged = F.col("log").isNotNull()
-    has_current = F.col("cur").isNotNull()
-    has_any = has_current | F.col("has_closed")
-    differs = in_source & logged & (F.col("log.row_hash") != F.col("src.row_hash"))
-    return state.select(
-        "*",
-        in_source.alias("in_source"),
-        logged.alias("logged"),
-        has_current.alias("has_current"),
-        has_any.alias("has_any"),
-        differs.alias("differs"),
-        (has_current & (differs | ~in_source)).alias("close"),
-        (in_source & logged & (differs | ~has_current)).alias("open_update"),
-        (in_source & ~logged & ~has_any).alias("open_populate"),
-        differs.alias("log_overwrite"),
-        (in_source & ~logged).alias("log_insert"),
-        _label(in_source, logged, has_current, has_any, differs).alias("label"),
-    )
+_IN_SOURCE = "src IS NOT NULL"
+_LOGGED = "log IS NOT NULL"
+_HAS_CURRENT = "cur IS NOT NULL"
+_HAS_ANY = f"({_HAS_CURRENT} OR has_closed)"
+_DIFFERS = f"({_IN_SOURCE} AND {_LOGGED} AND log.row_hash <> src.row_hash)"
+
+DECISIONS = {
+    "in_source": _IN_SOURCE,
+    "logged": _LOGGED,
+    "has_current": _HAS_CURRENT,
+    "has_any": _HAS_ANY,
+    "differs": _DIFFERS,
+    "close": f"({_HAS_CURRENT} AND ({_DIFFERS} OR NOT {_IN_SOURCE}))",
+    "open_update": f"({_IN_SOURCE} AND {_LOGGED} AND ({_DIFFERS} OR NOT {_HAS_CURRENT}))",
+    "open_populate": f"({_IN_SOURCE} AND NOT {_LOGGED} AND NOT {_HAS_ANY})",
+    "log_overwrite": _DIFFERS,
+    "log_insert": f"({_IN_SOURCE} AND NOT {_LOGGED})",
+    "label": (
+        f"CASE WHEN {_IN_SOURCE} AND NOT {_LOGGED} AND NOT {_HAS_ANY} THEN 'new' "
+        f"WHEN {_IN_SOURCE} AND {_LOGGED} AND {_HAS_CURRENT} AND NOT {_DIFFERS} THEN 'unchanged' "
+        f"WHEN {_IN_SOURCE} AND {_LOGGED} AND {_HAS_CURRENT} AND {_DIFFERS} THEN 'changed' "
+        f"WHEN {_IN_SOURCE} AND {_LOGGED} AND NOT {_HAS_CURRENT} THEN 'restored' "
+        f"WHEN NOT {_IN_SOURCE} AND {_HAS_CURRENT} THEN 'deleted' END"
+    ),
+}
 
 
-def _label(in_source: Column, logged: Column, has_current: Column, has_any: Column, differs: Column) -> Column:
-    return (
-        F.when(in_source & ~logged & ~has_any, "new")
-        .when(in_source & logged & has_current & ~differs, "unchanged")
-        .when(in_source & logged & has_current & differs, "changed")
-        .when(in_source & logged & ~has_current, "restored")
-        .when(~in_source & has_current, "deleted")
-    )
+def with_decisions(state: DataFrame) -> DataFrame:
+    return state.selectExpr("*", *[f"{sql} AS {name}" for name, sql in DECISIONS.items()])
 
 
 def snapshot_changes(members: DataFrame, previous: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starspark.functions.calendar import calendar_columns
+from starspark.functions.calendar import calendar_sql
 
 HORIZON_MONTHS = 12
 
@@ -33,7 +33,7 @@ def spine_between(bounds: DataFrame, horizon_months: int = HORIZON_MONTHS) -> Da
 
 def calendar_attributes(dates: DataFrame, locale: str = "sv") -> DataFrame:
     """The eleven date-dimension columns for a DataFrame of ``date``."""
-    return dates.select(*calendar_columns("date", locale))
+    return dates.selectExpr(*calendar_sql("date", locale))
 
 
 def missing_days(spine: DataFrame, dim_date: DataFrame) -> DataFrame:

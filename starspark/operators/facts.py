@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starspark.functions.calendar import date_key
+from starspark.functions.calendar import date_key_sql
 from starspark.operators.keys import number_rows
-from starspark.schemas import MONEY
 
 FACT_COLUMNS = (
     "fact_sales_key", "customer_key", "salesperson_key", "product_key", "date_key",
@@ -51,8 +50,9 @@ def sales_measures(lines: DataFrame) -> DataFrame:
     A product that does not fit decimal(18,2) becomes NULL, which the fact table's
     not-null rule then rejects, failing the load instead of storing a wrong value.
     """
-    return lines.withColumn("date_key", date_key(F.col("order_date"))).withColumn(
-        "sales", (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).try_cast(MONEY)
+    return lines.selectExpr(
+        "*", f"{date_key_sql('order_date')} AS date_key",
+        "try_cast(CAST(quantity AS DECIMAL(10,0)) * unit_price AS DECIMAL(18,2)) AS sales",
     )
 
 

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starspark import schemas
-from starspark.functions.hashing import utf16_length
+from starspark.functions.hashing import utf16_length_sql
 
 
-def rule_checks(table: str, values: Mapping[str, Column]) -> list[tuple[str, Column]]:
-    """(column, violated) pairs of ``table``'s not-null and length rules.
+def rule_checks(table: str, values: Mapping[str, str]) -> list[tuple[str, str]]:
+    """(column, SQL condition that is true when violated) for ``table``'s storage rules.
 
-    ``values`` maps the warehouse columns a write fills from data to the
+    ``values`` maps the warehouse columns a write fills from data to the SQL
     expressions that supply them; columns it does not list are generated and
     checked by construction. Lengths are UTF-16 code units with trailing spaces
     ignored, so a 100-character name plus spaces passes a 100-unit limit.
@@ -27,38 +27,42 @@ def rule_checks(table: str, values: Mapping[str, Column]) -> list[tuple[str, Col
     checks = []
     for c in schemas.not_null_columns(table):
         if c in values:
-            checks.append((c, values[c].isNull()))
+            checks.append((c, f"{values[c]} IS NULL"))
     for c, limit in schemas.LENGTH_LIMITS[table].items():
         if c in values:
-            checks.append((c, utf16_length(values[c]) > F.lit(limit)))
+            checks.append((c, f"{utf16_length_sql(values[c])} > {limit}"))
     return checks
 
 
-def violating(checks: list[tuple[str, Column]]) -> Column:
-    """True where any of ``checks`` is violated."""
-    cond = F.lit(False)
-    for _, bad in checks:
-        cond = cond | F.coalesce(bad, F.lit(False))
-    return cond
+def violating(checks: list[tuple[str, str]]) -> str:
+    """SQL that is true where any of ``checks`` is violated."""
+    if not checks:
+        return "false"
+    return "(" + " OR ".join(f"coalesce({bad}, false)" for _, bad in checks) + ")"
+
 
+def violation_rows(df: DataFrame, table: str, key: str, checks: list[tuple[str, str]],
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """One row per (business_key, column_name) of ``df`` that breaks a check.
 
-def violation_rows(df: DataFrame, table: str, key: Column, checks: list[tuple[str, Column]]) -> DataFrame:
-    """One row per (business_key, column_name) of ``df`` that breaks a check."""
+    ``key`` is SQL for the business key; ``keep`` lists columns carried along.
+    """
+    keep = list(keep)
     if not checks:
-        return df.select(F.lit(table).alias("table_name"), key.cast("bigint").alias("business_key"),
-                         F.lit(None).cast("string").alias("column_name")).limit(0)
-    names = F.array(*[F.when(bad, F.lit(c)) for c, bad in checks])
+        return df.selectExpr(*keep, f"'{table}' AS table_name", f"CAST({key} AS BIGINT) AS business_key",
+                             "CAST(NULL AS STRING) AS column_name").limit(0)
+    names = "array(" + ", ".join(f"CASE WHEN {bad} THEN '{c}' END" for c, bad in checks) + ")"
     return (
-        df.select(key.cast("bigint").alias("business_key"), F.explode(names).alias("column_name"))
-        .filter(F.col("column_name").isNotNull())
-        .select(F.lit(table).alias("table_name"), "business_key", "column_name")
+        df.selectExpr(*keep, f"CAST({key} AS BIGINT) AS business_key", f"explode({names}) AS column_name")
+        .filter("column_name IS NOT NULL")
+        .selectExpr(*keep, f"'{table}' AS table_name", "business_key", "column_name")
     )
 
 
 def rule_violations(df: DataFrame, table: str, key: str) -> DataFrame:
     """Rows of a ``table``-shaped DataFrame that break the table's storage rules."""
-    checks = rule_checks(table, {c: F.col(c) for c in df.columns})
-    return violation_rows(df, table, F.col(key), checks)
+    checks = rule_checks(table, {c: c for c in df.columns})
+    return violation_rows(df, table, key, checks)
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], where=None) -> DataFrame:

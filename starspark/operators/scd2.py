@@ -28,47 +28,43 @@ from starspark.specs import DimensionSpec
 OPEN_END = dt.datetime(9999, 12, 31, 0, 0, 0)
 
 
+def ts_sql(ts: dt.datetime) -> str:
+    """SQL literal of a timestamp without time zone."""
+    return f"TIMESTAMP_NTZ '{ts.isoformat(sep=' ')}'"
+
+
 def ts_lit(ts: dt.datetime) -> Column:
-    return F.lit(ts).cast("timestamp_ntz")
+    return F.expr(ts_sql(ts))
 
 
 def open_end() -> Column:
     return ts_lit(OPEN_END)
 
 
-def _row(cls: DataFrame, spec: DimensionSpec) -> list[Column]:
-    return [F.col(f"cur.{c}").alias(c) for c in spec.columns]
-
-
-def _with_validity(cols: list[str], source: str, **fixed: Column) -> list[Column]:
-    return [fixed[c].alias(c) if c in fixed else F.col(f"{source}{c}").alias(c) for c in cols]
+def _with_validity(cols: list[str], source: str, **fixed: str) -> list[str]:
+    return [f"{fixed[c]} AS {c}" if c in fixed else f"{source}{c} AS {c}" for c in cols]
 
 
 def closed_versions(cls: DataFrame, spec: DimensionSpec, ts: dt.datetime) -> DataFrame:
     """Current rows the update phase closes, with ``valid_to = ts``."""
-    cols = _with_validity(spec.columns, "cur.", valid_to=ts_lit(ts), is_current=F.lit(False))
-    return cls.filter("close").select(*cols)
+    cols = _with_validity(spec.columns, "cur.", valid_to=ts_sql(ts), is_current="false")
+    return cls.filter("close").selectExpr(*cols)
 
 
 def kept_current(cls: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Current rows that stay current."""
-    return cls.filter(F.col("has_current") & ~F.col("close")).select(*_row(cls, spec))
+    return cls.filter("has_current AND NOT close").selectExpr(*_with_validity(spec.columns, "cur."))
 
 
 def opening_members(cls: DataFrame, spec: DimensionSpec, flag: str) -> DataFrame:
     """Members that get a new version (``flag`` is open_update or open_populate)."""
-    return cls.filter(flag).select(
-        F.col("bk").alias(spec.business_key),
-        *[F.col(f"src.{a}").alias(a) for a in spec.attributes],
-    )
+    return cls.filter(flag).selectExpr(f"bk AS {spec.business_key}", *[f"src.{a} AS {a}" for a in spec.attributes])
 
 
 def new_versions(members: DataFrame, spec: DimensionSpec, ts: dt.datetime) -> DataFrame:
     """Versions opened at ``ts`` for ``members`` (business key and attributes, keyed)."""
-    cols = _with_validity(
-        spec.columns, "", valid_from=ts_lit(ts), valid_to=open_end(), is_current=F.lit(True)
-    )
-    return members.select(*cols)
+    cols = _with_validity(spec.columns, "", valid_from=ts_sql(ts), valid_to=ts_sql(OPEN_END), is_current="true")
+    return members.selectExpr(*cols)
 
 
 def keyed_versions(
@@ -85,23 +81,22 @@ def keyed_versions(
 
 def log_after_update(cls: DataFrame, ts: dt.datetime) -> DataFrame:
     """The dimension's log rows with changed hashes overwritten at ``ts``."""
-    ow = F.col("log_overwrite")
-    return cls.filter("logged").select(
-        F.col("log.history_log_id").alias("history_log_id"),
-        F.col("log.dim_table").alias("dim_table"),
-        F.col("log.log_id").alias("log_id"),
-        F.when(ow, F.col("src.row_hash")).otherwise(F.col("log.row_hash")).alias("row_hash"),
-        F.when(ow, ts_lit(ts)).otherwise(F.col("log.time_log")).alias("time_log"),
+    return cls.filter("logged").selectExpr(
+        "log.history_log_id AS history_log_id",
+        "log.dim_table AS dim_table",
+        "log.log_id AS log_id",
+        "CASE WHEN log_overwrite THEN src.row_hash ELSE log.row_hash END AS row_hash",
+        f"CASE WHEN log_overwrite THEN {ts_sql(ts)} ELSE log.time_log END AS time_log",
     )
 
 
 def log_insert_members(cls: DataFrame, spec: DimensionSpec, ts: dt.datetime) -> DataFrame:
     """Log rows (without id) for members that have no log entry."""
-    return cls.filter("log_insert").select(
-        F.lit(spec.dim_table).cast("tinyint").alias("dim_table"),
-        F.col("bk").alias("log_id"),
-        F.col("src.row_hash").alias("row_hash"),
-        ts_lit(ts).alias("time_log"),
+    return cls.filter("log_insert").selectExpr(
+        f"CAST({spec.dim_table} AS TINYINT) AS dim_table",
+        "bk AS log_id",
+        "src.row_hash AS row_hash",
+        f"{ts_sql(ts)} AS time_log",
     )
 
 
@@ -165,8 +160,8 @@ def current_members(dim: DataFrame) -> DataFrame:
 
 def members_as_of(dim: DataFrame, ts: dt.datetime) -> DataFrame:
     """Versions valid at instant ``ts``: ``valid_from <= ts < valid_to``."""
-    t = ts_lit(ts)
-    return dim.filter((F.col("valid_from") <= t) & (t < F.col("valid_to")))
+    t = ts_sql(ts)
+    return dim.filter(f"valid_from <= {t} AND {t} < valid_to")
 
 
 def member_history(dim: DataFrame, spec: DimensionSpec, key: int) -> DataFrame:

@@ -118,6 +118,46 @@ def changes(wh: Warehouse, entry: dict, spec: DimensionSpec) -> DataFrame:
     return wh.read_path(entry["audit"]["changes"][spec.name])
 
 
+def _extract_of_file() -> "F.Column":
+    # Phase folders are named e<extract_no>-<phase>-<token>.
+    return F.regexp_extract(F.input_file_name(), r"/runs/e(\d+)-", 1).cast("int")
+
+
+def all_changes(wh: Warehouse, entries: list[dict], spec: DimensionSpec) -> DataFrame | None:
+    """The classifications of several phases for one dimension, read in one scan.
+
+    Adds ``extract_no`` (from each phase folder's name). A populate phase works
+    from its update's classification, so each extract contributes one table.
+    """
+    paths = sorted({e["audit"]["changes"][spec.name] for e in entries
+                    if "changes" in e.get("audit", {}) and not e.get("skipped")})
+    if not paths:
+        return None
+    return wh.spark.read.parquet(*paths).withColumn("extract_no", _extract_of_file())
+
+
+def staged_candidates(wh: Warehouse, entries: list[dict], loadable: bool) -> DataFrame | None:
+    """The fact candidates staged by several populate phases, with ``extract_no``."""
+    from starspark.plans.warehouse import path_exists
+
+    part = "loadable=true" if loadable else "loadable=false"
+    paths = [f"{e['audit']['fact_candidates']}/{part}" for e in entries
+             if e.get("audit", {}).get("fact_candidates")]
+    paths = [p for p in paths if path_exists(wh.spark, p)]
+    if not paths:
+        return None
+    return wh.spark.read.parquet(*paths).withColumn("extract_no", _extract_of_file())
+
+
+def phase_time(entries: list[dict]) -> "F.Column":
+    """The timestamp each entry's phase was stamped with, by extract_no."""
+    expr = F.lit(None).cast("timestamp_ntz")
+    for e in entries:
+        expr = F.when(F.col("extract_no") == F.lit(e["extract_no"]),
+                      lit_ts(dt.datetime.fromisoformat(e["ts"]))).otherwise(expr)
+    return expr
+
+
 def refresh_summary(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """One row per extract: phase outcomes and what they added or closed."""
     rows = {}

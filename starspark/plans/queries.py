@@ -481,61 +481,62 @@ def ignored_line_edits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _per_phase(spark: SparkSession, source_dir: str, phase: str, ok: bool | None, build) -> DataFrame:
+    """Apply ``build(changes, spec, entries)`` to every dimension's classifications of the
+    phases that match, one scan per dimension."""
     wh, _ = replayed(spark, source_dir)
+    entries = [e for e in phase_entries(wh, phase, ok=ok) if not e.get("skipped")]
     frames = []
-    for e in phase_entries(wh, phase, ok=ok):
-        if e.get("skipped") or "changes" not in e.get("audit", {}):
-            continue
-        for spec in SPECS:
-            frames.append(build(changes(wh, e, spec), spec, e))
+    for spec in SPECS:
+        df = loads.all_changes(wh, entries, spec)
+        if df is not None:
+            numbers = sorted({e["extract_no"] for e in entries})
+            frames.append(build(df.filter(F.col("extract_no").isin(numbers)), spec, entries))
     return union_all(frames, None)
 
 
-def _keyed(cls: DataFrame, spec: DimensionSpec, e: dict) -> list:
-    return [F.lit(e["extract_no"]).cast("int").alias("extract_no"), F.lit(spec.name).alias("dimension"),
-            F.col("bk").alias("business_key")]
+def _keyed(spec: DimensionSpec) -> list:
+    return ["extract_no", F.lit(spec.name).alias("dimension"), F.col("bk").alias("business_key")]
 
 
 def member_change_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each member at each extract, labelled against the warehouse before that refresh."""
-    return _per_phase(spark, source_dir, "update", None, lambda c, s, e: c.filter(F.col("label").isNotNull()).select(
-        *_keyed(c, s, e), "label"))
+    return _per_phase(spark, source_dir, "update", None,
+                      lambda c, s, e: c.filter(F.col("label").isNotNull()).select(*_keyed(s), "label"))
 
 
 def new_member_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members each populate phase gave a first version."""
     return _per_phase(spark, source_dir, "populate", True,
-                      lambda c, s, e: c.filter("open_populate").select(*_keyed(c, s, e)))
+                      lambda c, s, e: c.filter("open_populate").select(*_keyed(s)))
 
 
 def expired_changed_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current versions each update phase closed because the member's hash changed."""
     return _per_phase(spark, source_dir, "update", True,
-                      lambda c, s, e: c.filter(F.col("close") & F.col("differs")).select(*_keyed(c, s, e)))
+                      lambda c, s, e: c.filter(F.col("close") & F.col("differs")).select(*_keyed(s)))
 
 
 def reopened_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions each update phase opened for changed and restored members."""
     reason = F.when(F.col("has_current"), "changed").otherwise("restored").alias("reason")
     return _per_phase(spark, source_dir, "update", True,
-                      lambda c, s, e: c.filter("open_update").select(*_keyed(c, s, e), reason))
+                      lambda c, s, e: c.filter("open_update").select(*_keyed(s), reason))
 
 
 def expired_missing_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current versions each update phase closed because the member left the source."""
     return _per_phase(spark, source_dir, "update", True,
-                      lambda c, s, e: c.filter(F.col("close") & ~F.col("in_source")).select(*_keyed(c, s, e)))
+                      lambda c, s, e: c.filter(F.col("close") & ~F.col("in_source")).select(*_keyed(s)))
 
 
 def history_log_writes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hash-log rows each published phase inserted or overwrote."""
     def build(action: str, flag: str):
-        def f(c: DataFrame, s: DimensionSpec, e: dict) -> DataFrame:
+        def f(c: DataFrame, s: DimensionSpec, entries: list[dict]) -> DataFrame:
             return c.filter(flag).select(
-                F.lit(e["extract_no"]).cast("int").alias("extract_no"),
-                F.lit(s.dim_table).cast("tinyint").alias("dim_table"), F.col("bk").alias("log_id"),
+                "extract_no", F.lit(s.dim_table).cast("tinyint").alias("dim_table"), F.col("bk").alias("log_id"),
                 F.lit(action).alias("action"), F.col("src.row_hash").alias("row_hash"),
-                loads.lit_ts(dt.datetime.fromisoformat(e["ts"])).alias("time_log"))
+                loads.phase_time(entries).alias("time_log"))
         return f
     return _per_phase(spark, source_dir, "update", True, build("overwrite", "log_overwrite")).unionByName(
         _per_phase(spark, source_dir, "populate", True, build("insert", "log_insert")))

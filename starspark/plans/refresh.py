@@ -52,16 +52,16 @@ CLASSIFICATION_METRICS = {
 }
 
 
-def phase_checks(spec: DimensionSpec, phase: str) -> list[tuple[str, str, F.Column, F.Column]]:
-    """(table, flag, key, checks) of the rows a phase writes, read off a classification.
+def phase_checks(spec: DimensionSpec, phase: str) -> list[tuple[str, str, list]]:
+    """(table, flag, checks) of the rows a phase writes, read off a classification.
 
     Update writes opened versions, closed versions and overwritten hashes;
     populate writes first versions and new log entries.
     """
-    src = {a: F.col(f"src.{a}") for a in spec.attributes}
-    cur = {a: F.col(f"cur.{a}") for a in spec.attributes}
-    src[spec.business_key] = F.col("bk")
-    log_row = {"row_hash": F.col("src.row_hash"), "log_id": F.col("bk")}
+    src = {a: f"src.{a}" for a in spec.attributes}
+    cur = {a: f"cur.{a}" for a in spec.attributes}
+    src[spec.business_key] = "bk"
+    log_row = {"row_hash": "src.row_hash", "log_id": "bk"}
     if phase == "update":
         return [
             (spec.table, "open_update", quality.rule_checks(spec.table, src)),
@@ -78,13 +78,13 @@ def classification_violations(cls: DataFrame, spec: DimensionSpec, phase: str) -
     """Rule violations among the rows ``phase`` would write for one dimension."""
     out = None
     for table, flag, checks in phase_checks(spec, phase):
-        rows = quality.violation_rows(cls.filter(flag), table, F.col("bk"), checks)
+        rows = quality.violation_rows(cls.filter(flag), table, "bk", checks)
         out = rows if out is None else out.unionByName(rows)
     return out
 
 
-def fact_checks() -> list[tuple[str, F.Column]]:
-    values = {c: F.col(c) for c in ("date_key", "quantity", "unit_price", "sales", "order_line_id")}
+def fact_checks() -> list[tuple[str, str]]:
+    values = {c: c for c in ("date_key", "quantity", "unit_price", "sales", "order_line_id")}
     return quality.rule_checks("fact_sales", values)
 
 
@@ -195,13 +195,12 @@ class Refresher:
             wh.table("history_log", state, str(spec.dim_table)),
             spec,
         )
-        metrics = {n: F.count_if(F.col(c)) for n, c in CLASSIFICATION_METRICS.items()}
-        metrics["duplicate_current"] = F.count_if(F.col("n_cur") > 1)
+        metrics = {n: f"count_if({c})" for n, c in CLASSIFICATION_METRICS.items()}
+        metrics["duplicate_current"] = "count_if(n_cur > 1)"
         for phase in ("update", "populate"):
-            bad = F.lit(False)
-            for _, flag, checks in phase_checks(spec, phase):
-                bad = bad | (F.col(flag) & quality.violating(checks))
-            metrics[f"violations_{phase}"] = F.count_if(bad)
+            bad = " OR ".join(f"({flag} AND {quality.violating(checks)})"
+                              for _, flag, checks in phase_checks(spec, phase))
+            metrics[f"violations_{phase}"] = f"count_if({bad})"
         path, counts = wh.write(cls, f"runs/{tag}/changes/{spec.name}", metrics=metrics)
         return path, counts
 
@@ -376,7 +375,7 @@ class Refresher:
         counters["order_date_lo"], counters["order_date_hi"] = lo.isoformat(), hi.isoformat()
         spine = self.spark.range(1).select(F.explode(span_days(F.lit(lo), F.lit(hi))).alias("date"))
         days = calendar_attributes(spine.join(wh.table("dim_date", state).select("date"), "date", "left_anti"))
-        path, counts = wh.write(days, f"tables/dim_date/{tag}", metrics={"n": F.count(F.lit(1))})
+        path, counts = wh.write(days, f"tables/dim_date/{tag}", metrics={"n": "count(1)"})
         if counts["n"]:
             state["tables"]["dim_date"]["days"].append(path)
         return counts["n"]
@@ -419,8 +418,8 @@ def stage_line_candidates(wh: Warehouse, arrivals: DataFrame, state: dict, tag:
         .agg(F.max(F.struct("extract_no", *LINE_VALUES)).alias("v"))
         .select("order_line_id", "v.*")
     )
-    metrics = {"n": F.count(F.lit(1)), "line_lo": F.min("order_line_id"), "line_hi": F.max("order_line_id"),
-               "order_lo": F.min("order_id"), "order_hi": F.max("order_id")}
+    metrics = {"n": "count(1)", "line_lo": "min(order_line_id)", "line_hi": "max(order_line_id)",
+               "order_lo": "min(order_id)", "order_hi": "max(order_id)"}
     return wh.write(latest, f"runs/{tag}/line_candidates", metrics=metrics)
 
 
@@ -468,9 +467,9 @@ def resolve_and_append(wh: Warehouse, staged: tuple[str, dict], headers: DataFra
         loadable = loadable & F.col(sk).isNotNull()
     resolved = sales_measures(resolved.withColumn("loadable", loadable))
     metrics = {
-        "loadable": F.count_if("loadable"),
-        "pending": F.count_if(~F.col("loadable")),
-        "violations": F.count_if(F.col("loadable") & quality.violating(fact_checks())),
+        "loadable": "count_if(loadable)",
+        "pending": "count_if(NOT loadable)",
+        "violations": f"count_if(loadable AND {quality.violating(fact_checks())})",
     }
     path, counts = wh.write(resolved, f"runs/{tag}/fact_candidates", partition_by="loadable", metrics=metrics)
     audit["fact_candidates"] = path
@@ -480,7 +479,7 @@ def resolve_and_append(wh: Warehouse, staged: tuple[str, dict], headers: DataFra
         staged = wh.read_path(f"{path}/loadable=true")
         facts = fact_rows(staged, counters["fact_sales_key"], counts["loadable"])
         fpath, fstats = wh.write(facts, f"tables/fact_sales/{tag}",
-                                 metrics={"lo": F.min("order_line_id"), "hi": F.max("order_line_id")})
+                                 metrics={"lo": "min(order_line_id)", "hi": "max(order_line_id)"})
         tables["fact_sales"]["facts"].append(fpath)
         state.setdefault("stats", {})[fpath] = [fstats["lo"], fstats["hi"]]
         counters["fact_sales_key"] += counts["loadable"]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from starspark.operators import quality
 from starspark.plans import loads
 from starspark.plans.loads import changes, phase_entries, replayed, union_all
-from starspark.plans.refresh import Refresher, classification_violations, fact_checks
+from starspark.plans.refresh import Refresher, fact_checks, phase_checks
 from starspark.plans.warehouse import Warehouse, path_exists, remove_own_folder
 from starspark.sources.extracts import Extracts
 from starspark.specs import CUSTOMER, PRODUCT, SALESPERSON, SPECS
@@ -224,20 +224,25 @@ def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows each phase that ran would have written in breach of the storage rules."""
     wh, _ = replayed(spark, source_dir)
     frames = []
-    for e in phase_entries(wh):
-        if e.get("skipped") or "changes" not in e.get("audit", {}):
-            continue
+    for phase in ("update", "populate"):
+        entries = [e for e in phase_entries(wh, phase) if not e.get("skipped")]
+        numbers = sorted({e["extract_no"] for e in entries})
         for spec in SPECS:
-            v = classification_violations(changes(wh, e, spec), spec, e["phase"])
-            frames.append(v.select(F.lit(e["extract_no"]).cast("int").alias("extract_no"),
-                                   F.lit(e["phase"]).alias("phase"), "table_name", "business_key", "column_name"))
-        cand = e["audit"].get("fact_candidates")
-        if cand and path_exists(spark, f"{cand}/loadable=true"):
-            staged = wh.read_path(f"{cand}/loadable=true")
+            cls = loads.all_changes(wh, entries, spec)
+            if cls is None:
+                continue
+            cls = cls.filter(F.col("extract_no").isin(numbers))
+            for table, flag, checks in phase_checks(spec, phase):
+                v = quality.violation_rows(cls.filter(flag), table, "bk", checks, keep=["extract_no"])
+                frames.append(v.select("extract_no", F.lit(phase).alias("phase"), "table_name", "business_key",
+                                       "column_name"))
+        if phase == "populate":
+            staged = loads.staged_candidates(wh, entries, loadable=True)
             if staged is not None:
-                v = quality.violation_rows(staged, "fact_sales", F.col("order_line_id"), fact_checks())
-                frames.append(v.select(F.lit(e["extract_no"]).cast("int").alias("extract_no"),
-                                       F.lit(e["phase"]).alias("phase"), "table_name", "business_key", "column_name"))
+                v = quality.violation_rows(staged, "fact_sales", "order_line_id", fact_checks(),
+                                           keep=["extract_no"])
+                frames.append(v.select("extract_no", F.lit(phase).alias("phase"), "table_name", "business_key",
+                                       "column_name"))
     empty = spark.createDataFrame([], "extract_no int, phase string, table_name string, business_key bigint, "
                                       "column_name string")
     return union_all(frames, empty).distinct()

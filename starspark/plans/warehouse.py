@@ -233,7 +233,8 @@ class Warehouse:
         obs = None
         if metrics:
             obs = Observation()
-            df = df.observe(obs, *[F.coalesce(c, F.lit(0)).alias(n) for n, c in metrics.items()])
+            df = df.observe(obs, *[F.expr(f"coalesce({c}, 0) AS {n}") if isinstance(c, str)
+                                   else F.coalesce(c, F.lit(0)).alias(n) for n, c in metrics.items()])
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
