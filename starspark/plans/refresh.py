@@ -36,7 +36,7 @@ from starspark.operators import quality, scd2
 from starspark.operators.changes import classify, with_member_hash
 from starspark.operators.dates import calendar_attributes, span_days
 from starspark.operators.facts import LINE_KEYS, fact_rows, sales_measures
-from starspark.plans.warehouse import Warehouse, new_tag
+from starspark.plans.warehouse import ConcurrentPublish, Warehouse, new_tag
 from starspark.sources.extracts import Extracts, extract_times
 from starspark.sources.members import LINE_VALUES, member_source
 from starspark.specs import SPECS, DimensionSpec
@@ -156,16 +156,42 @@ class Refresher:
         done = {} if rerun else {
             e["phase"]: e for e in wh.entries() if e.get("extract_no") == extract_no
         }
-        update = done.get("update") or self.update_phase(extract_no, change_ts)
+        update = done.get("update") or self._adopting(
+            extract_no, "update", lambda: self.update_phase(extract_no, change_ts), not rerun)
         populate = done.get("populate")
         if populate is None:
             if update["ok"]:
-                populate = self.populate_phase(extract_no, load_ts, update)
+                populate = self._adopting(extract_no, "populate",
+                                          lambda: self.populate_phase(extract_no, load_ts, update), not rerun)
             else:
-                populate = self._record_failure(extract_no, "populate", load_ts, "update failed",
-                                                skipped=True)
+                populate = self._adopting(extract_no, "populate", lambda: self._record_failure(
+                    extract_no, "populate", load_ts, "update failed", skipped=True), not rerun)
         return update, populate
 
+    def _published(self, extract_no: int, phase: str, reread: bool) -> dict | None:
+        for e in self.warehouse.entries(refresh=reread):
+            if e.get("extract_no") == extract_no and e["phase"] == phase:
+                return e
+        return None
+
+    def _adopting(self, extract_no: int, phase: str, run, check_first: bool) -> dict:
+        """Run a phase unless it is published; if another writer publishes it first, use theirs.
+
+        Phases are deterministic, so two processes refreshing one warehouse reach
+        the same entries; the loser's folders stay unreferenced.
+        """
+        if check_first:
+            found = self._published(extract_no, phase, reread=True)
+            if found is not None:
+                return found
+        try:
+            return run()
+        except ConcurrentPublish:
+            found = self._published(extract_no, phase, reread=True)
+            if found is None:
+                raise
+            return found
+
     # --- helpers ----------------------------------------------------------------------
 
     def _start(self, extract_no: int, phase: str, ts: dt.datetime) -> tuple[dict, str]:

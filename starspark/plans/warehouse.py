@@ -62,6 +62,10 @@ COUNTERS = {
 }
 
 
+class ConcurrentPublish(RuntimeError):
+    """Another writer published an entry with the same sequence number first."""
+
+
 class PartialWarehouse(RuntimeError):
     """Some but not all warehouse tables exist; nothing is loaded into it."""
 
@@ -168,7 +172,8 @@ class Warehouse:
             out.close()
         if not fs.rename(tmp, final):
             fs.delete(tmp, False)
-            raise RuntimeError(f"{self.root}: entry {entry['seq']} was published by another writer")
+            self.entries(refresh=True)
+            raise ConcurrentPublish(f"{self.root}: entry {entry['seq']} was published by another writer")
         self.entries().append(entry)
         return entry
 

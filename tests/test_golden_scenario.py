@@ -112,3 +112,18 @@ def test_restart_resumes(spark, golden):
         a = sorted(map(tuple, Warehouse(spark, wh.root).table(t).collect()))
         b = sorted(map(tuple, wh_full.table(t).collect()))
         assert a == b, t
+
+
+def test_a_phase_published_by_another_writer_is_adopted(spark, golden):
+    """Two processes refreshing one warehouse: the second adopts the first one's entries."""
+    import tempfile
+
+    _, ex, folder = golden
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, second = Warehouse(spark, root), Warehouse(spark, root)
+    Refresher(spark, first, ex).replay([1])
+    second.entries()
+    Refresher(spark, first, ex).refresh(2, T2)
+    # ``second`` still holds the log as it was before extract 2 was refreshed.
+    update, populate = Refresher(spark, second, ex).refresh(2, T2)
+    assert (update["seq"], populate["seq"]) == tuple(e["seq"] for e in first.entries()[-2:])
