@@ -200,7 +200,9 @@ def load_report_rows(spark: SparkSession, wh: Warehouse) -> DataFrame:
                 inserted = rep.get("facts_loaded", 0)
             skipped = None
             if table == "fact_sales" and phase == "populate":
-                skipped = e["report"].get("lines_skipped")
+                # A phase that did not succeed leaves every unloaded line of its
+                # snapshot unloaded; count them against its (unchanged) state.
+                skipped = e["report"].get("lines_skipped") if ok else None
                 if skipped is None:
                     skipped = unloaded_lines(wh, e)
             data.append((e["extract_no"], phase, table, ok, inserted if ok else 0,

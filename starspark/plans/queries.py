@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from starspark.functions.hashing import utf16_length
 from starspark.operators import quality, scd2
-from starspark.operators.changes import snapshot_changes, with_member_hash
+from starspark.operators.changes import with_member_hash
 from starspark.operators.dates import calendar_attributes, date_spine
 from starspark.operators.facts import LINE_KEYS, sales_measures
 from starspark.operators.keys import current_key_map, number_rows
 from starspark.plans import loads
-from starspark.plans.loads import changes, phase_entries, replayed, union_all
-from starspark.sources.extracts import extract_catalog, read_extracts, read_table
+from starspark.plans.loads import phase_entries, replayed, union_all
+from starspark.sources.extracts import read_extracts, read_table
 from starspark.sources.members import (
     customer_source as _customer_source,
     latest_line_versions,

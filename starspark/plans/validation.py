@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 
 from starspark.operators import quality
 from starspark.plans import loads
-from starspark.plans.loads import changes, phase_entries, replayed, union_all
+from starspark.plans.loads import phase_entries, replayed, union_all
 from starspark.plans.refresh import Refresher, fact_checks, phase_checks
-from starspark.plans.warehouse import Warehouse, path_exists, remove_own_folder
+from starspark.plans.warehouse import Warehouse, remove_own_folder
 from starspark.sources.extracts import Extracts
-from starspark.specs import CUSTOMER, PRODUCT, SALESPERSON, SPECS
+from starspark.specs import SPECS
 
 DRIFT_TABLES = ("dim_customer", "dim_salesperson", "dim_product", "fact_sales")
 

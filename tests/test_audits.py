@@ -3,7 +3,6 @@
 import copy
 import datetime as dt
 import tempfile
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ import datetime as dt
 import itertools
 import random
 
-from pyspark.sql import functions as F
 
 from starspark.operators.keys import number_rows, running_total
 from starspark.operators.quality import overlapping_versions

@@ -7,7 +7,6 @@ import unicodedata
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from starspark.operators.changes import with_member_hash
 from starspark.operators.scd2 import scd2_merge
@@ -19,7 +18,7 @@ from starspark.sources.extracts import read_extracts
 from starspark.sources.members import member_source
 from starspark.specs import CUSTOMER, SPECS
 from tests.landing import write_landing
-from tests.refresh_model import OPEN, Model
+from tests.refresh_model import Model
 
 
 def variants(rnd, name):

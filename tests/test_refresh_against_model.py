@@ -1,6 +1,5 @@
 """The Spark refresh must reach exactly the state the row-by-row model reaches."""
 
-import datetime as dt
 import decimal
 
 import pytest
