@@ -29,6 +29,7 @@ from starspark.plans import loads
 from starspark.plans.loads import phase_entries, replayed, union_all
 from starspark.plans.refresh import Refresher, fact_checks, phase_checks
 from starspark.plans.warehouse import Warehouse, remove_own_folder
+from starspark.session import shared_folder
 from starspark.sources.extracts import Extracts
 from starspark.specs import SPECS
 
@@ -44,12 +45,13 @@ class ValidationFailure(AssertionError):
 def rerun_drift(wh: Warehouse, ex: Extracts, extract_no: int, ts) -> list[tuple[str, int, int]]:
     """(table, rows_before, rows_after) when refreshing again with the same extract.
 
-    The rerun happens in a scratch fork that shares the published folders and is
-    removed afterwards, so the warehouse itself is left untouched. It matches the
+    The rerun happens in a scratch fork under the session's shared folder, outside
+    the warehouse; it only reads the published folders and is removed afterwards,
+    so nothing is written to the warehouse. It matches the
     complete snapshot against the facts, so a missing fact shows up as drift.
     """
     before = loads.table_counts(wh, [wh.state()])[wh.state()["seq"]]
-    fork = wh.fork(f"{wh.root}/_scratch/rerun-{uuid.uuid4().hex[:8]}")
+    fork = wh.fork(f"{shared_folder(wh.spark)}/starspark/scratch/rerun-{uuid.uuid4().hex}")
     try:
         Refresher(wh.spark, fork, ex, reconcile=True).refresh(extract_no, ts, rerun=True)
         after = loads.table_counts(fork, [fork.state()])[fork.state()["seq"]]

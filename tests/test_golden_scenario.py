@@ -127,3 +127,19 @@ def test_a_phase_published_by_another_writer_is_adopted(spark, golden):
     # ``second`` still holds the log as it was before extract 2 was refreshed.
     update, populate = Refresher(spark, second, ex).refresh(2, T2)
     assert (update["seq"], populate["seq"]) == tuple(e["seq"] for e in first.entries()[-2:])
+
+
+def test_validation_writes_nothing_into_the_warehouse(spark, golden):
+    import os
+
+    from starspark.plans.validation import validate
+
+    wh, ex, _ = golden
+    local = wh.root.replace("file:", "")
+
+    def files():
+        return sorted(os.path.join(d, f) for d, _, fs in os.walk(local) for f in fs)
+
+    before = files()
+    validate(wh, ex, 3, T3).collect()
+    assert files() == before
