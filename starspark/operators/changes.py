@@ -106,6 +106,17 @@ def with_decisions(state: DataFrame) -> DataFrame:
     return state.selectExpr("*", *[f"{sql} AS {name}" for name, sql in DECISIONS.items()])
 
 
+def detect_changes(source: DataFrame, dim: DataFrame, log: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Label every business key: new, changed, unchanged, deleted or restored.
+
+    ``dim`` is the whole dimension (all versions), ``log`` the hash log of any
+    dimensions. Keys that are neither in the source nor current get no label.
+    """
+    own = log.filter(f"dim_table = {spec.dim_table}")
+    cls = classify(source, dim.filter("is_current"), dim.filter("NOT is_current").select(spec.business_key), own, spec)
+    return cls.filter("label IS NOT NULL").selectExpr(f"bk AS {spec.business_key}", "label")
+
+
 def snapshot_changes(members: DataFrame, previous: DataFrame) -> DataFrame:
     """Members added, removed or changed between two member sets (bk, row_hash).
 

@@ -95,6 +95,17 @@ def number_rows(
     return running_total(df, order_by, name, None, start, count, rows_per_range)
 
 
+def assign_surrogate_keys(new_rows: DataFrame, existing: DataFrame, key_col: str,
+                          order_by: Sequence[str]) -> DataFrame:
+    """Give ``new_rows`` keys after the largest key in ``existing``, in ``order_by`` order.
+
+    Existing keys never change; the new ones are dense and start at 1 for an
+    empty ``existing``.
+    """
+    start = existing.agg(F.max(key_col)).first()[0] or 0
+    return number_rows(new_rows, order_by, key_col, int(start))
+
+
 def current_key_map(dim: DataFrame, spec: DimensionSpec, check: bool = True) -> DataFrame:
     """Business key to the surrogate key of its current version.
 

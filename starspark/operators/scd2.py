@@ -105,6 +105,39 @@ def keyed_log_inserts(rows: DataFrame, start_id: int, count: int | None = None)
     return keyed.select("history_log_id", "dim_table", "log_id", "row_hash", "time_log")
 
 
+# --- the individual steps of a refresh, each a projection of one classification ---------
+
+
+def expire_changed(cls: DataFrame, spec: DimensionSpec, ts: dt.datetime) -> DataFrame:
+    """Current versions closed at ``ts`` because the member's hash changed."""
+    return closed_versions(cls.filter("differs"), spec, ts)
+
+
+def expire_missing(cls: DataFrame, spec: DimensionSpec, ts: dt.datetime) -> DataFrame:
+    """Current versions closed at ``ts`` because the member left the source (soft delete)."""
+    return closed_versions(cls.filter("NOT in_source"), spec, ts)
+
+
+def insert_versions(cls: DataFrame, spec: DimensionSpec, ts: dt.datetime, start_key: int) -> DataFrame:
+    """Versions opened at ``ts`` for logged members that changed or have no current row."""
+    return keyed_versions(opening_members(cls, spec, "open_update"), spec, ts, start_key)
+
+
+def insert_new_members(cls: DataFrame, spec: DimensionSpec, ts: dt.datetime, start_key: int) -> DataFrame:
+    """First versions opened at ``ts`` for members with no version and no log entry."""
+    return keyed_versions(opening_members(cls, spec, "open_populate"), spec, ts, start_key)
+
+
+def refresh_hashes(cls: DataFrame, ts: dt.datetime) -> DataFrame:
+    """The dimension's log with changed hashes overwritten at ``ts``; nothing is removed."""
+    return log_after_update(cls, ts)
+
+
+def register_hashes(cls: DataFrame, spec: DimensionSpec, ts: dt.datetime, start_id: int) -> DataFrame:
+    """Log rows, with ids after ``start_id``, for source members that have no log entry."""
+    return keyed_log_inserts(log_insert_members(cls, spec, ts), start_id)
+
+
 def _max_key(df: DataFrame, col: str) -> int:
     v = df.agg(F.max(col)).first()[0]
     return int(v or 0)

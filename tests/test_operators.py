@@ -78,3 +78,40 @@ def test_touching_intervals_do_not_overlap(spark):
     df = spark.createDataFrame([(1, 1, t[0], t[1]), (1, 2, t[1], t[2]), (1, 3, t[1], t[1])],
                                "sku long, key long, valid_from timestamp_ntz, valid_to timestamp_ntz")
     assert overlapping_versions(df, "sku", "key").count() == 0
+
+
+def test_refresh_steps_partition_the_classification(spark):
+    """Expiry steps split the closed rows; insert steps number after the given key."""
+    import datetime as dt
+
+    from starspark.operators import scd2
+    from starspark.operators.changes import detect_changes, with_member_hash
+    from starspark.schemas import DIM_CUSTOMER, HISTORY_LOG
+    from starspark.specs import CUSTOMER
+
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    # Made-up customers: 1 unchanged, 2 renamed, 3 gone, 4 new.
+    first = spark.createDataFrame([(1, "Ann", "A"), (2, "Bo", "A"), (3, "Cy", None)],
+                                  "customer_id long, customer_name string, customer_category_name string")
+    second = spark.createDataFrame([(1, "Ann", "A"), (2, "Bo ", "A"), (4, "Di", "B")],
+                                   "customer_id long, customer_name string, customer_category_name string")
+    dim = spark.createDataFrame([], DIM_CUSTOMER)
+    log = spark.createDataFrame([], HISTORY_LOG)
+    dim, log = scd2.scd2_merge(dim, log, with_member_hash(first, CUSTOMER).drop("payload"), CUSTOMER, t0, t0)
+    src = with_member_hash(second, CUSTOMER).drop("payload")
+    labels = {r.customer_id: r.label for r in detect_changes(src, dim, log, CUSTOMER).collect()}
+    assert labels == {1: "unchanged", 2: "changed", 3: "deleted", 4: "new"}
+
+    from starspark.operators.changes import classify
+
+    cls = classify(src, dim.filter("is_current"), dim.filter("NOT is_current").select("customer_id"),
+                   log.filter("dim_table = 1"), CUSTOMER)
+    assert [r.customer_id for r in scd2.expire_changed(cls, CUSTOMER, t1).collect()] == [2]
+    assert [r.customer_id for r in scd2.expire_missing(cls, CUSTOMER, t1).collect()] == [3]
+    opened = scd2.insert_versions(cls, CUSTOMER, t1, 3).collect()
+    assert [(r.customer_id, r.customer_key, r.customer_name) for r in opened] == [(2, 4, "Bo ")]
+    new = scd2.insert_new_members(cls, CUSTOMER, t1, 4).collect()
+    assert [(r.customer_id, r.customer_key) for r in new] == [(4, 5)]
+    assert [(r.log_id, r.history_log_id) for r in scd2.register_hashes(cls, CUSTOMER, t1, 3).collect()] == [(4, 4)]
+    refreshed = {r.log_id: r.time_log for r in scd2.refresh_hashes(cls, t1).collect()}
+    assert refreshed == {1: t0, 2: t1, 3: t0}
