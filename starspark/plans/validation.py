@@ -116,19 +116,32 @@ def assertion_counts(wh: Warehouse, ex: Extracts, extract_no: int, drift_tables:
     return out
 
 
+def _as_rows(checks: list[tuple[int, str, DataFrame]]) -> DataFrame:
+    frames = [df.selectExpr(f"CAST({code} AS INT) AS code", f"'{name}' AS check_name",
+                            "CAST(violations AS BIGINT) AS violations") for code, name, df in checks]
+    return union_all(frames, None)
+
+
 def validate(wh: Warehouse, ex: Extracts, extract_no: int, ts, strict: bool = False) -> DataFrame:
-    """One row per assertion code with its violations; ``strict`` raises the first failure."""
-    drift = rerun_drift(wh, ex, extract_no, ts) if not wh.missing_tables(wh.state()) else []
-    drifting = sum(1 for _, b, a in drift if a != b)
-    checks = assertion_counts(wh, ex, extract_no, drifting if drift else None)
-    frames = [df.select(F.lit(code).cast("int").alias("code"), F.lit(name).alias("check_name"),
-                        F.col("violations").cast("bigint")) for code, name, df in checks]
-    result = union_all(frames, None)
+    """One row per assertion code with its violations; ``strict`` raises the first failure.
+
+    In strict mode the checks run in code order and the rerun check (51050), the
+    costliest, runs only when every earlier check passed.
+    """
+    complete = not wh.missing_tables(wh.state())
     if strict:
+        result = _as_rows(assertion_counts(wh, ex, extract_no, None))
         for row in result.orderBy("code").collect():
             if row.violations > 0:
                 raise ValidationFailure(row.code, row.check_name, row.violations)
-    return result
+    drift = rerun_drift(wh, ex, extract_no, ts) if complete else []
+    drifting = sum(1 for _, b, a in drift if a != b)
+    if strict:
+        if drifting:
+            raise ValidationFailure(51050, "rerun_stable", drifting)
+        return result.unionByName(wh.spark.createDataFrame([(51050, "rerun_stable", 0)],
+                                                           "code int, check_name string, violations bigint"))
+    return _as_rows(assertion_counts(wh, ex, extract_no, drifting if complete else None))
 
 
 def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

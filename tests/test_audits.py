@@ -188,3 +188,11 @@ def test_log_disagreements_are_found(spark, clean):
         d.filter("dim_table = 3 and log_id = 100").withColumn("log_id", F.lit(555).cast("bigint"))))
     got = {tuple(r) for r in log_disagreements(fork).collect()}
     assert got == {("customer", 1, "current_without_log"), ("product", 555, "log_without_version")}
+
+
+def test_strict_mode_raises_rerun_drift_last(spark, clean):
+    wh, ex = clean
+    fork = damaged(spark, wh, "fact_sales", lambda d: d.filter("order_line_id != 2"))
+    with pytest.raises(ValidationFailure) as failure:
+        validate(fork, ex, 3, T3, strict=True)
+    assert failure.value.code == 51050
