@@ -143,3 +143,19 @@ def test_validation_writes_nothing_into_the_warehouse(spark, golden):
     before = files()
     validate(wh, ex, 3, T3).collect()
     assert files() == before
+
+
+def test_a_lost_publish_race_adopts_the_winner(spark, golden):
+    """The second writer computes the same phase from a stale log; its publish collides."""
+    import tempfile
+
+    _, ex, _ = golden
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, second = Warehouse(spark, root), Warehouse(spark, root)
+    Refresher(spark, first, ex).replay([1])
+    second.entries()
+    winner, _ = Refresher(spark, first, ex).refresh(2, T2)
+    loser = Refresher(spark, second, ex)
+    adopted = loser._adopting(2, "update", lambda: loser.update_phase(2, T2), check_first=False)
+    assert adopted["seq"] == winner["seq"]
+    assert len(Warehouse(spark, root).entries()) == len(first.entries(refresh=True))
