@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starspark.session import shared_folder
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -57,3 +59,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -
                             .select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(label).cast("int").alias("label")), limit)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id")
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once and kept in the shared checkpoint folder, where a lost executor can't take them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starspark.llm import language_id, personal_data, secrets
+from starspark.llm import exact_dedup, language_id, near_dedup, personal_data, secrets, sentence_pieces, token_files
 from starspark.llm.documents import fold, read_table
 
 
@@ -37,3 +39,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = language_id.fit(docs.where(fold(4) != 2))
     return language_id.identify(docs, model).withColumn("held_out", fold(4) == 2).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its group of identical texts and the one of them to keep."""
+    return exact_dedup.find_copies(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its group of near-duplicates by word pairs and the one of them to keep."""
+    return near_dedup.find_near_duplicates(read_table(spark, folder, "documents"), near_dedup.NearDuplicates(words=2))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as token-id files and reads back where each document's ids are and their checksum."""
+    path = token_files.new_folder(spark)
+    token_files.write_token_files(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path, end_id=2)
+    return token_files.read_token_files(spark, path)
+
+
+def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as SentencePiece ids, and whether they decode to its text."""
+    return sentence_pieces.encode_documents(read_table(spark, folder, "documents"), sentence_pieces.model_file())

@@ -18,8 +18,10 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
-#: Texts are hashed in groups of about this many bytes, which bounds the working arrays.
+#: Texts are hashed in groups of about this many bytes and at most this many texts, which bounds
+#: the working arrays.
 GROUP_BYTES = 1 << 20
+GROUP_TEXTS = 2048
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -39,10 +41,10 @@ _UP, _DOWN = _powers(_BASE, GROUP_BYTES + 1), _powers(_INVERSE, GROUP_BYTES + 1)
 
 
 def groups(texts: Sequence[bytes], group_bytes: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts of about ``group_bytes`` bytes; a longer text is alone."""
+    """Ranges of consecutive texts of at most about ``group_bytes`` bytes; a longer text is alone."""
     first, size = 0, 0
     for i, text in enumerate(texts):
-        if i > first and size + len(text) >= group_bytes:
+        if i > first and (size + len(text) >= group_bytes or i - first == GROUP_TEXTS):
             yield first, i
             first, size = i, 0
         size += len(text) + 1
