@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starspark.llm import exact_dedup, language_id, near_dedup, personal_data, secrets, sentence_pieces, token_files
+from starspark.llm import decontamination, exact_dedup, language_id, near_dedup, personal_data, quality, secrets, sentence_pieces, token_files, toxicity
 from starspark.llm.documents import fold, read_table
 
 
@@ -61,3 +61,25 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document as SentencePiece ids, and whether they decode to its text."""
     return sentence_pieces.encode_documents(read_table(spark, folder, "documents"), sentence_pieces.model_file())
+
+
+def _scored(scores: DataFrame, from_score: float) -> DataFrame:
+    """Scores with the documents' fold (one of five is held out from learning) and the decision at ``from_score``."""
+    return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= from_score).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, learned from four of five labelled ones."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(fold(5) != 0)
+    return _scored(quality.score_documents(docs, quality.fit(docs, labels)), quality.ACCEPT)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, learned from four of five labelled ones."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(fold(5) != 0)
+    return _scored(toxicity.score_documents(docs, toxicity.fit(docs, labels)), toxicity.REJECT)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold items of the benchmark, where, and how similar the passage is."""
+    return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -52,11 +52,15 @@ def groups(texts: Sequence[bytes], group_bytes: int = GROUP_BYTES) -> Iterator[t
         yield first, len(texts)
 
 
-def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts in order, and each text's first word (one more at the end)."""
+def hash_words(texts: Sequence[bytes], in_word: np.ndarray = _IN_WORD, beginnings: Sequence[int] = ()) -> tuple[np.ndarray, ...]:
+    """Hashes of all words of the texts in order, and each text's first word (one more at the end).
+
+    ``in_word`` tells for each byte value whether it belongs to words. For each number of bytes in
+    ``beginnings`` another array follows, with the hashes of the words' first so many bytes.
+    """
     data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
     inside = np.zeros(len(data) + 1, np.int8)
-    inside[1:] = _IN_WORD[data]
+    inside[1:] = in_word[data]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
     up, down = (_UP, _DOWN) if len(data) < len(_UP) else (_powers(_BASE, len(data)), _powers(_INVERSE, len(data)))
@@ -65,7 +69,8 @@ def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     offsets = np.zeros(len(texts) + 1, np.int64)
     np.cumsum([len(t) + 1 for t in texts], out=offsets[1:])
-    return hashes, np.searchsorted(starts, offsets)
+    begun = [mix((sums[np.minimum(starts + n, ends)] - sums[starts]) * down[starts]) for n in beginnings]
+    return hashes, np.searchsorted(starts, offsets), *begun
 
 
 def hash_shingles(hashes: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
