@@ -5,8 +5,8 @@
 2. Classes that agree in all six registers of one of 40 bands are candidates. Joining each class
    to the smallest one of its band key connects all candidates without listing pairs.
 3. Connected candidates form clusters, which are compared in blocks of bounded size: pairs that
-   the registers' collision-corrected estimate leaves open are decided on the full sets. Only
-   links that join two parts of a cluster are returned, never all pairs.
+   the registers' collision-corrected estimate leaves open are decided on the full sets. What
+   comes back is one row per linked document, never all pairs.
 
 Two documents at a similarity of 0.8 share a band with a probability of 0.999995.
 """
@@ -90,12 +90,13 @@ def _links(left: np.ndarray, sizes: np.ndarray, flat: np.ndarray, firsts: np.nda
 
 
 def link_block(block: pd.DataFrame, how: NearDuplicates) -> pd.DataFrame:
-    """Links (a, b) that connect all similar documents of a block of which at least one is ``open``.
+    """Parts of a block that links connect: each document of a part of two or more, with the part's smallest id.
 
-    A pair that earlier links already connect isn't compared.
+    Only pairs with an ``open`` document are compared, and only if no earlier link connects them.
     """
+    blocks = int(block["blocks"].iloc[0])
     block = block.sort_values(["open", "doc_id"], ascending=[False, True]).drop_duplicates("doc_id", ignore_index=True)
-    ids, part, links = block["doc_id"].to_numpy(), np.arange(len(block)), []
+    ids, part = block["doc_id"].to_numpy(), np.arange(len(block))
     sets: list[np.ndarray] = []
     registers = np.zeros((len(block), how.registers), np.uint16)
     for first, values, firsts in how.sets(block["text"].tolist()):
@@ -103,45 +104,51 @@ def link_block(block: pd.DataFrame, how: NearDuplicates) -> pd.DataFrame:
         sets += np.split(values, firsts[1:-1])
     size = np.array([len(s) for s in sets])
     for i in range(int(block["open"].sum())):
-        near = np.arange(i + 1, len(block))
-        near = near[(part[near] != part[i]) & (100 * np.minimum(size[near], size[i]) >= how.percent * np.maximum(size[near], size[i]))]
+        near = np.flatnonzero(part != part[i])
+        near = near[100 * np.minimum(size[near], size[i]) >= how.percent * np.maximum(size[near], size[i])]
         near = near[estimated_jaccard(registers[near], registers[i]) >= how.open_from]
         if len(near):
             firsts = np.concatenate([[0], np.cumsum(size[near])[:-1]])
-            for k in near[_links(sets[i], size[near], np.concatenate([sets[j] for j in near]), firsts, how.percent)]:
-                if part[k] != part[i]:
-                    part[part == part[k]] = part[i]
-                    links.append((ids[i], ids[k]))
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+            linked = near[_links(sets[i], size[near], np.concatenate([sets[j] for j in near]), firsts, how.percent)]
+            part[np.isin(part, part[linked])] = part[i]
+    smallest = pd.Series(ids).groupby(part).transform("min").to_numpy()
+    joined = np.isin(smallest, smallest[smallest != ids])
+    return pd.DataFrame({"node": ids[joined], "root": smallest[joined], "blocks": blocks})
 
 
 def _compare(rows: DataFrame, keys: list[str], how: NearDuplicates) -> DataFrame:
-    return rows.groupBy(*keys).applyInPandas(lambda block: link_block(block, how), "a bigint, b bigint")
+    rows = rows.select(*keys, "blocks", "doc_id", "text", "open")
+    return rows.groupBy(*keys).applyInPandas(lambda block: link_block(block, how), "node bigint, root bigint, blocks bigint")
 
 
 def _confirmed(texts: DataFrame, clusters: DataFrame, how: NearDuplicates) -> DataFrame:
-    """Links that connect all similar documents of each cluster, decided on full shingle sets.
+    """``node`` and ``component`` of all linked documents of the clusters, decided on full shingle sets.
 
-    A cluster is cut into blocks, and each block also gets the cluster's smallest document. What
-    is linked to that one is settled; the rest is then compared with all other blocks.
+    A cluster of more than ``block`` documents is cut into blocks, and each block also gets the
+    cluster's smallest document. What is linked to that one is settled; the rest, which stays
+    open, is then compared with all other blocks.
     """
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / how.block).alias("blocks"))
     members = texts.join(clusters.withColumnRenamed("node", "doc_id").join(sizes, "component"), "doc_id")
     members = materialized(members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
-    own = F.when(F.col("doc_id") == F.col("component"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    own = F.when(F.col("doc_id") == F.col("component"), F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(F.array("block"))
     within = materialized(_compare(members.withColumns({"block": F.explode(own), "open": F.lit(True)}), ["component", "block"], how))
+    small = within.where("blocks = 1").select("node", F.col("root").alias("component"))
     large = members.where("blocks > 1")
     if large.isEmpty():
-        return within
-    settled = connected_components(within).select(F.col("node").alias("doc_id"), F.col("component").alias("settled"))
-    state = materialized(large.join(settled, "doc_id", "left").withColumn("open", ~F.coalesce(F.col("settled") == F.col("component"), F.lit(False))))
-    # The open documents of a cluster are cut anew, as they are few; every block of the cluster meets each of these cuts.
+        return small
+    settled = within.where("blocks > 1").select(F.col("node").alias("doc_id"), F.col("root").alias("component"), F.lit(False).alias("unsettled")).distinct()
+    state = large.join(settled, ["doc_id", "component"], "left").withColumn("open", F.coalesce("unsettled", F.lit(True)))
+    # Open documents are cut anew, as they are few; every block of the cluster meets each of these cuts.
     cuts = state.where("open").groupBy("component").agg(F.ceil(F.count("*") / how.block).alias("cuts"))
     state = state.join(cuts, "component").withColumn("cut", F.pmod(F.xxhash64("doc_id", F.lit(1)), "cuts"))
-    asking = state.where("open").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asked = state.withColumns({"cut": F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)), "open": F.lit(False)})
-    columns = ["component", "cut", "block", "doc_id", "text", "open"]
-    return within.unionAll(_compare(asking.select(columns).unionAll(asked.select(columns)), ["component", "cut", "block"], how))
+    # Each row goes to its own block and all cuts, and if it is open, also to its own cut and all blocks.
+    met = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("cuts") - 1), lambda cut: F.struct(cut.alias("cut"), F.col("block").alias("block"), F.lit(False).alias("open")))
+    asking = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda block: F.struct(F.col("cut").alias("cut"), block.alias("block"), F.lit(True).alias("open")))
+    places = F.explode(F.when(F.col("open"), F.concat(met, asking)).otherwise(met))
+    across = _compare(state.select("component", "blocks", "doc_id", "text", places.alias("place")).select("*", "place.*"), ["component", "cut", "block"], how)
+    links = within.where("blocks > 1").unionAll(across).select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return small.unionAll(connected_components(links))
 
 
 def find_near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -158,7 +165,7 @@ def find_near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()
                          .select("doc_id", "size", F.coalesce("class_id", "doc_id").alias("class_id"),
                                  F.when(F.col("doc_id") == F.col("class_id"), F.col("registers")).alias("registers")))
     clusters = connected_components(_candidates(known.where("registers is not null"), how))
-    component = connected_components(_confirmed(texts, clusters, how)).withColumnRenamed("node", "class_id")
+    component = _confirmed(texts, clusters, how).withColumnRenamed("node", "class_id")
     return (known.join(component, "class_id", "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "class_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
