@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
 #: Beyond this many pieces the cache starts anew, which bounds a worker's memory.
-MAX_PIECES = 400_000
+MAX_PIECES = 600_000
 
 
 class PieceCache:
-    """Remembers the ids of pieces; ``encode`` gets the new ones, all distinct, and returns each one's ids."""
+    """Remembers the ids of pieces.
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
+    ``encode`` gets new pieces, all distinct. It returns them in an order of its choice, with
+    all their ids in that order in one array, and the number of ids of each.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[list[str], np.ndarray, np.ndarray]]):
         self.encode = encode
         self._clear()
 
@@ -23,17 +28,15 @@ class PieceCache:
 
     def ids(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given by their pieces, in one array, and the number of ids of each text."""
-        pieces = [p for text in texts for p in text]
+        pieces = list(chain.from_iterable(texts))
         if len(self.places) > MAX_PIECES:
             self._clear()
         if new := list(set(pieces).difference(self.places)):
-            encoded = self.encode(new)
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            new, ids, sizes = self.encode(new)
             self.places.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new)), strict=True))
             self.firsts = np.concatenate([self.firsts, len(self.flat) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.flat = np.concatenate([self.flat, *(np.asarray(e, np.uint32) for e in encoded)]) if len(new) < 1000 else np.concatenate(
-                [self.flat, np.fromiter((i for e in encoded for i in e), np.uint32, int(sizes.sum()))])
+            self.flat = np.concatenate([self.flat, ids.astype(np.uint32)])
         at = np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
         sizes = self.sizes[at]
         ends = np.cumsum(sizes)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -118,7 +119,11 @@ class PieceModel:
 
     @cached_property
     def cache(self) -> PieceCache:
-        return PieceCache(lambda new: [self.encode_marked(p) for p in new])
+        def encode(new: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+            ids = [self.encode_marked(p) for p in new]
+            return new, np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+        return PieceCache(encode)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and the number of ids of each text.

@@ -10,6 +10,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,17 +27,24 @@ from starspark.session import shared_folder
 # A space between two other characters always begins a token, so texts can be cut before it.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _UNEVEN = re.compile(r"\s | \s")
-_NEWLINE = "\n"
+#: Begins pieces that no space precedes. It is white space, so no other piece can begin with it.
+MARK = "\u3000"
 
 BLOCK_SCHEMA = "part int, block int, before bigint, doc_ids array<bigint>, sizes array<bigint>, codes binary"
 
 
 def pieces(text: str) -> list[str]:
-    """Cuts a text where the tokenizer begins a token in any case; together the pieces are the text."""
+    """Cuts a text where the tokenizer begins a token in any case.
+
+    The space before a piece is left out; a piece without one before it gets a ``MARK`` instead.
+    """
     if _UNEVEN.search(text):
-        return _CUT.split(text)
-    first, *others = text.split(" ")
-    return [first, *(" " + p for p in others)]
+        return [p[1:] if p[:1] == " " and not p[1:2].isspace() and p[1:] else MARK + p for p in _CUT.split(text)]
+    found = text.split(" ")
+    found[0] = MARK + found[0]
+    if not found[-1]:  # the text ends in a space
+        found[-1] = MARK + " "
+    return found
 
 
 class TextEncoder:
@@ -44,22 +52,12 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.newline = self.tokenizer.encode(_NEWLINE, add_special_tokens=False).ids
         self.cache = PieceCache(self._encode)
 
-    def _encode(self, new: list[str]) -> list[list[int]]:
-        """Ids of each piece. Pieces without other white space go through one call, with a newline after each."""
-        found: dict[str, list[int]] = {}
-        simple = [p for p in new if p[:1] == " " and p[1:] and not re.search(r"\s", p[1:])]
-        for i in range(0, len(simple), 1000):
-            some = simple[i:i + 1000]
-            ids = np.array(self.tokenizer.encode(_NEWLINE.join([*some, ""]), add_special_tokens=False).ids)
-            ends = np.flatnonzero(ids == self.newline[0]) if len(self.newline) == 1 else []
-            if len(ends) == len(some):
-                found.update(zip(some, (part[:-1].tolist() for part in np.split(ids, ends[:-1] + 1)), strict=True))
-        rest = [p for p in new if p not in found]
-        found.update(zip(rest, (e.ids for e in self.tokenizer.encode_batch(rest, add_special_tokens=False)), strict=True))
-        return [found[p] for p in new]
+    def _encode(self, new: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        found = self.tokenizer.encode_batch_fast([p[1:] if p[0] == MARK else " " + p for p in new], add_special_tokens=False)
+        ids = [e.ids for e in found]
+        return new, np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and the number of ids of each text."""
