@@ -13,7 +13,7 @@ that holds for each two neighbours, so a path may only grow by a piece that stan
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import chain
 
@@ -74,28 +74,35 @@ class PieceModel:
                 found.setdefault(piece[-2:], set()).add(len(piece))
         return {ending: sorted(sizes, reverse=True) for ending, sizes in found.items()}
 
-    def segments(self, text: str) -> Iterator[str]:
-        """The pieces of a text in which spaces are already marked; characters without a piece come alone."""
-        last = [""]  # for each end position from the last final boundary on: the last piece up to there
-        done, ids, beside, sizes, window = 0, self.ids, self.beside, self.sizes, 8 * self.longest
-        for end in range(1, len(text) + 1):
-            for size in sizes.get(text[end - 2:end], ()) if end > 1 else ():
-                start = end - size
-                if start >= done and (piece := text[start:end]) in ids:
+    def _extend(self, last: list[str], text: str, done: int, end: int) -> None:
+        """Continues a search up to position ``end``.
+
+        ``last`` holds, for each position from the final boundary ``done`` on, the last piece of the
+        segmentation up to there.
+        """
+        ids, beside, sizes = self.ids, self.beside, self.sizes
+        for at in range(done + len(last), end + 1):
+            for size in sizes.get(text[at - 2:at], ()) if at > 1 else ():
+                start = at - size
+                if start >= done and (piece := text[start:at]) in ids:
                     if not start:
                         break
                     fits = beside.get((last[start - done], piece))
                     if self.stand_together(last[start - done], piece) if fits is None else fits:
                         break
             else:
-                piece = text[end - 1]
+                piece = text[at - 1]
             last.append(piece)
-            if end - done == window and (boundary := self._meeting_point(last)):
+
+    def segments(self, text: str) -> Iterator[str]:
+        """The pieces of a text in which spaces are already marked; characters without a piece come alone."""
+        last, done, end = [""], 0, 0
+        while end < len(text):
+            end = min(end + 8 * self.longest, len(text))
+            self._extend(last, text, done, end)
+            if end < len(text) and (boundary := self._meeting_point(last)):
                 yield from _path(last, boundary)
                 last, done = last[boundary:], done + boundary
-                window = 8 * self.longest
-            elif end - done == window:
-                window += self.longest
         yield from _path(last, len(last) - 1)
 
     def _meeting_point(self, last: list[str]) -> int:
@@ -107,9 +114,10 @@ class PieceModel:
             live.add(furthest - len(last[furthest]))
         return live.pop()
 
-    def encode_marked(self, text: str) -> list[int]:
+    def _ids(self, pieces: Iterable[str]) -> list[int]:
+        """Ids of pieces; a character without one becomes its bytes."""
         ids: list[int] = []
-        for piece in self.segments(text):
+        for piece in pieces:
             known = self.ids.get(piece)
             if known is None:
                 ids += [self.bytes[b] for b in piece.encode("utf-8", "replace")]
@@ -117,10 +125,32 @@ class PieceModel:
                 ids.append(known)
         return ids
 
+    def encode_marked(self, texts: list[str]) -> Iterator[list[int]]:
+        """The ids of each text, in which spaces are already marked.
+
+        A search depends only on what came before a position. In sorted order it goes on from the
+        beginning that a text shares with the one before it.
+        """
+        before, last = "", [""]
+        for text in texts:
+            if len(text) > 8 * self.longest:
+                yield self._ids(self.segments(text))
+                continue
+            shared = 0
+            for a, b in zip(before, text):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1:]
+            self._extend(last, text, 0, len(text))
+            before = text
+            yield self._ids(_path(last, len(text)))
+
     @cached_property
     def cache(self) -> PieceCache:
         def encode(new: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-            ids = [self.encode_marked(p) for p in new]
+            new.sort()
+            ids = list(self.encode_marked(new))
             return new, np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
         return PieceCache(encode)
