@@ -131,7 +131,7 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 50) -> np.nd
     return p
 
 
-def _logistic_regression(x: np.ndarray, target: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+def _logistic_regression(x: np.ndarray, target: np.ndarray, ridge: float = 0.01) -> np.ndarray:
     """Weights that predict the target probabilities, by Newton's method."""
     weights = np.zeros(x.shape[1])
     penalty = ridge * np.eye(x.shape[1])
@@ -204,11 +204,14 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, min_doc
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "hits": list(model.hits(batch["text"].tolist()))})
 
     rows = labelled.where(half == 1).mapInPandas(vote, "doc_id bigint, label int, hits array<double>").orderBy("doc_id").toPandas()
-    # Two made-up texts of 50 words keep the classifier defined without labels: each lexicon hits two words of one and none of the other.
-    voters = model.lexicons + len(PATTERNS)
-    hits = np.array([*rows["hits"].tolist(), [*np.where(np.arange(voters) < model.lexicons, 2, 0), 50], [0] * voters + [50]], float)
-    start = np.append(rows["label"].to_numpy(float), [1, 0])
-    model.weights = _logistic_regression(_inputs(hits), label_model(_shares(hits) >= DENSE, start))
+    # Made-up texts of 50 words keep the classifier defined without labels: one in which all lexicons
+    # hit two words, one in which only the insults do, and one without hits.
+    voter = np.arange(model.lexicons + len(PATTERNS))
+    hits = [[*np.where(on, 2, 0), 50] for on in (voter < model.lexicons, voter == model.lexicons - 1, voter < 0)]
+    hits = np.array([*rows["hits"].tolist(), *hits], float)
+    start = np.append(rows["label"].to_numpy(float), [1, 1, 0])
+    target = label_model(_shares(hits) >= DENSE, start) if len(rows) else start
+    model.weights = _logistic_regression(_inputs(hits), target)
     return model
 
 
