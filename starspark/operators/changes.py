@@ -116,18 +116,3 @@ def detect_changes(source: DataFrame, dim: DataFrame, log: DataFrame, spec: Dime
     cls = classify(source, dim.filter("is_current"), dim.filter("NOT is_current").select(spec.business_key), own, spec)
     return cls.filter("label IS NOT NULL").selectExpr(f"bk AS {spec.business_key}", "label")
 
-
-def snapshot_changes(members: DataFrame, previous: DataFrame) -> DataFrame:
-    """Members added, removed or changed between two member sets (bk, row_hash).
-
-    A full outer join on the business key; unchanged keys give no row.
-    """
-    a = previous.select(F.col("bk"), F.col("row_hash").alias("before"))
-    b = members.select(F.col("bk"), F.col("row_hash").alias("after"))
-    j = a.join(b, "bk", "full")
-    change = (
-        F.when(F.col("before").isNull(), "added")
-        .when(F.col("after").isNull(), "removed")
-        .when(F.col("before") != F.col("after"), "changed")
-    )
-    return j.select("bk", change.alias("change")).filter(F.col("change").isNotNull())

@@ -40,7 +40,3 @@ def missing_days(spine: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Days of ``spine`` that ``dim_date`` does not hold yet."""
     return spine.join(dim_date.select("date"), "date", "left_anti")
 
-
-def extend_calendar(dim_date: DataFrame, orders: DataFrame, locale: str = "sv") -> DataFrame:
-    """The calendar rows to add so that ``dim_date`` covers ``orders``."""
-    return calendar_attributes(missing_days(date_spine(orders), dim_date), locale)

@@ -56,20 +56,10 @@ def sales_measures(lines: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(resolved: DataFrame, start_key: int, count: int | None = None) -> DataFrame:
+def fact_rows(resolved: DataFrame, start_key: int) -> DataFrame:
     """Fact rows with ``fact_sales_key`` = start_key+1.. in order_line_id order."""
     if "sales" not in resolved.columns:
         resolved = sales_measures(resolved)
-    keyed = number_rows(resolved, ["order_line_id"], "fact_sales_key", start_key, count)
+    keyed = number_rows(resolved, ["order_line_id"], "fact_sales_key", start_key)
     return keyed.select(*FACT_COLUMNS)
 
-
-def load_facts(fact: DataFrame, lines: DataFrame, key_maps: dict[str, DataFrame]) -> DataFrame:
-    """New fact rows for ``lines`` not loaded yet (in memory; nothing is written).
-
-    ``lines`` are order lines with their header's customer, salesperson and date.
-    """
-    fresh = lines.join(fact.select("order_line_id"), "order_line_id", "left_anti")
-    resolved = resolve_keys(fresh, key_maps)
-    start = int(fact.agg(F.max("fact_sales_key")).first()[0] or 0)
-    return fact_rows(resolved, start)

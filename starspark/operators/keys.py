@@ -1,20 +1,17 @@
 """Surrogate keys, running totals and key maps.
 
-:func:`running_total` computes, for every row, the sum of a weight over all rows
-up to it in a total order, without routing the rows through one task. The rows
-are range-partitioned on the full sort key (so even a value shared by a third of
-the rows is split across ranges), sorted within each range and checkpointed to
-the shared checkpoint folder so the ranges stay fixed. Each range's total is
-counted, the small table of totals is prefix-summed on the driver, and a running
-sum within each range adds its offset. :func:`number_rows` is the special case
-with weight 1: dense, increasing numbers ``start + 1 .. start + n`` that equal
+Rows are numbered in a total order without passing through one task. They are
+range-partitioned on the full sort key (so even a value shared by a third of the
+rows is split), sorted within each range and checkpointed to the shared checkpoint
+folder, so the ranges stay fixed. A row's number is its position within its range
+plus the sizes of the ranges before it. The numbers equal
 ``start + row_number() OVER (ORDER BY order_by)`` whatever the partitioning.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,88 +19,47 @@ from pyspark.sql import functions as F
 from starspark.operators.quality import duplicate_keys
 from starspark.specs import DimensionSpec
 
-ROWS_PER_RANGE = 1 << 20
-MAX_RANGES = 8192
-
-
 class DuplicateCurrentMember(RuntimeError):
     """A business key has two or more current versions, so a key map is ambiguous."""
 
 
-def running_total(
-    df: DataFrame,
-    order_by: Sequence[str],
-    name: str,
-    weight: str | None = None,
-    start: int = 0,
-    count: int | None = None,
-    rows_per_range: int = ROWS_PER_RANGE,
-) -> DataFrame:
-    """Add ``name`` = ``start`` + sum of ``weight`` (1 when None) over rows up to this one.
-
-    ``order_by`` should be a total order over ``df``; rows that tie get an
-    arbitrary relative order. ``count`` (the number of rows) may be passed when
-    known, which saves a job.
-    """
-    order_by = list(order_by)
-    w = F.lit(1) if weight is None else F.coalesce(F.col(weight).cast("long"), F.lit(0))
-    if count is None:
-        count = df.count()
-    if count == 0:
-        return df.withColumn(name, F.lit(None).cast("bigint")).limit(0)
-    ranges = min(MAX_RANGES, math.ceil(count / rows_per_range))
-    upto = (Window.unboundedPreceding, Window.currentRow)
-    if ranges <= 1:
-        window = Window.orderBy(*order_by).rowsBetween(*upto)
-        return df.withColumn(name, (F.lit(start) + F.sum(w).over(window)).cast("bigint"))
-
-    ranged = (
-        df.withColumn("_w", w)
-        .repartitionByRange(ranges, *order_by)
+def _ranged(df: DataFrame, order_by: Sequence[str], ranges: int | None) -> DataFrame:
+    """``df`` sorted over range partitions, with each row's range and 0-based position in it."""
+    size = [] if ranges is None else [ranges]
+    return (
+        df.repartitionByRange(*size, *order_by)
         .sortWithinPartitions(*order_by)
-        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_at", F.monotonically_increasing_id())
+        .selectExpr("*", "CAST(shiftright(_at, 33) AS INT) AS _range", "_at & ((1L << 33) - 1) AS _position")
+        .drop("_at")
         .checkpoint(eager=True)
     )
-    totals = sorted((int(r["_range"]), int(r["t"] or 0))
-                    for r in ranged.groupBy("_range").agg(F.sum("_w").alias("t")).collect())
-    offsets, running = [], start
-    for rng, t in totals:
-        offsets.append((rng, running))
-        running += t
-    offset_df = df.sparkSession.createDataFrame(offsets, "_range int, _offset long")
-    window = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(*upto)
-    return (
-        ranged.join(F.broadcast(offset_df), "_range")
-        .withColumn(name, (F.col("_offset") + F.sum("_w").over(window)).cast("bigint"))
-        .drop("_range", "_offset", "_w")
-    )
-
 
-def number_rows(
-    df: DataFrame,
-    order_by: Sequence[str],
-    name: str,
-    start: int = 0,
-    count: int | None = None,
-    rows_per_range: int = ROWS_PER_RANGE,
-) -> DataFrame:
-    """Add ``name`` = ``start`` + 1-based position of the row in ``order_by`` order.
 
-    ``order_by`` must be a total order over ``df``. Input should be materialised
-    (read from files), since it is scanned more than once when it is large.
-    """
-    return running_total(df, order_by, name, None, start, count, rows_per_range)
+def _offset(ranged: DataFrame, total: str, start: int) -> str:
+    """SQL for ``start`` plus the ``total`` of all ranges before a row's own: one number per range."""
+    totals = {r["_range"]: int(r["t"] or 0) for r in ranged.groupBy("_range").agg(F.expr(total).alias("t")).collect()}
+    before = accumulate((totals.get(r, 0) for r in range(max(totals, default=-1))), initial=start)
+    return f"array({', '.join(f'{n}L' for n in before)})[_range]"
 
 
-def assign_surrogate_keys(new_rows: DataFrame, existing: DataFrame, key_col: str,
-                          order_by: Sequence[str]) -> DataFrame:
-    """Give ``new_rows`` keys after the largest key in ``existing``, in ``order_by`` order.
+def running_total(df: DataFrame, order_by: Sequence[str], name: str, weight: str, start: int = 0,
+                  ranges: int | None = None) -> DataFrame:
+    """Add ``name`` = ``start`` + sum of ``weight`` over all rows up to this one.
 
-    Existing keys never change; the new ones are dense and start at 1 for an
-    empty ``existing``.
+    ``order_by`` should be a total order over ``df``; rows that tie get an
+    arbitrary relative order. ``ranges`` fixes the number of range partitions.
     """
-    start = existing.agg(F.max(key_col)).first()[0] or 0
-    return number_rows(new_rows, order_by, key_col, int(start))
+    ranged = _ranged(df, order_by, ranges)
+    upto = Window.partitionBy("_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.expr(_offset(ranged, f"sum({weight})", start)) + F.sum(F.coalesce(F.col(weight), F.lit(0))).over(upto)
+    return ranged.withColumn(name, total.cast("bigint")).drop("_range", "_position")
+
+
+def number_rows(df: DataFrame, order_by: Sequence[str], name: str, start: int = 0, ranges: int | None = None) -> DataFrame:
+    """Add ``name`` = ``start`` + 1-based position of the row in ``order_by`` order, a total order over ``df``."""
+    ranged = _ranged(df, order_by, ranges)
+    return ranged.withColumn(name, F.expr(f"{_offset(ranged, 'count(1)', start)} + _position + 1")).drop("_range", "_position")
 
 
 def current_key_map(dim: DataFrame, spec: DimensionSpec, check: bool = True) -> DataFrame:

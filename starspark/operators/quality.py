@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starspark import schemas
@@ -59,12 +59,6 @@ def violation_rows(df: DataFrame, table: str, key: str, checks: list[tuple[str,
     )
 
 
-def rule_violations(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Rows of a ``table``-shaped DataFrame that break the table's storage rules."""
-    checks = rule_checks(table, {c: c for c in df.columns})
-    return violation_rows(df, table, key, checks)
-
-
 def duplicate_keys(df: DataFrame, keys: Sequence[str], where=None) -> DataFrame:
     """Key values held by two or more rows, with ``row_count``."""
     if where is not None:
@@ -94,8 +88,15 @@ def invalid_intervals(dim: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_versions(versions: DataFrame, group: str, key: str,
-                         rows_per_range: int | None = None) -> DataFrame:
+def maybe_overlapping(versions: DataFrame, group: str) -> DataFrame:
+    """Versions of the groups in which one starts before an earlier one has ended; none in clean data."""
+    earlier = Window.partitionBy(group).orderBy("valid_from", "valid_to").rowsBetween(Window.unboundedPreceding, -1)
+    suspects = (versions.select(group, "valid_from", "valid_to").withColumn("_ended", F.max("valid_to").over(earlier))
+                .where("valid_from < _ended").select(group).distinct())
+    return versions.join(suspects, group, "left_semi")
+
+
+def overlapping_versions(versions: DataFrame, group: str, key: str, ranges: int | None = None) -> DataFrame:
     """Pairs of rows of one ``group`` whose half-open validity intervals overlap.
 
     Output: ``group``, ``key_a`` < ``key_b`` (surrogate keys), one row per distinct
@@ -112,14 +113,13 @@ def overlapping_versions(versions: DataFrame, group: str, key: str,
     most of the rows is still split across tasks. Work is proportional to the rows
     plus the overlaps found.
     """
-    from starspark.operators.keys import ROWS_PER_RANGE, running_total
+    from starspark.operators.keys import running_total
 
     rows = versions.select(group, key, "valid_from", "valid_to").distinct()
     ident = [group, key, "valid_from", "valid_to"]
     events = rows.select(*ident, F.col("valid_from").alias("t"), F.lit(1).alias("kind")).unionByName(
         rows.select(*ident, F.col("valid_to").alias("t"), F.lit(0).alias("kind")))
-    counted = running_total(events, [group, "t", "kind", key, "valid_from", "valid_to"], "starts", weight="kind",
-                            rows_per_range=rows_per_range or ROWS_PER_RANGE)
+    counted = running_total(events, [group, "t", "kind", key, "valid_from", "valid_to"], "starts", "kind", ranges=ranges)
     ranks = counted.filter("kind = 1").select(*ident, F.col("starts").alias("rank"))
     reach = counted.filter("kind = 0").select(*ident, F.col("starts").alias("reach"))
     a = ranks.join(reach, ident).filter(F.col("reach") > F.col("rank"))
@@ -145,6 +145,12 @@ def orphan_keys(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return fact.join(dim.select(key).distinct(), key, "left_anti")
 
 
+def orphan_count(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """How many facts (``violations``) have a ``key`` without a row of ``dim``; joins distinct keys, not facts."""
+    used = fact.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return orphan_keys(used, dim, key).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
+
+
 def ineligible_members(current: DataFrame, eligible_keys: DataFrame, key: str) -> DataFrame:
     """Current rows whose business key is not among ``eligible_keys``."""
     return current.join(eligible_keys.select(key).distinct(), key, "left_anti")

@@ -72,10 +72,9 @@ def keyed_versions(
     spec: DimensionSpec,
     ts: dt.datetime,
     start_key: int,
-    count: int | None = None,
 ) -> DataFrame:
     """New versions with surrogate keys ``start_key+1 ..`` in business-key order."""
-    keyed = number_rows(members, [spec.business_key], spec.surrogate_key, start_key, count)
+    keyed = number_rows(members, [spec.business_key], spec.surrogate_key, start_key)
     return new_versions(keyed, spec, ts)
 
 
@@ -100,8 +99,8 @@ def log_insert_members(cls: DataFrame, spec: DimensionSpec, ts: dt.datetime) ->
     )
 
 
-def keyed_log_inserts(rows: DataFrame, start_id: int, count: int | None = None) -> DataFrame:
-    keyed = number_rows(rows, ["log_id", "dim_table"], "history_log_id", start_id, count)
+def keyed_log_inserts(rows: DataFrame, start_id: int) -> DataFrame:
+    keyed = number_rows(rows, ["log_id", "dim_table"], "history_log_id", start_id)
     return keyed.select("history_log_id", "dim_table", "log_id", "row_hash", "time_log")
 
 

@@ -10,23 +10,26 @@ from it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starspark.plans.refresh import Refresher
-from starspark.plans.warehouse import Warehouse
+from starspark.plans.warehouse import Warehouse, remove_own_folder
 from starspark.schemas import WAREHOUSE_TABLES
-from starspark.session import warehouse_root
+from starspark.session import shared_folder, warehouse_location
 from starspark.sources.extracts import Extracts, extract_times, read_extracts
 from starspark.specs import CUSTOMER, SPECS, DimensionSpec
 
-_LOADED: dict[tuple[str, str], tuple[Warehouse, Extracts, list]] = {}
+_LOADED: dict[tuple[str, str, str], tuple[Warehouse, Extracts, list]] = {}
 
 
 def _cached(spark: SparkSession, source_dir: str, variant: str):
-    key = (spark.sparkContext.applicationId, warehouse_root(spark, source_dir, variant))
+    root, files = warehouse_location(spark, source_dir, variant)
+    key = (spark.sparkContext.applicationId, root, files)
     return key, _LOADED.get(key)
 
 
@@ -53,13 +56,13 @@ def extract_clock(spark: SparkSession, source_dir: str) -> list[tuple[int, dt.da
 
 def latest_only(spark: SparkSession, source_dir: str) -> tuple[Warehouse, Extracts]:
     """An empty warehouse refreshed once, with the latest extract alone."""
-    key, hit = _cached(spark, source_dir, "latest-only")
+    k, ts = extract_clock(spark, source_dir)[-1]
+    key, hit = _cached(spark, source_dir, f"latest-only-{k}")
     if hit:
         return hit[0], hit[1]
     ex = read_extracts(spark, source_dir)
     wh = Warehouse(spark, key[1])
     refresher = Refresher(spark, wh, ex)
-    k, ts = refresher.times()[-1]
     wh.create()
     refresher.refresh(k, ts)
     _LOADED[key] = (wh, ex, refresher.times())
@@ -180,7 +183,7 @@ def refresh_summary(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.createDataFrame(data, schema)
 
 
-def load_report_rows(spark: SparkSession, wh: Warehouse) -> DataFrame:
+def load_report_rows(spark: SparkSession, wh: Warehouse, ex: Extracts) -> DataFrame:
     """Rows each phase inserted or changed per warehouse table."""
     data = []
     for e in phase_entries(wh):
@@ -204,7 +207,7 @@ def load_report_rows(spark: SparkSession, wh: Warehouse) -> DataFrame:
                 # snapshot unloaded; count them against its (unchanged) state.
                 skipped = e["report"].get("lines_skipped") if ok else None
                 if skipped is None:
-                    skipped = unloaded_lines(wh, e)
+                    skipped = unloaded_lines(wh, ex, e)
             data.append((e["extract_no"], phase, table, ok, inserted if ok else 0,
                          changed if ok else 0, skipped))
     schema = ("extract_no int, phase string, table_name string, ok boolean, rows_inserted bigint, "
@@ -212,42 +215,49 @@ def load_report_rows(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.createDataFrame(data, schema)
 
 
-def unloaded_lines(wh: Warehouse, entry: dict) -> int:
+def unloaded_lines(wh: Warehouse, ex: Extracts, entry: dict) -> int:
     """Lines of the entry's snapshot with no fact in its published state."""
     from starspark.sources.members import latest_line_versions
 
-    key = (wh.spark.sparkContext.applicationId, wh.root)
-    ex = _LOADED.get(key, (None, None))[1]
-    if ex is None:
-        return 0
     lines = latest_line_versions(ex.order_lines, upto=entry["extract_no"]).select("order_line_id")
     facts = wh.table("fact_sales", entry).select("order_line_id")
     return lines.join(facts, "order_line_id", "left_anti").count()
 
 
 def table_counts(wh: Warehouse, states: list[dict]) -> dict[int, dict[str, int]]:
-    """Row counts of the six tables in each state, counting each folder once."""
-    spark = wh.spark
-    folder_rows: dict[str, int] = {}
-    for table in WAREHOUSE_TABLES:
-        folders = sorted({p for s in states for p in wh.folders(table, s)})
-        if not folders:
-            continue
-        df = wh.read(folders, table).select(F.input_file_name().alias("f"))
-        per_file = df.groupBy("f").count().collect()
-        for folder in folders:
-            prefix = folder.rstrip("/") + "/"
-            folder_rows[folder] = sum(
-                r["count"] for r in per_file if _path_part(r["f"]).startswith(_path_part(prefix))
-            )
-    out = {}
-    for s in states:
-        out[s["seq"]] = {t: sum(folder_rows.get(p, 0) for p in wh.folders(t, s)) for t in WAREHOUSE_TABLES}
-    return out
+    """Row counts of the six tables in each state, counting each folder on storage once.
+
+    A count reads only the footers of a folder's files.
+    """
+    folders = sorted({(t, p) for s in states for t in WAREHOUSE_TABLES for p in wh.folders(t, s)})
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        rows = dict(zip(folders, pool.map(lambda f: wh.read([f[1]], f[0]).count(), folders), strict=True))
+    return {s["seq"]: {t: sum(rows[t, p] for p in wh.folders(t, s)) for t in WAREHOUSE_TABLES} for s in states}
+
 
+def reload_missing(wh: Warehouse, ex: Extracts, lost: DataFrame, extract_no: int, ts: dt.datetime) -> DataFrame:
+    """Staged lines, with current member names, that a refresh would load if the facts of ``lost`` were missing.
 
-def _path_part(uri: str) -> str:
-    return uri.split(":", 1)[1].lstrip("/") if uri.startswith("file:") else uri.lstrip("/")
+    The refresh runs in a scratch fork, removed afterwards; ``wh`` isn't written to. No rows if a phase fails.
+    """
+    fork = wh.fork(f"{shared_folder(wh.spark)}/starspark/scratch/reload-{uuid.uuid4().hex}")
+    try:
+        # A refresh looks only for the facts' line ids, so the fork's fact table holds nothing else.
+        kept = wh.table("fact_sales").select("order_line_id").join(lost.select("order_line_id").distinct(), "order_line_id", "left_anti")
+        state = dict(fork.state())
+        state["tables"] = {**state["tables"], "fact_sales": {"facts": [fork.write(kept, "tables/fact_sales/kept")]}}
+        fork.publish({**state, "stats": {}})
+        _, populate = Refresher(wh.spark, fork, ex, reconcile=True).refresh(extract_no, ts, rerun=True)
+        staged = staged_candidates(fork, [populate], loadable=True) if populate["ok"] else None
+        rows = staged if staged is not None else wh.spark.createDataFrame(
+            [], "order_line_id bigint, date_key int, quantity int, unit_price decimal(18,2), sales decimal(18,2), "
+                + ", ".join(f"{s.surrogate_key} bigint" for s in SPECS))
+        for spec in SPECS:
+            names = fork.table(spec.table, part="current").select(spec.surrogate_key, *spec.attributes)
+            rows = rows.join(names, spec.surrogate_key)
+        return rows.checkpoint()
+    finally:
+        remove_own_folder(wh.spark, fork.root)
 
 
 def count_rows(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:

@@ -227,8 +227,8 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows each phase of each refresh inserted or changed, per warehouse table."""
-    wh, _ = replayed(spark, source_dir)
-    return loads.load_report_rows(spark, wh)
+    wh, ex = replayed(spark, source_dir)
+    return loads.load_report_rows(spark, wh, ex)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -664,3 +664,70 @@ def log_disagreements(wh, state=None) -> DataFrame:
             F.lit(spec.name).alias("dimension"), F.col("bk").alias("business_key"),
             F.lit("log_without_version").alias("issue")))
     return union_all(frames, None)
+
+
+def members_as_of_each_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dimension's versions valid when each extract was taken, to join extracts with the warehouse."""
+    wh, _ = replayed(spark, source_dir)
+    clock = ", ".join(f"named_struct('extract_no', {k}, 'at', {scd2.ts_sql(ts)})" for k, ts in loads.extract_clock(spark, source_dir))
+    valid = f"filter(array({clock}), e -> valid_from <= e.at AND e.at < valid_to)"
+    frames = [_members(wh, spec).withColumn("extract", F.explode(F.expr(valid))).select(
+        F.col("extract.extract_no").cast("int").alias("extract_no"), "dimension", "business_key", "surrogate_key", "member_name",
+        "customer_category_name", "valid_from", "valid_to") for spec in SPECS]
+    return union_all(frames, None)
+
+
+def _members(wh, spec: DimensionSpec) -> DataFrame:
+    """A dimension's versions under column names that all dimensions share."""
+    category = F.col("customer_category_name") if spec is CUSTOMER else F.lit(None).cast("string")
+    return wh.table(spec.table).select(
+        F.lit(spec.name).alias("dimension"), F.col(spec.business_key).alias("business_key"), F.col(spec.surrogate_key).alias("surrogate_key"),
+        F.col(MEMBER_NAMES[spec.name]).alias("member_name"), category.alias("customer_category_name"), "valid_from", "valid_to", "is_current")
+
+
+MEMBER_NAMES = {"customer": "customer_name", "salesperson": "employee_full_name", "product": "product_name"}
+LOOKUP_MEMBERS = {"customer": 10000000023, "salesperson": 20000000004, "product": 30000000003}
+LOOKUP_TIME = dt.datetime(2016, 4, 1, 3)
+
+
+def member_lookup(spark: SparkSession, source_dir: str, members: dict[str, int] = LOOKUP_MEMBERS, at: dt.datetime = LOOKUP_TIME) -> DataFrame:
+    """The history of one member per dimension, with its current version and the one valid at ``at``.
+
+    The key is filtered in the scan; as dimension files are sorted by it, most row groups are skipped.
+    """
+    wh, _ = replayed(spark, source_dir)
+    instant = scd2.ts_sql(at)
+    frames = [_members(wh, spec).where(F.col("business_key") == members[spec.name]).select(
+        "dimension", "business_key", "member_name", "customer_category_name", "valid_from", "valid_to", "is_current",
+        F.expr(f"valid_from <= {instant} AND {instant} < valid_to").alias("valid_at_instant")) for spec in SPECS if spec.name in members]
+    return union_all(frames, None)
+
+
+def sales_restated_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by the customer category they were booked in and the one the customer has now.
+
+    Tells real growth from reclassified customers. Facts are summed per customer version before
+    they are joined, so a customer with many orders costs one row per task.
+    """
+    wh, _ = replayed(spark, source_dir)
+    customers = wh.table("dim_customer")
+    latest = customers.groupBy("customer_id").agg(
+        F.max(F.struct("valid_from", "customer_key", "customer_category_name")).alias("last")).select(
+        "customer_id", F.col("last.customer_category_name").alias("present_category"))
+    booked = wh.table("fact_sales").groupBy("customer_key").agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"))
+    return (booked.join(customers.select("customer_key", "customer_id", F.col("customer_category_name").alias("booked_category")), "customer_key")
+            .join(latest, "customer_id").groupBy("booked_category", "present_category")
+            .agg(F.sum("lines").alias("line_count"), F.sum("sales").cast("decimal(28,2)").alias("sales")))
+
+
+def reconcile_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines that a refresh on unchanged sources would load again after facts went missing.
+
+    The refresh runs in a scratch fork without the facts in ``lost_fact_lines``; the published
+    tables stay as they are. Lost lines whose members have left since stay missing.
+    """
+    wh, ex = replayed(spark, source_dir)
+    lost = read_table(spark, source_dir, "lost_fact_lines").select("order_line_id")
+    extract_no, ts = loads.extract_clock(spark, source_dir)[-1]
+    loaded = loads.reload_missing(wh, ex, lost, extract_no, ts)
+    return loaded.select("order_line_id", "customer_name", "employee_full_name", "product_name", "date_key", "quantity", "unit_price", "sales")

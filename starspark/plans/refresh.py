@@ -268,12 +268,14 @@ class Refresher:
         def write_dimension(spec: DimensionSpec, cls: DataFrame, counts: dict) -> None:
             opened = scd2.keyed_versions(
                 scd2.opening_members(cls, spec, "open_update"), spec, ts,
-                counters[spec.surrogate_key], counts["open_update"],
+                counters[spec.surrogate_key],
             )
+            # Sorted files let a lookup of one member skip most row groups and pages.
             out = (
                 scd2.closed_versions(cls, spec, ts).withColumn("part", F.lit("closed"))
                 .unionByName(scd2.kept_current(cls, spec).withColumn("part", F.lit("current")))
                 .unionByName(opened.withColumn("part", F.lit("current")))
+                .sortWithinPartitions("part", spec.business_key)
             )
             base = wh.write(out, f"tables/{spec.table}/{tag}", partition_by="part")
             if counts["close"]:
@@ -321,12 +323,12 @@ class Refresher:
                                         audit=audit, report=report)
         tasks, appends = [], []
 
-        def write_first_versions(spec: DimensionSpec, cls: DataFrame, start: int, n: int) -> None:
-            rows = scd2.keyed_versions(scd2.opening_members(cls, spec, "open_populate"), spec, ts, start, n)
+        def write_first_versions(spec: DimensionSpec, cls: DataFrame, start: int) -> None:
+            rows = scd2.keyed_versions(scd2.opening_members(cls, spec, "open_populate"), spec, ts, start)
             appends.append((spec.table, "current", wh.write(rows, f"tables/{spec.table}/{tag}/part=current")))
 
-        def write_log_inserts(spec: DimensionSpec, cls: DataFrame, start: int, n: int) -> None:
-            inserts = scd2.keyed_log_inserts(scd2.log_insert_members(cls, spec, ts), start, n)
+        def write_log_inserts(spec: DimensionSpec, cls: DataFrame, start: int) -> None:
+            inserts = scd2.keyed_log_inserts(scd2.log_insert_members(cls, spec, ts), start)
             path = wh.write(inserts, f"tables/history_log/{tag}/dim={spec.dim_table}")
             appends.append(("history_log", str(spec.dim_table), path))
 
@@ -335,11 +337,11 @@ class Refresher:
             report[f"{spec.name}_opened"] = counts["open_populate"]
             report[f"{spec.name}_log_inserted"] = counts["log_insert"]
             if counts["open_populate"]:
-                a = (spec, cls, counters[spec.surrogate_key], counts["open_populate"])
+                a = (spec, cls, counters[spec.surrogate_key])
                 tasks.append(lambda a=a: write_first_versions(*a))
                 counters[spec.surrogate_key] += counts["open_populate"]
             if counts["log_insert"]:
-                a = (spec, cls, counters["history_log_id"], counts["log_insert"])
+                a = (spec, cls, counters["history_log_id"])
                 tasks.append(lambda a=a: write_log_inserts(*a))
                 counters["history_log_id"] += counts["log_insert"]
         staged = {}
@@ -384,7 +386,8 @@ class Refresher:
     def _extend_calendar(self, extract_no: int, through: int, state: dict, tag: str) -> int:
         """Add the days the snapshot's orders need; order-date bounds live in the manifest.
 
-        Only headers landed since the last successful populate are scanned.
+        Only headers landed since the last successful populate are scanned. While the
+        bounds stay, only a reconciling refresh looks for lost days.
         """
         wh, counters = self.warehouse, state["counters"]
         headers = self.extracts.order_headers.filter(
@@ -396,7 +399,7 @@ class Refresher:
         old_hi = old_hi and dt.date.fromisoformat(old_hi)
         lo = min([d for d in (new_lo, old_lo) if d], default=None)
         hi = max([d for d in (new_hi, old_hi) if d], default=None)
-        if lo is None or (lo == old_lo and hi == old_hi):
+        if lo is None or (lo == old_lo and hi == old_hi and not self.reconcile):
             return 0
         counters["order_date_lo"], counters["order_date_hi"] = lo.isoformat(), hi.isoformat()
         spine = self.spark.range(1).select(F.explode(span_days(F.lit(lo), F.lit(hi))).alias("date"))
@@ -438,13 +441,15 @@ def stage_line_candidates(wh: Warehouse, arrivals: DataFrame, state: dict, tag:
     """
     arrivals = arrivals.select("order_line_id", "extract_no", *LINE_VALUES)
     latest = (
-        wh.table("pending_lines", state)
-        .unionByName(arrivals)
+        wh.table("pending_lines", state).withColumn("arrived", F.lit(False))
+        .unionByName(arrivals.withColumn("arrived", F.lit(True)))
         .groupBy("order_line_id")
-        .agg(F.max(F.struct("extract_no", *LINE_VALUES)).alias("v"))
-        .select("order_line_id", "v.*")
+        .agg(F.max(F.struct("extract_no", *LINE_VALUES)).alias("v"), F.max("arrived").alias("arrived"))
+        .select("order_line_id", "v.*", "arrived")
     )
-    metrics = {"n": "count(1)", "line_lo": "min(order_line_id)", "line_hi": "max(order_line_id)",
+    # A line that only waited has no fact, so arrivals alone bound the lookup of loaded lines.
+    metrics = {"n": "count(1)", "arrived": "count_if(arrived)",
+               "line_lo": "min(if(arrived, order_line_id, NULL))", "line_hi": "max(if(arrived, order_line_id, NULL))",
                "order_lo": "min(order_id)", "order_hi": "max(order_id)"}
     return wh.write(latest, f"runs/{tag}/line_candidates", metrics=metrics)
 
@@ -467,17 +472,17 @@ def resolve_and_append(wh: Warehouse, staged: tuple[str, dict], headers: DataFra
     tables, counters = state["tables"], state["counters"]
     path, ranges = staged
     latest = wh.read_path(path)
-    if ranges["n"]:
+    candidates = latest.drop("arrived")
+    if ranges["arrived"]:
         line_lo, line_hi = ranges["line_lo"], ranges["line_hi"]
         stats = state.setdefault("stats", {})
         folders = [f for f in wh.folders("fact_sales", state)
                    if f not in stats or (stats[f][0] <= line_hi and stats[f][1] >= line_lo)]
         facts = wh.read(folders, "fact_sales").select("order_line_id").filter(_within("order_line_id", line_lo, line_hi))
-        loaded = facts.join(latest.select("order_line_id"), "order_line_id", "left_semi")
-        candidates = latest.join(loaded, "order_line_id", "left_anti")
+        loaded = facts.join(latest.where("arrived").select("order_line_id"), "order_line_id", "left_semi")
+        candidates = candidates.join(loaded, "order_line_id", "left_anti")
+    if ranges["n"]:
         headers = headers.filter(_within("order_id", ranges["order_lo"], ranges["order_hi"]))
-    else:
-        candidates = latest
     headers = (
         headers.join(candidates.select("order_id").distinct(), "order_id", "left_semi")
         .select("order_id", "customer_id", "salesperson_person_id", "order_date")
@@ -503,7 +508,7 @@ def resolve_and_append(wh: Warehouse, staged: tuple[str, dict], headers: DataFra
         return counts
     if counts["loadable"]:
         staged = wh.read_path(f"{path}/loadable=true")
-        facts = fact_rows(staged, counters["fact_sales_key"], counts["loadable"])
+        facts = fact_rows(staged, counters["fact_sales_key"])
         fpath, fstats = wh.write(facts, f"tables/fact_sales/{tag}",
                                  metrics={"lo": "min(order_line_id)", "hi": "max(order_line_id)"})
         tables["fact_sales"]["facts"].append(fpath)

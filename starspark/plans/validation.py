@@ -42,9 +42,11 @@ class ValidationFailure(AssertionError):
         self.code, self.check, self.violations = code, check, violations
 
 
-def rerun_drift(wh: Warehouse, ex: Extracts, extract_no: int, ts) -> list[tuple[str, int, int]]:
+def rerun_drift(wh: Warehouse, ex: Extracts, extract_no: int, ts) -> list[tuple[str, int, int | None]]:
     """(table, rows_before, rows_after) when refreshing again with the same extract.
 
+    ``rows_after`` is None if a phase of the rerun fails, which counts as drift.
+
     The rerun happens in a scratch fork under the session's shared folder, outside
     the warehouse; it only reads the published folders and is removed afterwards,
     so nothing is written to the warehouse. It matches the
@@ -53,18 +55,18 @@ def rerun_drift(wh: Warehouse, ex: Extracts, extract_no: int, ts) -> list[tuple[
     before = loads.table_counts(wh, [wh.state()])[wh.state()["seq"]]
     fork = wh.fork(f"{shared_folder(wh.spark)}/starspark/scratch/rerun-{uuid.uuid4().hex}")
     try:
-        Refresher(wh.spark, fork, ex, reconcile=True).refresh(extract_no, ts, rerun=True)
+        _, populate = Refresher(wh.spark, fork, ex, reconcile=True).refresh(extract_no, ts, rerun=True)
         after = loads.table_counts(fork, [fork.state()])[fork.state()["seq"]]
     finally:
         remove_own_folder(wh.spark, fork.root)
-    return [(t, before[t], after[t]) for t in DRIFT_TABLES]
+    return [(t, before[t], after[t] if populate["ok"] else None) for t in DRIFT_TABLES]
 
 
 def rerun_unchanged_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row-count drift per table when the last refresh is rerun on unchanged sources."""
     wh, ex = replayed(spark, source_dir)
     k, ts = loads.extract_clock(spark, source_dir)[-1]
-    rows = [(t, b, a, a - b) for t, b, a in rerun_drift(wh, ex, k, ts)]
+    rows = [(t, b, a, None if a is None else a - b) for t, b, a in rerun_drift(wh, ex, k, ts)]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, drift bigint")
 
 
@@ -95,13 +97,13 @@ def assertion_counts(wh: Warehouse, ex: Extracts, extract_no: int, drift_tables:
             | (F.col("is_current") & (F.col("valid_to") != F.expr(quality.OPEN_END_SQL))))
         out.append((code, f"{spec.name}_valid_intervals", _count(bad)))
     for code, spec in zip((51023, 51024, 51025), SPECS):
-        pairs = quality.overlapping_versions(dims[spec.name], spec.business_key, spec.surrogate_key)
+        pairs = quality.overlapping_versions(quality.maybe_overlapping(dims[spec.name], spec.business_key), spec.business_key, spec.surrogate_key)
         out.append((code, f"{spec.name}_no_overlaps", _count(pairs)))
     dim_date = wh.table("dim_date", state)
     for code, (key, dim) in zip((51030, 51031, 51032, 51033), [
         ("customer_key", dims["customer"]), ("salesperson_key", dims["salesperson"]),
         ("product_key", dims["product"]), ("date_key", dim_date)]):
-        out.append((code, f"fact_{key}_exists", _count(quality.orphan_keys(facts, dim, key))))
+        out.append((code, f"fact_{key}_exists", quality.orphan_count(facts, dim, key)))
     current = {s.name: dims[s.name].filter("is_current") for s in SPECS}
     people = ex.people.filter((F.col("extract_no") == extract_no) & F.col("is_salesperson"))
     out.append((51040, "salespeople_eligible", _count(quality.ineligible_members(
@@ -129,19 +131,18 @@ def validate(wh: Warehouse, ex: Extracts, extract_no: int, ts, strict: bool = Fa
     costliest, runs only when every earlier check passed.
     """
     complete = not wh.missing_tables(wh.state())
-    if strict:
-        result = _as_rows(assertion_counts(wh, ex, extract_no, None))
-        for row in result.orderBy("code").collect():
-            if row.violations > 0:
-                raise ValidationFailure(row.code, row.check_name, row.violations)
-    drift = rerun_drift(wh, ex, extract_no, ts) if complete else []
-    drifting = sum(1 for _, b, a in drift if a != b)
-    if strict:
-        if drifting:
-            raise ValidationFailure(51050, "rerun_stable", drifting)
-        return result.unionByName(wh.spark.createDataFrame([(51050, "rerun_stable", 0)],
-                                                           "code int, check_name string, violations bigint"))
-    return _as_rows(assertion_counts(wh, ex, extract_no, drifting if complete else None))
+    if not strict:
+        drift = rerun_drift(wh, ex, extract_no, ts) if complete else []
+        return _as_rows(assertion_counts(wh, ex, extract_no, sum(b != a for _, b, a in drift) if complete else None))
+    rows = []
+    for code, check, counted in assertion_counts(wh, ex, extract_no, None):
+        rows.append((code, check, counted.first()["violations"]))
+        if rows[-1][2]:
+            raise ValidationFailure(*rows[-1])
+    drifting = sum(b != a for _, b, a in rerun_drift(wh, ex, extract_no, ts))
+    if drifting:
+        raise ValidationFailure(51050, "rerun_stable", drifting)
+    return wh.spark.createDataFrame([*rows, (51050, "rerun_stable", 0)], "code int, check_name string, violations bigint")
 
 
 def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -81,6 +81,11 @@ LEGACY_PRODUCT_VERSIONS = _schema(
     ("is_current", BooleanType(), True),
 )
 
+LOST_FACT_LINES = _schema(
+    ("order_line_id", LongType(), False),
+    ("found_at", TimestampNTZType(), False),
+)
+
 SOURCE_SCHEMAS: dict[str, StructType] = {
     "category_extracts": CATEGORY_EXTRACTS,
     "customer_extracts": CUSTOMER_EXTRACTS,
@@ -89,6 +94,7 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "order_headers": ORDER_HEADERS,
     "order_line_versions": ORDER_LINE_VERSIONS,
     "legacy_product_versions": LEGACY_PRODUCT_VERSIONS,
+    "lost_fact_lines": LOST_FACT_LINES,
 }
 
 # --- warehouse tables --------------------------------------------------------------

@@ -4,16 +4,15 @@ import datetime as dt
 import itertools
 import random
 
-
 from starspark.operators.keys import number_rows, running_total
 from starspark.operators.quality import overlapping_versions
 
 
 def test_number_rows_matches_a_global_row_number(spark):
     keys = random.Random(7).sample(range(-10**12, 10**12), 5000) + [2**62, -(2**62)]
-    for parts, per_range in ((1, 10**6), (7, 300), (13, 57)):
+    for parts, ranges in ((1, None), (7, 1), (13, 7), (3, 200)):
         df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts)
-        got = {r.k: r.n for r in number_rows(df, ["k"], "n", start=100, rows_per_range=per_range).collect()}
+        got = {r.k: r.n for r in number_rows(df, ["k"], "n", start=100, ranges=ranges).collect()}
         want = {k: 100 + i + 1 for i, k in enumerate(sorted(keys))}
         assert got == want
 
@@ -21,7 +20,7 @@ def test_number_rows_matches_a_global_row_number(spark):
 def test_running_total_with_ties_in_the_leading_column(spark):
     rows = [(i % 3, i, i % 2) for i in range(1000)]
     df = spark.createDataFrame(rows, "g long, i long, w int").repartition(5)
-    got = {r.i: r.s for r in running_total(df, ["g", "i"], "s", weight="w", rows_per_range=64).collect()}
+    got = {r.i: r.s for r in running_total(df, ["g", "i"], "s", weight="w", ranges=16).collect()}
     total, want = 0, {}
     for g, i, w in sorted(rows):
         total += w
@@ -34,6 +33,11 @@ def test_number_rows_on_nothing(spark):
     assert number_rows(df, ["k"], "n", start=5).count() == 0
 
 
+def test_numbering_needs_no_window_over_all_rows(spark):
+    plan = number_rows(spark.range(10), ["id"], "n")._jdf.queryExecution().toString()
+    assert "Window" not in plan
+
+
 def brute_overlaps(rows):
     out = set()
     for a, b in itertools.permutations(rows, 2):
@@ -56,7 +60,7 @@ def test_overlaps_match_brute_force(spark):
     got = {tuple(r) for r in overlapping_versions(df, "sku", "key").collect()}
     assert got == brute_overlaps(rows)
     # The same with many small ranges, so that groups are split across tasks.
-    got = {tuple(r) for r in overlapping_versions(df, "sku", "key", rows_per_range=37).collect()}
+    got = {tuple(r) for r in overlapping_versions(df, "sku", "key", ranges=30).collect()}
     assert got == brute_overlaps(rows)
 
 
@@ -69,7 +73,7 @@ def test_overlaps_in_one_hot_group(spark):
         start = base + dt.timedelta(hours=rnd.randint(0, 2000))
         rows.append((1, i, start, start + dt.timedelta(hours=rnd.choice([0, 3, 30, -5]))))
     df = spark.createDataFrame(rows, "sku long, key long, valid_from timestamp_ntz, valid_to timestamp_ntz")
-    got = {tuple(r) for r in overlapping_versions(df, "sku", "key", rows_per_range=50).collect()}
+    got = {tuple(r) for r in overlapping_versions(df, "sku", "key", ranges=30).collect()}
     assert got == brute_overlaps(rows)
 
 
