@@ -8,7 +8,7 @@ from itertools import chain
 import numpy as np
 
 #: Beyond this many pieces the cache starts anew, which bounds a worker's memory.
-MAX_PIECES = 600_000
+MAX_PIECES = 300_000
 
 
 class PieceCache:

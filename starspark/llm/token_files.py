@@ -6,6 +6,7 @@ block's ``codes`` column gives access to any of its tokens without decoding the
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
@@ -30,6 +31,9 @@ _UNEVEN = re.compile(r"\s | \s")
 #: Begins pieces that no space precedes. It is white space, so no other piece can begin with it.
 MARK = "\u3000"
 
+#: The library keeps far more than the ids of a call's texts until the call is over.
+PIECES_PER_CALL = 1000
+
 BLOCK_SCHEMA = "part int, block int, before bigint, doc_ids array<bigint>, sizes array<bigint>, codes binary"
 
 
@@ -51,12 +55,15 @@ class TextEncoder:
     """Encodes whole texts with a tokenizer file of the ``tokenizers`` library; repeated pieces are looked up."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.cache = PieceCache(self._encode)
 
     def _encode(self, new: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        found = self.tokenizer.encode_batch_fast([p[1:] if p[0] == MARK else " " + p for p in new], add_special_tokens=False)
-        ids = [e.ids for e in found]
+        ids: list[list[int]] = []
+        for i in range(0, len(new), PIECES_PER_CALL):
+            some = [p[1:] if p[0] == MARK else " " + p for p in new[i:i + PIECES_PER_CALL]]
+            ids += [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         return new, np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
