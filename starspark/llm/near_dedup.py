@@ -131,22 +131,24 @@ def _confirmed(texts: DataFrame, clusters: DataFrame, how: NearDuplicates) -> Da
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / how.block).alias("blocks"))
     members = texts.join(clusters.withColumnRenamed("node", "doc_id").join(sizes, "component"), "doc_id")
     members = materialized(members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
-    own = F.when(F.col("doc_id") == F.col("component"), F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(F.array("block"))
-    within = materialized(_compare(members.withColumns({"block": F.explode(own), "open": F.lit(True)}), ["component", "block"], how))
+    own = F.explode(F.expr("if(doc_id = component, sequence(0L, blocks - 1), array(block))"))
+    within = materialized(_compare(members.withColumns({"block": own, "open": F.lit(True)}), ["component", "block"], how))
     small = within.where("blocks = 1").select("node", F.col("root").alias("component"))
     large = members.where("blocks > 1")
     if large.isEmpty():
         return small
-    settled = within.where("blocks > 1").select(F.col("node").alias("doc_id"), F.col("root").alias("component"), F.lit(False).alias("unsettled")).distinct()
+    settled = within.where("blocks > 1").selectExpr("node AS doc_id", "root AS component", "false AS unsettled").distinct()
     state = large.join(settled, ["doc_id", "component"], "left").withColumn("open", F.coalesce("unsettled", F.lit(True)))
     # Open documents are cut anew, as they are few; every block of the cluster meets each of these cuts.
     cuts = state.where("open").groupBy("component").agg(F.ceil(F.count("*") / how.block).alias("cuts"))
     state = state.join(cuts, "component").withColumn("cut", F.pmod(F.xxhash64("doc_id", F.lit(1)), "cuts"))
     # Each row goes to its own block and all cuts, and if it is open, also to its own cut and all blocks.
-    met = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("cuts") - 1), lambda cut: F.struct(cut.alias("cut"), F.col("block").alias("block"), F.lit(False).alias("open")))
-    asking = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda block: F.struct(F.col("cut").alias("cut"), block.alias("block"), F.lit(True).alias("open")))
-    places = F.explode(F.when(F.col("open"), F.concat(met, asking)).otherwise(met))
-    across = _compare(state.select("component", "blocks", "doc_id", "text", places.alias("place")).select("*", "place.*"), ["component", "cut", "block"], how)
+    place = "named_struct('cut', {}, 'block', {}, 'open', {})"
+    met = f"transform(sequence(0L, cuts - 1), c -> {place.format('c', 'block', 'false')})"
+    asking = f"transform(sequence(0L, blocks - 1), b -> {place.format('cut', 'b', 'true')})"
+    placed = state.select("component", "blocks", "doc_id", "text",
+                          F.expr(f"explode(if(open, concat({met}, {asking}), {met}))").alias("place")).select("*", "place.*")
+    across = _compare(placed, ["component", "cut", "block"], how)
     links = within.where("blocks > 1").unionAll(across).select(F.col("node").alias("a"), F.col("root").alias("b"))
     return small.unionAll(connected_components(links))
 
