@@ -9,6 +9,8 @@ therefore finds every item within the radius. Its weighted shingle similarity de
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
@@ -28,14 +30,21 @@ BLOCKS = 64 // BLOCK_BITS
 #: A pass over the documents takes at most about this many items, so the index that goes to all tasks is small.
 ITEMS_PER_PASS = 20_000
 
+#: Beyond ASCII: all but letters and digits. Accents and vowel signs are among these, but belong to words.
+_OTHER = re.compile(r"[^\w\x00-\x7f]")
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _VARIATIONS = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)], np.uint64)
 
 
+def _spaced(text: str) -> str:
+    """``text`` with a space for each quote, dash, space or other sign beyond ASCII that isn't part of a word."""
+    return text if text.isascii() else _OTHER.sub(lambda m: m[0] if unicodedata.category(m[0])[0] == "M" else " ", text)
+
+
 def _word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Words are runs of letters and digits, in lower case."""
-    return hash_words([t.lower().encode("utf-8", "surrogatepass") for t in texts], _LETTERS)
+    return hash_words([_spaced(t.lower()).encode("utf-8", "surrogatepass") for t in texts], _LETTERS)
 
 
 def fingerprint(words: np.ndarray) -> int:

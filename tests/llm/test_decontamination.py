@@ -39,6 +39,14 @@ def test_passages_are_found_and_clean_documents_are_not(spark, table, items):
     assert {r["doc_id"] for r in clean.collect()} == {i for i, _ in rows} - {i for i, _ in expected} - {102}
 
 
+@pytest.mark.parametrize("quoted", ["„{}“", "«\u00a0{}\u00a0»", "so—{}—so", "“{}”…"])
+def test_short_items_are_found_in_typographic_signs(quoted):
+    words = made_up_text(random.Random(5), 14).split() + ["größte", "cafe\u0301s"]
+    index = BenchmarkIndex([7], [" ".join(words)])
+    text = f"before {quoted.format(' '.join(words[:8]) + '\u00a0' + ' '.join(words[8:]))} after"
+    assert [(item, size, similarity) for _, item, _, size, similarity in index.search([text])] == [(7, 16, 1.0)]
+
+
 def test_all_fingerprints_within_the_radius_are_found(items):
     index = BenchmarkIndex([i for i, t in items if t], [t for i, t in items if t])
     rng = random.Random(1)
