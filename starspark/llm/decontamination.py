@@ -1,10 +1,13 @@
 """Benchmark passages in documents, by SimHash of windows as long as the benchmark items.
 
 A window of a document is worth a fingerprint only if it shares a word shingle with an item, so
-windows are laid where shared shingles line up. A window's fingerprint is then looked up among
-those of all items: 64 bits are cut into four blocks, and a fingerprint within 12 bits of another
-has at most three differing bits in one of them. Trying all such variations of every block
-therefore finds every item within the radius. Its weighted shingle similarity decides.
+windows are laid where shared shingles line up and where a run of them begins. A window's
+fingerprint is compared with those of all items, and for items within 80 of 256 bits the weighted
+shingle similarity decides.
+
+Fingerprints count a shingle's second occurrence as another shingle. However often words repeat,
+two texts at a similarity of 0.8 then differ in each bit with a probability of at most 0.19, and
+are further apart than 80 bits with one of less than 0.000001.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -24,9 +26,7 @@ from starspark.llm.words import groups, hash_shingles, hash_words, mix
 
 WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 12
-BLOCK_BITS = 16
-BLOCKS = 64 // BLOCK_BITS
+RADIUS = 80
 #: A pass over the documents takes at most about this many items, so the index that goes to all tasks is small.
 ITEMS_PER_PASS = 20_000
 
@@ -34,7 +34,8 @@ ITEMS_PER_PASS = 20_000
 _OTHER = re.compile(r"[^\w\x00-\x7f]")
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
-_VARIATIONS = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)], np.uint64)
+#: Each gives 64 bits of a fingerprint.
+_SALTS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
 
 
 def _spaced(text: str) -> str:
@@ -47,10 +48,13 @@ def _word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hash_words([_spaced(t.lower()).encode("utf-8", "surrogatepass") for t in texts], _LETTERS)
 
 
-def fingerprint(words: np.ndarray) -> int:
-    """SimHash of a window: each bit is the majority of that bit among the words' hashes."""
-    bits = np.unpackbits(mix(words ^ np.uint64(0xD6E8FEB86659FD93)).view(np.uint8).reshape(-1, 8), axis=1)
-    return int.from_bytes(np.packbits(2 * bits.sum(axis=0, dtype=np.int64) >= len(words)).tobytes(), "little")
+def fingerprint(shingles: np.ndarray) -> np.ndarray:
+    """SimHash of a window: each of 256 bits is the majority of that bit among the hashes of its numbered shingles."""
+    ordered = np.sort(shingles)
+    number = (np.arange(len(ordered)) - np.searchsorted(ordered, ordered)).astype(np.uint64)
+    hashes = mix(mix(ordered + number)[:, None] ^ _SALTS).view(np.uint8)
+    ones = sum(np.unpackbits(hashes[k:k + 4096], axis=1).sum(axis=0, dtype=np.int64) for k in range(0, len(hashes), 4096))
+    return np.packbits(2 * ones >= len(shingles)).view(np.uint64)
 
 
 def weighted_similarity(left: np.ndarray, right: np.ndarray) -> float:
@@ -77,29 +81,21 @@ class BenchmarkIndex:
         self.known[(shingles >> np.uint64(44)).astype(np.int64)] = True
         self.short = sorted({int(n) for n in self.sizes if 0 < n < WORDS})
         used = np.flatnonzero(self.sizes)
-        self.prints = np.array([fingerprint(words[bounds[i]:bounds[i + 1]]) for i in used], np.uint64)
-        self.blocks = []  # per block: the items' values in order, and the items
-        for b in range(BLOCKS):
-            values = self.prints >> np.uint64(b * BLOCK_BITS) & np.uint64((1 << BLOCK_BITS) - 1)
-            by_value = np.argsort(values, kind="stable")
-            self.blocks.append((values[by_value], by_value))
+        self.prints = np.array([fingerprint(self.items[i]) for i in used], np.uint64).reshape(-1, len(_SALTS)).T.copy()
         self.used = used
 
-    def within_radius(self, window: int) -> np.ndarray:
+    def within_radius(self, window: np.ndarray) -> np.ndarray:
         """All items whose fingerprint differs from ``window`` in at most ``RADIUS`` bits."""
-        found = []
-        for b, (values, by_value) in enumerate(self.blocks):
-            tried = _VARIATIONS ^ np.uint64(window >> b * BLOCK_BITS & (1 << BLOCK_BITS) - 1)
-            starts, ends = np.searchsorted(values, tried, "left"), np.searchsorted(values, tried, "right")
-            found += [by_value[a:e] for a, e in zip(starts[ends > starts], ends[ends > starts], strict=True)]
-        near = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
-        return self.used[near[np.bitwise_count(self.prints[near] ^ np.uint64(window)) <= RADIUS]]
-
-    def windows(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Distinct (text, first word, size) of the windows that share a shingle with an item at the same place."""
+        return self.used[np.bitwise_count(self.prints ^ window[:, None]).sum(axis=0, dtype=np.uint16) <= RADIUS]
+
+    def windows(self, runs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Distinct (text, first word, size) of the windows that share a shingle with an item.
+
+        They begin where the shingle is at the same place in both, or with the first of successive
+        shared shingles, which matters if words were cut off before and put in after it.
+        """
         laid = []
-        for length in (*self.short, WORDS):
-            shingles, firsts = hash_shingles(words, bounds, length)
+        for shingles, firsts in runs:
             at = np.flatnonzero(self.known[(shingles >> np.uint64(44)).astype(np.int64)])
             starts, ends = np.searchsorted(self.shingles, shingles[at], "left"), np.searchsorted(self.shingles, shingles[at], "right")
             at, starts, counts = at[ends > starts], starts[ends > starts], (ends - starts)[ends > starts]
@@ -107,23 +103,31 @@ class BenchmarkIndex:
             at = np.repeat(at, counts)
             text = np.searchsorted(firsts, at, "right") - 1
             size = self.sizes[self.owner[entry]]
-            first = np.maximum(at - firsts[text] - self.place[entry], 0)
-            laid.append(np.column_stack([text, first, size]))
+            first = at - firsts[text]
+            laid.append(np.column_stack([text, np.maximum(first - self.place[entry], 0), size]))
+            shared = self.owner[entry] * (len(shingles) + 1) + at
+            begins = (first == 0) | ~np.isin(shared - 1, shared)
+            laid.append(np.column_stack([text, first, size])[begins])
         return np.unique(np.concatenate(laid), axis=0)
 
     def search(self, texts: list[str]) -> Iterator[tuple[int, object, int, int, float]]:
         """For each text and item that it holds: the text, the item, the best window's first word and size, and the similarity."""
         words, bounds = _word_hashes(texts)
+        runs = [hash_shingles(words, bounds, length) for length in (*self.short, WORDS)]
+        all_shingles, firsts = runs[-1]
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for text, first, size in self.windows(words, bounds).tolist():
-            window = words[bounds[text] + first:min(bounds[text] + first + size, bounds[text + 1])]
-            shingles = None
-            for item in self.within_radius(fingerprint(window)).tolist():
-                if shingles is None:
-                    shingles, _ = hash_shingles(window, np.array([0, len(window)]), WORDS)
+        for text, first, size in self.windows(runs).tolist():
+            size = min(size, int(bounds[text + 1] - bounds[text]) - first)
+            if size < WORDS:
+                begin = bounds[text] + first
+                shingles, _ = hash_shingles(words[begin:begin + size], np.array([0, size]), WORDS)
+            else:
+                begin = firsts[text] + first
+                shingles = all_shingles[begin:begin + size - WORDS + 1]
+            for item in self.within_radius(fingerprint(shingles)).tolist():
                 similarity = weighted_similarity(shingles, self.items[item])
                 if similarity >= SIMILARITY:
-                    best[text, item] = max(best.get((text, item), (0.0, 0, 0)), (similarity, -first, len(window)))
+                    best[text, item] = max(best.get((text, item), (0.0, 0, 0)), (similarity, -first, size))
         for (text, item), (similarity, first, size) in best.items():
             yield text, self.item_ids[item], -first, size, similarity
 

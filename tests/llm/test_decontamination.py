@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -50,13 +51,50 @@ def test_short_items_are_found_in_typographic_signs(quoted):
 def test_all_fingerprints_within_the_radius_are_found(items):
     index = BenchmarkIndex([i for i, t in items if t], [t for i, t in items if t])
     rng = random.Random(1)
-    for item, own in zip(index.used.tolist(), index.prints.tolist(), strict=True):
+
+    def flipped(own, flips):
+        bits = np.unpackbits(own.view(np.uint8))
+        bits[rng.sample(range(len(bits)), flips)] ^= 1
+        return np.packbits(bits).view(np.uint64)
+
+    for item, own in zip(index.used.tolist(), index.prints.T.copy(), strict=True):
         for flips in (0, 5, decontamination.RADIUS):
-            near = own
-            for bit in rng.sample(range(64), flips):
-                near ^= 1 << bit
-            assert item in index.within_radius(near)
-        assert item not in index.within_radius(own ^ (1 << 13) - 1)
+            assert item in index.within_radius(flipped(own, flips))
+        assert item not in index.within_radius(flipped(own, decontamination.RADIUS + 1))
+
+
+def all_windows(text, item):
+    """The highest similarity of any window as long as the item, from comparing them all."""
+    def shingles(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
+
+    words, own = text.split(), item.split()
+    found = [shingles(words[i:i + len(own)]) for i in range(len(words))]
+    return max((s & shingles(own)).total() / (s | shingles(own)).total() for s in found)
+
+
+@pytest.mark.parametrize("repeated", [False, True])
+def test_trimmed_and_edited_items_are_found_as_by_comparing_all_windows(repeated):
+    rng = random.Random(12)
+    items = [made_up_text(rng, rng.randint(15, 150)) for _ in range(60)]
+    index = BenchmarkIndex(list(range(60)), items)
+    texts, expected = [], set()
+    for i, item in enumerate(items):
+        words = item.split()
+        for kind in ("start", "end", "inside"):
+            most = (len(words) - 4) // 9  # trimmed by this much, an item is just above 0.8
+            if kind == "inside":
+                a, b, c = (rng.randint(0, most // 2) for _ in range(3))
+                middle = len(words) // 2
+                kept = words[a:middle] + rng.choices(WORDS, k=c) + words[middle:len(words) - b]
+            else:
+                kept = words[most:] if kind == "start" else words[:len(words) - most]
+            around = ["again"] * 80 if repeated else rng.choices(WORDS, k=80)
+            texts.append(" ".join(around[:40] + kept + around[40:]))
+            if all_windows(texts[-1], item) >= 0.8:
+                expected.add((len(texts) - 1, i))
+    assert len(expected) > 120
+    assert {(text, item) for text, item, *_ in index.search(texts)} == expected
 
 
 def test_passes_of_few_items_find_the_same(spark, table, items, monkeypatch):
@@ -71,4 +109,4 @@ def test_empty_benchmark(spark, table):
 
 def test_fingerprints_of_similar_texts_are_close():
     words = np.random.default_rng(3).integers(0, 1 << 63, 50, dtype=np.uint64)
-    assert (fingerprint(words) ^ fingerprint(words[1:])).bit_count() <= 6
+    assert np.bitwise_count(fingerprint(words) ^ fingerprint(words[1:])).sum() <= 4 * 6
