@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from starspark.session import shared_folder
 
+ROW_ID = "__row_id"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -34,6 +36,15 @@ def map_texts(docs: DataFrame, score: Callable[[list[str]], dict], schema: str,
     return texts.mapInPandas(run, f"doc_id bigint, {schema}")
 
 
+def with_row_ids(docs: DataFrame, first: int) -> DataFrame:
+    """``docs`` with the column ``ROW_ID``: the document's id or, where that is null, a number of its own from ``first`` on."""
+    named = docs.withColumn(ROW_ID, F.col("doc_id").cast("bigint"))
+    nameless = docs.where("doc_id is null")
+    if nameless.isEmpty():
+        return named
+    return named.where("doc_id is not null").unionAll(materialized(nameless.withColumn(ROW_ID, F.lit(first) + F.monotonically_increasing_id())))
+
+
 def fold(buckets: int, id_col: str = "doc_id"):
     """The fold of a document: the CRC-32 of its id as text, modulo ``buckets``."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % buckets

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starspark.llm.documents import materialized
+from starspark.llm.documents import ROW_ID, materialized, with_row_ids
 
 FIRST_BYTES = 32
 GROWTH = 16
@@ -56,6 +56,10 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of identical texts, that of the largest ``doc_id``; its columns stay."""
-    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """``docs`` with one row of each group of identical texts, that of the largest ``doc_id``; its columns stay.
+
+    Documents with a null id are compared like all others; one of them stays if no document of its group has an id.
+    """
+    rows = with_row_ids(docs, -(1 << 63))
+    kept = find_copies(rows, ROW_ID).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    return rows.join(kept, rows[ROW_ID] == kept["kept_id"], "left_semi").drop(ROW_ID)

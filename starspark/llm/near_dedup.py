@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starspark.llm.components import connected_components
-from starspark.llm.documents import materialized
+from starspark.llm.documents import ROW_ID, materialized, with_row_ids
 from starspark.llm.hyperminhash import band_keys, estimated_jaccard, signatures
 from starspark.llm.words import distinct_per_text, groups, hash_shingles, hash_words, mix
 
@@ -174,6 +174,10 @@ def find_near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()
 
 
 def drop_near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """``docs`` with the document of smallest id of each component; its columns stay."""
-    kept = find_near_duplicates(docs, how).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """``docs`` with the document of smallest id of each component; its columns stay.
+
+    Documents with a null id are compared like all others; one of them stays if no document of its component has an id.
+    """
+    rows = with_row_ids(docs, 1 << 62)
+    kept = find_near_duplicates(rows.select(F.col(ROW_ID).alias("doc_id"), "text"), how).where("kept").select(F.col("doc_id").alias("kept_id"))
+    return rows.join(kept, rows[ROW_ID] == kept["kept_id"], "left_semi").drop(ROW_ID)

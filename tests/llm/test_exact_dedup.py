@@ -26,3 +26,8 @@ def test_dropping_keeps_columns_and_the_largest_id(table):
     kept = drop_copies(table([(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "")]))
     assert kept.columns == ["doc_id", "text", "size", "component"]
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 5]
+
+
+def test_documents_without_an_id_are_dropped_only_as_copies(table):
+    kept = drop_copies(table([(None, "a"), (None, "a"), (None, "b"), (1, "b"), (2, "c"), (None, "d"), (None, None)]))
+    assert sorted((r["text"] or "", r["doc_id"]) for r in kept.collect()) == [("", None), ("a", None), ("b", 1), ("c", 2), ("d", None)]

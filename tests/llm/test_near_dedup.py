@@ -54,6 +54,12 @@ def test_dropping_keeps_columns_and_one_document_of_each_group(table):
     assert sorted(r["doc_id"] for r in kept.collect()) == [3, 10]
 
 
+def test_documents_without_an_id_are_dropped_only_as_near_duplicates(table):
+    one, two, three = (" ".join(map(str, range(k, k + 100))) for k in (0, 1000, 2000))
+    kept = drop_near_duplicates(table([(None, one), (3, one + " more"), (None, two), (None, two + " more"), (None, three), (None, None)]))
+    assert sorted(((r["text"] or "").removesuffix(" more"), r["doc_id"]) for r in kept.collect()) == [("", None), (one, 3), (two, None), (three, None)]
+
+
 def test_estimate_is_close_to_the_similarity():
     rng = np.random.default_rng(1)
     common, left, right = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (6000, 1000, 1000))
