@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starspark.session import shared_folder
 
@@ -25,15 +27,20 @@ def map_texts(docs: DataFrame, score: Callable[[list[str]], dict], schema: str,
               text_col: str = "text") -> DataFrame:
     """Applies ``score`` to batches of texts (null counts as empty) and returns its columns after ``doc_id``.
 
-    ``score`` returns one list or array per column of ``schema``, each as long as the batch.
+    ``score`` returns one list or array per column of ``schema``, each as long as the batch. Ids
+    never pass through Python, so they stay exact beside null ones.
     """
+    schema = f"doc_id bigint, {schema}"
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], **score(batch["text"].tolist())})
+            found = score(batch.column(1).to_pylist())
+            columns = [pa.array(found[field.name], field.type) for field in list(arrow)[1:]]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], schema=arrow)
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return texts.mapInPandas(run, f"doc_id bigint, {schema}")
+    return texts.mapInArrow(run, schema)
 
 
 def with_row_ids(docs: DataFrame, first: int) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starspark.llm import decontamination, exact_dedup, language_id, near_dedup, personal_data, quality, secrets, sentence_pieces, token_files, toxicity
+from starspark.llm import decontamination, exact_dedup, language_id, near_dedup, personal_data, quality, repeated_runs, secrets, sentence_pieces, token_files, toxicity
 from starspark.llm.documents import fold, read_table
 
 
@@ -83,3 +83,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold items of the benchmark, where, and how similar the passage is."""
     return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_run_digests(docs: DataFrame) -> DataFrame:
+    """The number of runs of each text, its strongest one, and digests of all runs and of the text without them."""
+    best = F.expr("""aggregate(runs, cast(null AS struct<start: bigint, length: bigint, period: bigint>),
+        (best, r) -> if(best IS NULL OR r.length * best.period > best.length * r.period, r, best))""")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    found = repeated_runs.find_runs(docs).withColumn("best", best)
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+                        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
