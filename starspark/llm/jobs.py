@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starspark.llm import decontamination, exact_dedup, language_id, near_dedup, personal_data, quality, repeated_runs, secrets, sentence_pieces, token_files, toxicity
+from starspark.llm import decontamination, exact_dedup, hard_negatives, language_id, near_dedup, personal_data, quality, repeated_runs, secrets, sentence_pieces, token_files, toxicity
 from starspark.llm.documents import fold, read_table
 
 
@@ -94,3 +94,8 @@ def repeated_run_digests(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
                         F.expr("1000 * best.length div best.period").alias("exponent_milli"),
                         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def hard_negatives_of_every_50th(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of the vectors whose id is divisible by 50, sought among all vectors."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
