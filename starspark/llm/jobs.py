@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starspark.llm import decontamination, exact_dedup, hard_negatives, language_id, near_dedup, personal_data, quality, repeated_runs, secrets, sentence_pieces, token_files, toxicity
+from starspark.llm import decontamination, exact_dedup, hard_negatives, language_id, near_dedup, personal_data, quality, repeated_runs, secrets, sentence_pieces, sketch_join, token_files, toxicity
 from starspark.llm.documents import fold, read_table
 
 
@@ -51,6 +51,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.find_near_duplicates(read_table(spark, folder, "documents"), near_dedup.NearDuplicates(words=2))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the group of documents that share 90 % of their word triples."""
+    return sketch_join.join_similar(read_table(spark, folder, "documents"))
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as token-id files and reads back where each document's ids are and their checksum."""
     path = token_files.new_folder(spark)

@@ -29,8 +29,11 @@ class Runs:
     shortest: int = 6
 
 
-def _candidates(symbols: np.ndarray, longest: int, repeats: int) -> np.ndarray:
-    """Rows of first position, last position and period: grid points that each begin ``repeats`` equal ones."""
+def _candidates(symbols: np.ndarray, before: np.ndarray, longest: int, repeats: int) -> np.ndarray:
+    """Rows of first position, last position and period: grid points that each begin ``repeats`` equal ones.
+
+    ``before`` has the position before each text.
+    """
     found = [np.zeros((0, 3), np.int64)]
     for period in range(1, longest // repeats + 1):
         grid = symbols[::period]
@@ -38,8 +41,10 @@ def _candidates(symbols: np.ndarray, longest: int, repeats: int) -> np.ndarray:
         hit = same[: len(same) - repeats + 2]
         for k in range(1, repeats - 1):
             hit = hit & same[k: len(hit) + k]
-        if hit.any():
-            at = np.flatnonzero(hit)
+        at = np.flatnonzero(hit)
+        # Grid points can step over the border between two texts.
+        at = at[np.searchsorted(before, at * period) == np.searchsorted(before, (at + repeats - 1) * period)]
+        if len(at):
             first = at[np.diff(at, prepend=-2) > 1]
             last = at[np.diff(at, append=len(symbols) + 1) > 1]
             found.append(np.stack([first * period, last * period, np.full(len(first), period)], axis=1))
@@ -69,7 +74,7 @@ def runs_of(hashes: np.ndarray, bounds: np.ndarray, how: Runs = Runs()) -> np.nd
     symbols = mix(np.arange(len(hashes) + len(sizes) + 1, dtype=np.uint64) ^ np.uint64(0xA5A5A5A5A5A5A5A5))
     symbols[np.arange(len(hashes)) + owner + 1] = hashes
     before = bounds + np.arange(len(sizes) + 1)
-    candidates = _candidates(symbols, int(sizes.max(initial=0)), how.repeats)
+    candidates = _candidates(symbols, before, int(sizes.max(initial=0)), how.repeats)
     with_runs = np.zeros(len(sizes) + 1, bool)
     with_runs[np.searchsorted(before, candidates[:, 0]) - 1] = with_runs[-1] = True
     kept = np.repeat(with_runs, np.append(sizes + 1, 1))

@@ -102,3 +102,13 @@ def distinct_per_text(values: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarra
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
     return values[new], np.searchsorted(text[new], np.arange(len(firsts)))
+
+
+def shingle_sets(texts: Sequence[str], words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For groups of texts: the first one's position, their distinct shingle hashes and where each text's begin.
+
+    Letters A to Z count as lower case.
+    """
+    data = [t.encode("utf-8", "surrogatepass").lower() for t in texts]
+    for first, last in groups(data):
+        yield first, *distinct_per_text(*hash_shingles(*hash_words(data[first:last]), words))

@@ -60,6 +60,13 @@ def test_runs_equal_those_of_all_positions(table, how):
             assert found[i]["collapsed"] == collapsed(words, expected)
 
 
+def test_short_texts_beside_a_long_one(table):
+    rng = random.Random(1)
+    rows = [(i, " ".join(rng.choices("ab", k=rng.choice([1, 2, 3, 5, 900])))) for i in range(300)]
+    found = find_runs(table(rows).coalesce(1)).collect()
+    assert {r["doc_id"]: [tuple(x) for x in r["runs"]] for r in found} == {i: brute_force(t.split()) for i, t in rows}
+
+
 def test_ids_stay_exact_beside_a_missing_one_and_rows_repeat(table):
     large = (1 << 60) + 1
     found = find_runs(table([(large, "x " * 6), (None, "y"), (large, "x " * 6)])).collect()
