@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +35,7 @@ def _cached(spark: SparkSession, source_dir: str, variant: str):
 
 def replayed(spark: SparkSession, source_dir: str) -> tuple[Warehouse, Extracts]:
     """The warehouse after refreshing every extract of ``source_dir`` in order."""
-    key, hit = _cached(spark, source_dir, "replay")
-    if hit:
-        return hit[0], hit[1]
-    ex = read_extracts(spark, source_dir)
-    wh = Warehouse(spark, key[1])
-    refresher = Refresher(spark, wh, ex)
-    refresher.replay()
-    _LOADED[key] = (wh, ex, refresher.times())
-    return wh, ex
+    return kept_warehouse(spark, source_dir, "replay", lambda wh, refresher: refresher.replay())
 
 
 def extract_clock(spark: SparkSession, source_dir: str) -> list[tuple[int, dt.datetime]]:
@@ -54,35 +46,36 @@ def extract_clock(spark: SparkSession, source_dir: str) -> list[tuple[int, dt.da
     return extract_times(read_extracts(spark, source_dir))
 
 
-def latest_only(spark: SparkSession, source_dir: str) -> tuple[Warehouse, Extracts]:
-    """An empty warehouse refreshed once, with the latest extract alone."""
-    k, ts = extract_clock(spark, source_dir)[-1]
-    key, hit = _cached(spark, source_dir, f"latest-only-{k}")
+def kept_warehouse(spark: SparkSession, source_dir: str, variant: str,
+                   load: Callable[[Warehouse, Refresher], object], **how) -> tuple[Warehouse, Extracts]:
+    """The warehouse kept for the landing folder under ``variant``, brought up to date by ``load``.
+
+    ``how`` goes to the :class:`Refresher`. ``load`` runs once per session and state of the folder;
+    it must pick up where an earlier run stopped, as refreshes do.
+    """
+    key, hit = _cached(spark, source_dir, variant)
     if hit:
         return hit[0], hit[1]
     ex = read_extracts(spark, source_dir)
     wh = Warehouse(spark, key[1])
-    refresher = Refresher(spark, wh, ex)
-    wh.create()
-    refresher.refresh(k, ts)
+    refresher = Refresher(spark, wh, ex, **how)
+    load(wh, refresher)
     _LOADED[key] = (wh, ex, refresher.times())
     return wh, ex
 
 
+def latest_only(spark: SparkSession, source_dir: str) -> tuple[Warehouse, Extracts]:
+    """An empty warehouse refreshed once, with the latest extract alone."""
+    k, ts = extract_clock(spark, source_dir)[-1]
+    return kept_warehouse(spark, source_dir, f"latest-only-{k}", lambda wh, refresher: refresher.refresh(k, ts))
+
+
 def dimension_only(spark: SparkSession, source_dir: str, extract_numbers: Iterable[int],
                    spec: DimensionSpec = CUSTOMER) -> tuple[Warehouse, Extracts]:
     """One dimension (and its log entries) refreshed with the listed extracts only."""
     numbers = sorted(extract_numbers)
     variant = f"{spec.name}-only-" + "-".join(map(str, numbers))
-    key, hit = _cached(spark, source_dir, variant)
-    if hit:
-        return hit[0], hit[1]
-    ex = read_extracts(spark, source_dir)
-    wh = Warehouse(spark, key[1])
-    refresher = Refresher(spark, wh, ex, specs=(spec,), facts=False)
-    refresher.replay(numbers)
-    _LOADED[key] = (wh, ex, refresher.times())
-    return wh, ex
+    return kept_warehouse(spark, source_dir, variant, lambda wh, refresher: refresher.replay(numbers), specs=(spec,), facts=False)
 
 
 def phase_entries(wh: Warehouse, phase: str | None = None, ok: bool | None = None) -> list[dict]:

@@ -48,6 +48,7 @@ TABLE_PARTS: dict[str, tuple[str, ...]] = {
 ALL_SCHEMAS: dict[str, StructType] = {
     **schemas.WAREHOUSE_SCHEMAS,
     "pending_lines": schemas.PENDING_LINES,
+    "quarantined_products": schemas.QUARANTINED_PRODUCTS,
     "order_line_mirror": schemas.ORDER_LINE_MIRROR,
 }
 

@@ -168,6 +168,17 @@ PENDING_LINES = _schema(
     ("unit_price", MONEY, True),
 )
 
+# Versions of an imported product history that were left out, with every reason found.
+QUARANTINED_PRODUCTS = _schema(
+    ("product_key", LongType(), True),
+    ("sku_number", LongType(), True),
+    ("product_name", StringType(), True),
+    ("valid_from", TimestampNTZType(), True),
+    ("valid_to", TimestampNTZType(), True),
+    ("is_current", BooleanType(), True),
+    ("reason", StringType(), False),
+)
+
 # Current order lines kept by the line mirror: one row per order_line_id.
 ORDER_LINE_MIRROR = _schema(
     ("order_line_id", LongType(), False),
