@@ -5,9 +5,10 @@
    sketches have ``r + 1`` blocks of 64 bits. A shingle flips one bit of one block. The bits in
    which two sketches differ never outnumber the shingles in which the sets differ, and linked
    sets have at least one block in common.
-3. Classes that share a block are a group. All are compared with the smallest id of their group;
-   only groups that stay apart are compared further, in pieces of bounded size. Sketches decide
-   which pairs may be linked, and the full sets decide which are.
+3. Classes that share a block are a group. Their sketches are compared with that of the group's
+   smallest id; only groups that this leaves apart are compared further, in pieces of bounded size.
+4. The full sets decide the pairs that sketches allow, as many as connect all that can be connected.
+   Where they refuse one, the groups it came from look for others.
 """
 
 from __future__ import annotations
@@ -133,6 +134,11 @@ def _decided(texts: DataFrame, pairs: DataFrame, how: SketchJoin) -> DataFrame:
     return materialized(common.select("a", "b", (100 * F.col("common") >= how.percent * (F.col("sizes") - F.col("common"))).alias("linked")))
 
 
+def _parts(links: DataFrame) -> DataFrame:
+    """Each document that has links, with the smallest id they reach."""
+    return connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
+
+
 def _apart(groups: DataFrame, sketches: DataFrame, parts: DataFrame, refused: DataFrame, how: SketchJoin) -> DataFrame:
     """Pairs that may be linked and would connect parts of a group, enough of them to connect all that can be.
 
@@ -142,8 +148,11 @@ def _apart(groups: DataFrame, sketches: DataFrame, parts: DataFrame, refused: Da
     """
     members = groups.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
     state = members.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("size"),
+                                       F.expr("bit_xor(xxhash64(doc_id))").alias("low"), F.expr("bit_xor(xxhash64(doc_id, 1))").alias("high"),
                                        F.min(F.struct("doc_id", "part"))["part"].alias("settled"))
-    members = members.join(state.where("least < most"), "key").withColumn("asks", F.col("part") != F.col("settled"))
+    # Similar documents share several blocks; groups of the same members are compared once.
+    once = state.where("least < most AND size > 2").groupBy("size", "low", "high").agg(F.min("key").alias("key"), F.first("settled").alias("settled"))
+    members = members.join(once, "key").withColumn("asks", F.col("part") != F.col("settled"))
     asking = members.where("asks").groupBy("key").agg(F.ceil(F.count("*") / how.piece).alias("cuts"))
     members = members.join(asking, "key").withColumn("pieces", F.ceil(F.col("size") / how.piece))
     own = "pmod(xxhash64(doc_id), pieces)"
@@ -188,19 +197,25 @@ def join_similar(docs: DataFrame, how: SketchJoin = SketchJoin()) -> DataFrame:
     classes = signed.where("size > 0").groupBy("low", "high", "size").agg(F.min("doc_id").alias("class_id"))
     known = materialized(signed.drop("sketches").join(classes, ["low", "high", "size"], "left")
                          .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("class_id")))
-    firsts = known.where("doc_id = class_id").select("doc_id").distinct()
-    sketches = materialized(signed.where("size(sketches) > 0").dropDuplicates(["doc_id"]).join(firsts, "doc_id", "left_semi").select("doc_id", "size", F.inline("sketches")))
-    groups = materialized(_groups(sketches))
-    # First each document with the smallest id of its groups that its sketch allows.
+    # Copies share all blocks with their class's smallest id, so they can be left out of the groups afterwards.
+    sketches = signed.select("doc_id", "size", F.inline("sketches"))
+    groups = materialized(_groups(sketches).join(known.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi"))
     hubs = groups.where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"), "band").distinct()
-    decided = _decided(texts, _possible(hubs, sketches, how).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), how)
-    while True:
-        links = decided.where("linked").select("a", "b")
-        parts = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
+    in_groups = hubs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sketches = materialized(signed.join(in_groups, "doc_id").select("doc_id", "size", F.inline("sketches")).dropDuplicates(["doc_id", "band"]))
+
+    links = refused = known.selectExpr("doc_id AS a", "doc_id AS b").limit(0)
+    pairs = materialized(_possible(hubs, sketches, how).distinct())
+    pairs = materialized(pairs.unionAll(_apart(groups, sketches, _parts(pairs), refused, how)))
+    while not pairs.isEmpty():
+        decided = _decided(texts, pairs, how)
         no = decided.where("NOT linked").select("a", "b")
-        pairs = materialized(_apart(groups, sketches, parts, no.unionAll(no.select("b", "a")), how))
-        if pairs.isEmpty():
-            break
-        decided = materialized(decided.unionAll(_decided(texts, pairs, how)))
-    parts = parts.withColumnRenamed("doc_id", "class_id")
+        # Groups were searched as if all pairs were linked, so a refused pair reopens all groups of its part.
+        assumed = _parts(links.unionAll(pairs))
+        reopened = assumed.join(assumed.join(no.selectExpr("a AS doc_id"), "doc_id").select("part").distinct(), "part", "left_semi")
+        open_keys = groups.join(reopened, "doc_id", "left_semi").select("key").distinct()
+        links = materialized(links.unionAll(decided.where("linked").select("a", "b")))
+        refused = materialized(refused.unionAll(no).unionAll(no.select("b", "a")))
+        pairs = materialized(_apart(groups.join(open_keys, "key", "left_semi"), sketches, _parts(links), refused, how))
+    parts = _parts(links).withColumnRenamed("doc_id", "class_id")
     return known.join(parts, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("part", "class_id").alias("component_id"))
