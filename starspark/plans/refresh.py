@@ -156,6 +156,8 @@ class Refresher:
         done = {} if rerun else {
             e["phase"]: e for e in wh.entries() if e.get("extract_no") == extract_no
         }
+        if "merge" in done:  # it came late and is part of the history already
+            return done["merge"], done["merge"]
         update = done.get("update") or self._adopting(
             extract_no, "update", lambda: self.update_phase(extract_no, change_ts), not rerun)
         populate = done.get("populate")
@@ -348,7 +350,7 @@ class Refresher:
         if self.facts:
             through = counters["lines_through"]
             tasks.append(lambda: report.__setitem__(
-                "dates_added", self._extend_calendar(extract_no, through, state, tag)))
+                "dates_added", self.extend_calendar(extract_no, through, state, tag)))
             tasks.append(lambda: staged.__setitem__(
                 "lines", stage_line_candidates(wh, self._arrivals(extract_no, through, state), state, tag)))
         in_parallel(tasks)
@@ -383,7 +385,7 @@ class Refresher:
             report.update({"dates_added": 0, "facts_loaded": 0, "lines_skipped": 0})
         return report
 
-    def _extend_calendar(self, extract_no: int, through: int, state: dict, tag: str) -> int:
+    def extend_calendar(self, extract_no: int, through: int, state: dict, tag: str) -> int:
         """Add the days the snapshot's orders need; order-date bounds live in the manifest.
 
         Only headers landed since the last successful populate are scanned. While the

@@ -262,14 +262,14 @@ class Warehouse:
     def count(self, name: str, state: Mapping | None = None) -> int:
         return self.table(name, state).count()
 
-    def fork(self, root: str) -> "Warehouse":
-        """A scratch warehouse at ``root`` that starts from this one's latest state.
+    def fork(self, root: str, state: Mapping | None = None) -> "Warehouse":
+        """A scratch warehouse at ``root`` that starts from ``state`` (default: this one's latest).
 
         It shares this warehouse's folders (read-only) and writes only under its
         own root, so work done in it never changes the published tables.
         """
         other = Warehouse(self.spark, root)
-        latest = copy.deepcopy(self.state())
+        latest = copy.deepcopy(dict(state or self.state()))
         latest.pop("seq", None)
         latest.update({"phase": "fork", "report": {}, "audit": {}})
         other.publish(latest)
