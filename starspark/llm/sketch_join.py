@@ -25,6 +25,9 @@ from starspark.llm.components import connected_components
 from starspark.llm.documents import materialized
 from starspark.llm.words import mix, shingle_sets
 
+#: As many ids (8 MB) may be sent to all executors.
+BROADCAST_IDS = 1 << 20
+
 _SIGNED = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("low", pa.int64()), ("high", pa.int64()),
                      ("sketches", pa.list_(pa.struct([("band", pa.int32()), ("blocks", pa.list_(pa.int64()))])))])
 
@@ -125,7 +128,9 @@ def _decided(texts: DataFrame, pairs: DataFrame, how: SketchJoin) -> DataFrame:
 
     pairs = materialized(pairs.distinct())
     spread = pairs.groupBy("a").agg(F.ceil(F.count("*") / 256).alias("parts"))
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    asked = materialized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    if asked.count() <= BROADCAST_IDS:  # the texts of all other documents then stay where they are
+        asked = F.broadcast(asked)
     sets = materialized(texts.join(asked, "doc_id").select("doc_id", "text").mapInArrow(run, "doc_id bigint, shingles array<bigint>"))
     left = (sets.join(spread, sets["doc_id"] == spread["a"]).select("a", F.col("shingles").alias("set_a"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("part")))
     right = (pairs.join(spread, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts"))
