@@ -41,6 +41,8 @@ def _candidates(symbols: np.ndarray, before: np.ndarray, longest: int, repeats:
         hit = same[: len(same) - repeats + 2]
         for k in range(1, repeats - 1):
             hit = hit & same[k: len(hit) + k]
+        if not hit.any():
+            continue
         at = np.flatnonzero(hit)
         # Grid points can step over the border between two texts.
         at = at[np.searchsorted(before, at * period) == np.searchsorted(before, (at + repeats - 1) * period)]
