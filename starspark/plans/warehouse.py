@@ -49,6 +49,8 @@ ALL_SCHEMAS: dict[str, StructType] = {
     **schemas.WAREHOUSE_SCHEMAS,
     "pending_lines": schemas.PENDING_LINES,
     "quarantined_products": schemas.QUARANTINED_PRODUCTS,
+    "arrived_headers": schemas.ORDER_HEADERS,
+    "matched_lines": schemas.MATCHED_LINES,
     "order_line_mirror": schemas.ORDER_LINE_MIRROR,
 }
 

@@ -168,6 +168,15 @@ PENDING_LINES = _schema(
     ("unit_price", MONEY, True),
 )
 
+# Line versions whose header has arrived in a stream, with the member versions they resolve to.
+MATCHED_LINES = _schema(
+    *((f.name, f.dataType, f.nullable) for f in PENDING_LINES.fields),
+    ("order_date", DateType(), False),
+    ("customer_key", LongType(), True),
+    ("salesperson_key", LongType(), True),
+    ("product_key", LongType(), True),
+)
+
 # Versions of an imported product history that were left out, with every reason found.
 QUARANTINED_PRODUCTS = _schema(
     ("product_key", LongType(), True),

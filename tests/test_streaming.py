@@ -1,9 +1,12 @@
 """The order-line mirror and the streaming fact load, fed file by file."""
 
 import tempfile
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from starspark.plans.loads import latest_only
 from starspark.plans.refresh import Refresher
 from starspark.plans.warehouse import Warehouse
 from starspark.schemas import ORDER_LINE_VERSIONS
@@ -11,7 +14,9 @@ from starspark.sources.extracts import read_extracts
 from starspark.sources.members import latest_line_versions
 from starspark.streaming.fact_stream import stream_facts
 from starspark.streaming.line_mirror import LineMirror, merge_extracts, stream_merge
+from starspark.streaming.two_streams import facts_from_two_streams, load_arrivals, stream_both
 from tests.landing import golden_tables, write_landing
+from tests.refresh_model import Model
 
 
 def _tmp():
@@ -74,3 +79,47 @@ def test_streamed_facts_resolve_against_published_dimensions(spark):
     assert facts[1].quantity == 2
     current = {r.customer_id: r.customer_key for r in wh.table("dim_customer").filter("is_current").collect()}
     assert facts[2].customer_key == current[2]
+
+
+def final_facts(folder):
+    """Facts of the latest lines under the members of the latest extract, from the row-by-row model."""
+    model = Model(folder)
+    model.refresh(max(model.times))
+    return {(i, f["customer"][0], f["salesperson"][0], f["product"][0], f["date_key"], f["quantity"], f["unit_price"], f["sales"].quantize(Decimal("0.01")))
+            for i, f in model.facts.items()}
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_facts_from_two_streams(spark, data_dir, name):
+    found = [tuple(r) for r in facts_from_two_streams(spark, f"{data_dir}/{name}").collect()]
+    assert len(found) == len(set(found)) > 1000
+    assert set(found) == final_facts(f"{data_dir}/{name}")
+
+
+def test_two_streams_in_any_order_with_a_restart(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    ex = read_extracts(spark, folder)
+    members, _ = latest_only(spark, folder)
+    headers, lines, root = _tmp() + "/headers", _tmp() + "/lines", _tmp()
+
+    def arrive(rows, path, k):
+        rows.filter(F.col("extract_no") == k).coalesce(1).write.mode("append").parquet(path)
+
+    # Late versions and lines come first, their headers last.
+    for k in (6, 2):
+        arrive(ex.order_lines, lines, k)
+    arrive(ex.order_headers, headers, 5)
+    store = stream_both(spark, members, headers, lines, root, files=1)
+    assert 0 < store.table("fact_sales").count() < store.table("pending_lines").count()
+    for k in (1, 5, 3, 4):
+        arrive(ex.order_lines, lines, k)
+    for k in (6, 1, 4, 3, 2):
+        arrive(ex.order_headers, headers, k)
+    store = stream_both(spark, members, headers, lines, root, files=2)
+    customers = members.table("dim_customer").select("customer_key", "customer_id")
+    found = {(r.order_line_id, r.customer_id, r.quantity, r.sales) for r in store.table("fact_sales").join(customers, "customer_key").collect()}
+    assert found == {(f[0], f[1], f[5], f[7]) for f in final_facts(folder)}
+    seq = store.state()["seq"]
+    stream_both(spark, members, headers, lines, root)
+    load_arrivals(store, members, spark.range(0), 0)
+    assert Warehouse(spark, root).state()["seq"] == seq
