@@ -320,9 +320,10 @@ class Refresher:
         report = self._zero_populate_report()
         metrics = update["audit"]["metrics"]
         bad = sum(metrics[s.name]["violations_populate"] for s in self.specs)
-        if bad:
+        if bad and not self.facts:
             return self._record_failure(extract_no, "populate", ts, f"{bad} rows break storage rules",
                                         audit=audit, report=report)
+        # With facts, the phase is staged to its end, so that faults of members and facts are found together.
         tasks, appends = [], []
 
         def write_first_versions(spec: DimensionSpec, cls: DataFrame, start: int) -> None:
@@ -360,13 +361,10 @@ class Refresher:
         if self.facts:
             headers = self.extracts.order_headers.filter(F.col("extract_no") <= F.lit(extract_no))
             fact_counts = resolve_and_append(wh, staged["lines"], headers, state, tag, audit)
-            if fact_counts["violations"]:
-                report.update({"dates_added": 0, "lines_skipped": fact_counts["pending"] + fact_counts["loadable"]})
-                for spec in self.specs:
-                    report[f"{spec.name}_opened"] = report[f"{spec.name}_log_inserted"] = 0
-                return self._record_failure(extract_no, "populate", ts,
-                                            f"{fact_counts['violations']} fact rows break storage rules",
-                                            audit=audit, report=report)
+            bad += fact_counts["violations"]
+            if bad:
+                return self._record_failure(extract_no, "populate", ts, f"{bad} rows break storage rules",
+                                            audit=audit, report=self._zero_populate_report())
             report["facts_loaded"], report["lines_skipped"] = fact_counts["loadable"], fact_counts["pending"]
             counters["lines_through"] = max(counters["lines_through"], extract_no)
         counters["last_ts"] = ts.isoformat()
