@@ -102,10 +102,16 @@ def _groups(sketches: DataFrame) -> DataFrame:
     """``band``, ``key``, ``doc_id`` and ``hub``, the smallest id, for all classes that share a block with another."""
     keyed = sketches.select("doc_id", "band", F.posexplode("blocks").alias("number", "block")).select(
         "doc_id", "band", F.xxhash64("band", "number", "block").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").select("key", "hub")
+    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size")).where("size > 1").select("key", "hub")
     return keyed.join(shared, "key")
 
 
+def _of_ids(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of documents in ``pairs``. Few ids are sent to the rows, so that those of other documents aren't shuffled."""
+    ids = materialized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id")
+
+
 def _possible(pairs: DataFrame, sketches: DataFrame, how: SketchJoin) -> DataFrame:
     """The pairs ``a``, ``b`` of a ``band`` that may be linked by their sketches."""
     side = lambda name: sketches.select(F.col("doc_id").alias(name), "band", F.col("size").alias(f"size_{name}"), F.col("blocks").alias(f"blocks_{name}"))
@@ -128,10 +134,7 @@ def _decided(texts: DataFrame, pairs: DataFrame, how: SketchJoin) -> DataFrame:
 
     pairs = materialized(pairs.distinct())
     spread = pairs.groupBy("a").agg(F.ceil(F.count("*") / 256).alias("parts"))
-    asked = materialized(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    if asked.count() <= BROADCAST_IDS:  # the texts of all other documents then stay where they are
-        asked = F.broadcast(asked)
-    sets = materialized(texts.join(asked, "doc_id").select("doc_id", "text").mapInArrow(run, "doc_id bigint, shingles array<bigint>"))
+    sets = materialized(_of_ids(texts, pairs).select("doc_id", "text").mapInArrow(run, "doc_id bigint, shingles array<bigint>"))
     left = (sets.join(spread, sets["doc_id"] == spread["a"]).select("a", F.col("shingles").alias("set_a"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("part")))
     right = (pairs.join(spread, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts"))
              .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b"))
@@ -190,6 +193,20 @@ def _apart(groups: DataFrame, sketches: DataFrame, parts: DataFrame, refused: Da
     return rows.groupBy("key", "cut", "piece").applyInArrow(compare, "a bigint, b bigint")
 
 
+def _candidates(texts: DataFrame, how: SketchJoin) -> tuple[DataFrame, ...]:
+    """The class of each document, the groups of classes, their pairs with a group's smallest id, and the sketches of all these."""
+    signed = materialized(_signed(texts, how))
+    classes = signed.where("size > 0").groupBy("low", "high", "size").agg(F.min("doc_id").alias("class_id"))
+    known = materialized(signed.drop("sketches").join(classes, ["low", "high", "size"], "left")
+                         .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("class_id")))
+    # Copies share all blocks with their class's smallest id, so they can be left out of the groups afterwards.
+    groups = materialized(_groups(signed.select("doc_id", "size", F.inline("sketches")))
+                          .join(known.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi"))
+    hubs = materialized(groups.where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"), "band").distinct())
+    sketches = _of_ids(signed, hubs).select("doc_id", "size", F.inline("sketches")).dropDuplicates(["doc_id", "band"])
+    return known, groups, hubs, materialized(sketches)
+
+
 def join_similar(docs: DataFrame, how: SketchJoin = SketchJoin()) -> DataFrame:
     """Every document with ``n_shingles``, the size of its shingle set, and ``component_id``, the smallest id that links reach.
 
@@ -198,17 +215,7 @@ def join_similar(docs: DataFrame, how: SketchJoin = SketchJoin()) -> DataFrame:
     give a row; they must have equal texts.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = materialized(_signed(texts, how))
-    classes = signed.where("size > 0").groupBy("low", "high", "size").agg(F.min("doc_id").alias("class_id"))
-    known = materialized(signed.drop("sketches").join(classes, ["low", "high", "size"], "left")
-                         .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("class_id")))
-    # Copies share all blocks with their class's smallest id, so they can be left out of the groups afterwards.
-    sketches = signed.select("doc_id", "size", F.inline("sketches"))
-    groups = materialized(_groups(sketches).join(known.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi"))
-    hubs = groups.where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"), "band").distinct()
-    in_groups = hubs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sketches = materialized(signed.join(in_groups, "doc_id").select("doc_id", "size", F.inline("sketches")).dropDuplicates(["doc_id", "band"]))
-
+    known, groups, hubs, sketches = _candidates(texts, how)
     links = refused = known.selectExpr("doc_id AS a", "doc_id AS b").limit(0)
     pairs = materialized(_possible(hubs, sketches, how).distinct())
     pairs = materialized(pairs.unionAll(_apart(groups, sketches, _parts(pairs), refused, how)))
