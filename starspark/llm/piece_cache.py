@@ -1,13 +1,12 @@
-"""Token ids of texts whose space-separated pieces are encoded once and then looked up."""
+"""Token ids of texts whose pieces are encoded once and then looked up."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
-#: Beyond this many pieces the cache starts anew, which bounds a worker's memory.
+#: Beyond this many pieces a cache forgets its older half, which bounds a worker's memory.
 MAX_PIECES = 300_000
 
 
@@ -18,19 +17,21 @@ class PieceCache:
     all their ids in that order in one array, and the number of ids of each.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[list[str], np.ndarray, np.ndarray]]):
-        self.encode = encode
-        self._clear()
-
-    def _clear(self) -> None:
+    def __init__(self, encode: Callable[[list[str]], tuple[list[str], np.ndarray, np.ndarray]], most: int = MAX_PIECES):
+        self.encode, self.most = encode, most
         self.places: dict[str, int] = {}
         self.firsts, self.sizes, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def ids(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, given by their pieces, in one array, and the number of ids of each text."""
-        pieces = list(chain.from_iterable(texts))
-        if len(self.places) > MAX_PIECES:
-            self._clear()
+    def _forget_half(self) -> None:
+        half = len(self.places) // 2
+        self.places = {piece: place - half for piece, place in self.places.items() if place >= half}
+        self.flat = self.flat[self.firsts[half]:].copy()
+        self.firsts, self.sizes = self.firsts[half:] - self.firsts[half], self.sizes[half:].copy()
+
+    def ids(self, pieces: list[str], counts: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and the number of ids of each; the texts have ``counts`` of the pieces each."""
+        if len(self.places) > self.most:
+            self._forget_half()
         if new := list(set(pieces).difference(self.places)):
             new, ids, sizes = self.encode(new)
             self.places.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new)), strict=True))
@@ -41,5 +42,5 @@ class PieceCache:
         sizes = self.sizes[at]
         ends = np.cumsum(sizes)
         ids = self.flat[np.repeat(self.firsts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        upto = np.concatenate([[0], ends])[np.cumsum([0, *map(len, texts)])]
+        upto = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
         return ids, np.diff(upto)

@@ -28,6 +28,18 @@ from starspark.llm.words import groups
 
 SPACE = "▁"
 
+#: Pairs of characters are told apart by a hash below this; those that share one are only cut less often.
+_PAIRS = 1 << 22
+
+
+def _characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _pair_hashes(characters: np.ndarray) -> np.ndarray:
+    """A hash of each character and the next one."""
+    return (characters[:-1] * np.uint32(2_654_435_761) + characters[1:] * np.uint32(40_503)) % np.uint32(_PAIRS)
+
 
 class PieceModel:
     """Encoder and decoder for a BPE model file with byte fallback and no text normalisation."""
@@ -147,13 +159,36 @@ class PieceModel:
             yield self._ids(_path(last, len(text)))
 
     @cached_property
-    def cache(self) -> PieceCache:
-        def encode(new: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-            new.sort()
-            ids = list(self.encode_marked(new))
-            return new, np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+    def neighbours(self) -> np.ndarray:
+        """Marks the hashes of characters that stand side by side in a piece."""
+        marks = np.zeros(_PAIRS, bool)
+        marks[_pair_hashes(_characters("".join(chain.from_iterable((p[i:i + 2] for i in range(len(p) - 1)) for p in self.ids))))[::2]] = True
+        return marks
+
+    def _searched(self, new: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        new.sort()
+        ids = list(self.encode_marked(new))
+        return new, np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def _cut(self, new: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The ids of new words, which are cut between characters that no piece holds side by side: all paths meet there."""
+        text = "".join(new)
+        begins = np.ones(len(text) + 1, bool)
+        begins[1:-1] = ~self.neighbours[_pair_hashes(_characters(text))]
+        words = np.concatenate([[0], np.cumsum(list(map(len, new)))])
+        begins[words] = True
+        cuts = np.flatnonzero(begins)
+        edges = cuts.tolist()
+        parts = [text[a:b] for a, b in zip(edges, edges[1:])]
+        return new, *self.parts.ids(parts, np.diff(np.searchsorted(cuts, words)))
+
+    @cached_property
+    def parts(self) -> PieceCache:
+        return PieceCache(self._searched)
 
-        return PieceCache(encode)
+    @cached_property
+    def cache(self) -> PieceCache:
+        return PieceCache(self._cut)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and the number of ids of each text.
@@ -161,7 +196,8 @@ class PieceModel:
         No piece holds a space after another character, so all paths meet before such a space:
         texts are cut there, and each distinct part is searched once.
         """
-        return self.cache.ids([_parts(t) for t in texts])
+        parts = [_parts(t) for t in texts]
+        return self.cache.ids(list(chain.from_iterable(parts)), list(map(len, parts)))
 
     @cached_property
     def _spelled(self) -> list[bytes]:

@@ -30,9 +30,11 @@ _CUT = re.compile(r"(?<=\S)(?= \S)")
 _UNEVEN = re.compile(r"\s | \s")
 #: Begins pieces that no space precedes. It is white space, so no other piece can begin with it.
 MARK = "\u3000"
+#: How the tokenizer's vocabulary writes a space.
+SPACE = "Ġ"
 
 #: The library keeps far more than the ids of a call's texts until the call is over.
-PIECES_PER_CALL = 1000
+PIECES_PER_CALL = 10_000
 
 BLOCK_SCHEMA = "part int, block int, before bigint, doc_ids array<bigint>, sizes array<bigint>, codes binary"
 
@@ -57,18 +59,41 @@ class TextEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(path)
+        self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids of tokens that begin with a space
+        for token, i in self.tokenizer.get_vocab().items():
+            self.begins[i] = token[0] == SPACE
         self.cache = PieceCache(self._encode)
 
+    def _tokens(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _encode(self, new: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        ids: list[list[int]] = []
-        for i in range(0, len(new), PIECES_PER_CALL):
-            some = [p[1:] if p[0] == MARK else " " + p for p in new[i:i + PIECES_PER_CALL]]
-            ids += [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return new, np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+        """Encodes most pieces many at a time: after a space, each begins with the only token that has one."""
+        alone = [p for p in new if not p or p[0] == MARK or " " in p or p[-1].isspace()]
+        joined = list(set(new).difference(alone)) if alone else new
+        done, ids, sizes = [], [], []
+        for i in range(0, len(joined), PIECES_PER_CALL):
+            some = joined[i:i + PIECES_PER_CALL]
+            found, = self._tokens([" " + " ".join(some)])
+            firsts = np.flatnonzero(self.begins[found])
+            if len(firsts) == len(some) and not firsts[0]:
+                done += some
+                ids.append(found)
+                sizes.append(np.diff(firsts, append=len(found)))
+            else:
+                alone += some
+        for i in range(0, len(alone), PIECES_PER_CALL // 10):
+            some = alone[i:i + PIECES_PER_CALL // 10]
+            apart = self._tokens([p[1:] if p[:1] == MARK else " " + p for p in some])
+            done += some
+            ids += apart
+            sizes.append(np.fromiter(map(len, apart), np.int64, len(apart)))
+        return done, np.concatenate(ids), np.concatenate(sizes)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and the number of ids of each text."""
-        return self.cache.ids([pieces(t) for t in texts])
+        parts = [pieces(t) for t in texts]
+        return self.cache.ids(list(chain.from_iterable(parts)), list(map(len, parts)))
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
