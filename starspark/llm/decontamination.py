@@ -19,8 +19,11 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starspark.llm.words import groups, hash_shingles, hash_words, mix
 
@@ -154,15 +157,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = f"doc_id bigint, item_id {item_type}, first_word bigint, words bigint, similarity double"
     texts = docs.where("text is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
 
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
     def matched(index: BenchmarkIndex) -> DataFrame:
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                some, doc_ids = batch["text"].tolist(), batch["doc_id"].tolist()
+                some = batch["text"].to_pylist()
                 for first, last in groups(some):
-                    rows = [(doc_ids[first + text], *found) for text, *found in index.search(some[first:last])]
-                    yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "words", "similarity"])
+                    if found := list(index.search(some[first:last])):
+                        text, *columns = zip(*found, strict=True)
+                        doc_ids = batch["doc_id"].take(pa.array([first + t for t in text]))
+                        yield pa.RecordBatch.from_arrays([doc_ids, *(pa.array(c, f.type) for c, f in zip(columns, list(arrow)[1:], strict=True))], schema=arrow)
 
-        return texts.mapInPandas(run, schema)
+        return texts.mapInArrow(run, schema)
 
     return reduce(DataFrame.unionAll, map(matched, _indexes(benchmark)))
 

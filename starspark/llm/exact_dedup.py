@@ -26,11 +26,13 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
     row per task. The join has no memory of a group's rows, and adaptive execution splits it.
     """
     rows = rows.withColumn("digit", F.expr(f"substring(rest, 1, {width})"))
-    groups = rows.groupBy("keep_id", "length", "digit").agg(F.max("doc_id").alias("largest"), F.count("*").alias("size"))
+    # A group is named by its largest id. The mark keeps groups apart whose largest ids are equal.
+    named = F.max(F.struct("doc_id", F.xxhash64("text_sha256").alias("mark")))
+    groups = rows.groupBy("keep_id", "mark", "length", "digit").agg(named.alias("largest"), F.count("*").alias("size"))
     ended = (F.col("size") == 1) | (F.length("rest") <= width)
-    return (rows.join(groups.where("size > 1"), ["keep_id", "length", "digit"], "left")
+    return (rows.join(groups.where("size > 1"), ["keep_id", "mark", "length", "digit"], "left")
             .withColumn("size", F.coalesce("size", F.lit(1)))
-            .select("doc_id", F.coalesce("largest", "doc_id").alias("keep_id"), "length", F.col("size").alias("group_size"), "text_sha256",
+            .select("doc_id", F.coalesce("largest.doc_id", "doc_id").alias("keep_id"), F.coalesce("largest.mark", F.lit(0)).alias("mark"), "length", F.col("size").alias("group_size"), "text_sha256",
                     F.when(~ended, F.expr(f"substring(rest, {width + 1})")).alias("rest")))
 
 
@@ -42,7 +44,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     their own; if their texts are equal, all rows of the kept id stay.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.lit(-1).cast("bigint").alias("keep_id"), text.alias("rest"))
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.lit(-1).cast("bigint").alias("keep_id"), F.lit(0).cast("bigint").alias("mark"), text.alias("rest"))
     rows = rows.withColumns({"length": F.length("rest"), "text_sha256": F.sha2("rest", 256)})
     done, width = [], FIRST_BYTES
     while True:

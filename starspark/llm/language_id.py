@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from starspark.llm.documents import bounded_sample, map_texts
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _PIECE = 1 << 18
 
 
@@ -46,7 +44,7 @@ class LanguageModel:
         """The most likely language of each text and its probability; ``und`` and 0 without letters."""
         names, scores = [], np.zeros(len(texts))
         for i, text in enumerate(texts):
-            if not self.languages or not _LETTER.search(text):
+            if not self.languages or not any(map(str.isalpha, text)):
                 names.append(UNDETERMINED)
                 continue
             counts = ngram_counts(text, len(self.log_likelihood))

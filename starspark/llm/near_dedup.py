@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,19 +54,20 @@ class NearDuplicates:
 def _signed(docs: DataFrame, how: NearDuplicates) -> DataFrame:
     """``doc_id``, the size and a 128-bit identity of its shingle set, and its registers."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, values, firsts in how.sets(batch["text"].tolist()):
+            for first, values, firsts in how.sets(batch["text"].to_pylist()):
                 size = np.diff(firsts)
                 sums = np.zeros((2, len(values) + 1), np.uint64)
                 np.cumsum(mix(values), out=sums[0, 1:])
                 np.cumsum(mix(values ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1, 1:])
                 identity = (sums[:, firsts[1:]] - sums[:, firsts[:-1]]).view(np.int64)
                 registers = signatures(values, firsts, how.registers)
-                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[first:first + len(size)], "size": size, "low": identity[0], "high": identity[1],
-                                    "registers": [r.tobytes() if n else None for r, n in zip(registers, size, strict=True)]})
+                kept = pa.array([r.tobytes() if n else None for r, n in zip(registers, size, strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][first:first + len(size)], *map(pa.array, (size, *identity)), kept],
+                                                 ["doc_id", "size", "low", "high", "registers"])
 
-    return docs.mapInPandas(run, "doc_id bigint, size bigint, low bigint, high bigint, registers binary")
+    return docs.mapInArrow(run, "doc_id bigint, size bigint, low bigint, high bigint, registers binary")
 
 
 def _candidates(classes: DataFrame, how: NearDuplicates) -> DataFrame:
@@ -158,7 +160,8 @@ def find_near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()
 
     Letters A to Z count as lower case. Documents are linked if 100 times their common shingles
     are at least ``percent`` times all their shingles. ``component_id`` is the smallest id
-    reachable over links. A text without words (null, empty) has no shingles and no links.
+    reachable over links. A text without words (null, empty) has no shingles and no links. A row
+    without an id gets the component of an equal set that has one, or else null, and null for ``kept``.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     signed = materialized(_signed(texts, how))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -111,11 +113,13 @@ def fit(docs: DataFrame, max_documents: int = 20_000, smoothing: float = 0.5) ->
 def find(text: str, model: RandomnessModel) -> list[Span]:
     """All secrets, by start, then kind as in ``KINDS``. A random string that a fixed pattern holds isn't repeated."""
     spans = list(fixed_patterns(text))
-    taken = [(s.start, s.end) for s in spans]
+    taken = sorted((s.start, s.end) for s in spans)
+    starts, reach = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
     for m in _CANDIDATE.finditer(text):
         string = m[0]
         if not (string.isalpha() or string.isdigit()) and any(c.isdigit() for c in string) and model.score(string) >= model.threshold:
-            if not any(start < m.end() and m.start() < end for start, end in taken):
+            before = bisect_left(starts, m.end())
+            if not before or reach[before - 1] <= m.start():
                 spans.append(Span("random", *m.span()))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 

@@ -18,11 +18,10 @@ from functools import cached_property
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from starspark.llm.documents import map_texts
 from starspark.llm.piece_cache import PieceCache
 from starspark.llm.words import groups
 
@@ -248,21 +247,20 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``token_ids`` and ``exact`` of every document.
 
     ``exact`` tells whether decoding the ids gives the text back. Null texts count as empty and
-    have no ids. ``model`` is a file that every executor has.
+    have no ids; repeated rows each give a row. ``model`` is a file that every executor has.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = load(model)
-        for batch in batches:
-            texts, doc_ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
-            for first, last in groups(texts):
-                ids, sizes = pieces.encode(texts[first:last])
-                each = np.split(ids.astype(np.int32), np.cumsum(sizes)[:-1])
-                yield pd.DataFrame({"doc_id": doc_ids[first:last], "n_tokens": sizes, "token_ids": each,
-                                    "exact": [pieces.decode(i) == t for i, t in zip(each, texts[first:last], strict=True)]})
-
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(run, "doc_id bigint, n_tokens bigint, token_ids array<int>, exact boolean")
+    def encode(texts: list[str]) -> dict:
+        pieces, counts, ids, exact = load(model), [], [], []
+        for first, last in groups(texts):
+            flat, sizes = pieces.encode(texts[first:last])
+            each = np.split(flat.astype(np.int32), np.cumsum(sizes)[:-1])
+            counts.append(sizes)
+            ids += each
+            exact += [pieces.decode(i) == t for i, t in zip(each, texts[first:last], strict=True)]
+        return {"n_tokens": np.concatenate(counts), "token_ids": ids, "exact": exact}
+
+    return map_texts(docs, encode, "n_tokens bigint, token_ids array<int>, exact boolean")
 
 
 def model_file(folder: str | None = None) -> str:

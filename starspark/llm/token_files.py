@@ -14,10 +14,12 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from starspark.llm.addressable_codes import AddressableCodes
@@ -105,22 +107,24 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
     ``tokenizer`` is a file that every executor has. Null texts count as empty.
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, TextEncoder(tokenizer))
         part, block, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            texts, doc_ids = batch["text"].tolist(), batch["doc_id"].to_numpy()
+            texts, doc_ids = batch["text"].to_pylist(), batch["doc_id"]
             for first, last in groups(texts):
                 ids, sizes = encoder.encode(texts[first:last])
                 ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
-                yield pd.DataFrame({"part": [part], "block": [block], "before": [before], "doc_ids": [doc_ids[first:last]], "sizes": [sizes],
-                                    "codes": [AddressableCodes.encode(ids).to_bytes()]})
+                row = {"part": [part], "block": [block], "before": [before], "doc_ids": pa.ListArray.from_arrays([0, last - first], doc_ids[first:last]),
+                       "sizes": [sizes], "codes": [AddressableCodes.encode(ids).to_bytes()]}
+                yield pa.RecordBatch.from_arrays([pa.array(row[f.name], f.type) for f in schema], schema=schema)
                 block, before = block + 1, before + len(ids)
 
+    schema = to_arrow_schema(StructType.fromDDL(BLOCK_SCHEMA))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     # Compression would put whole blocks between a reader and a token.
-    ordered.mapInPandas(encode, BLOCK_SCHEMA).write.option("compression", "none").parquet(path)
+    ordered.mapInArrow(encode, BLOCK_SCHEMA).write.option("compression", "none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -129,21 +133,22 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     The checksum covers the document's ids as little-endian unsigned 32-bit integers.
     """
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                ids = AddressableCodes.from_bytes(row.codes).decode().astype("<u4")
-                ends = np.cumsum(row.sizes)
-                starts = ends - row.sizes
-                yield pd.DataFrame({"doc_id": row.doc_ids, "start": row.before + starts, "n_tokens": row.sizes,
-                                    "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends, strict=True)]})
+            for k, before in enumerate(batch["before"].to_pylist()):
+                ids = AddressableCodes.from_bytes(batch["codes"][k].as_py()).decode().astype("<u4")
+                sizes = batch["sizes"][k].values.to_numpy()
+                ends = np.cumsum(sizes)
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends - sizes, ends, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch["doc_ids"][k].values, pa.array(before + ends - sizes), pa.array(sizes), pa.array(sums, pa.int64())],
+                                                 ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     # One row per written partition: few enough to sum in one task and to send to all.
     parts = blocks.groupBy("part").agg(F.sum(F.expr("aggregate(sizes, 0L, (a, x) -> a + x)")).alias("size"))
     offsets = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("offset"))
     placed = blocks.join(F.broadcast(offsets), "part").withColumn("before", F.col("before") + F.col("offset"))
-    return placed.select("before", "doc_ids", "sizes", "codes").mapInPandas(
+    return placed.select("before", "doc_ids", "sizes", "codes").mapInArrow(
         decode, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 

@@ -50,11 +50,12 @@ def _lower(text: str) -> bytes:
 def _terms(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
     """Hashes of each word and of its beginnings, one array per kind, and each text's first word.
 
-    A word repeated at once counts once, so that junk doesn't pass for emphasis.
+    A word repeated at once within its text counts once, so that junk doesn't pass for emphasis.
     """
     words, bounds, *begun = hash_words(texts, _LETTERS, BEGINNINGS)
     fresh = np.ones(len(words), bool)
     fresh[1:] = words[1:] != words[:-1]
+    fresh[bounds[bounds < len(words)]] = True
     return [kind[fresh] for kind in (words, *begun)], np.concatenate([[0], np.cumsum(fresh)])[bounds]
 
 
@@ -144,7 +145,7 @@ def _logistic_regression(x: np.ndarray, target: np.ndarray, ridge: float = 0.01)
     return weights
 
 
-def _mined_terms(texts: DataFrame, min_documents: int, max_terms: int) -> pd.DataFrame:
+def _mined_terms(texts: DataFrame, min_documents: int) -> pd.DataFrame:
     """Terms (``kind``, ``term``) that at least ``min_documents`` toxic documents use, and their ``ratio``.
 
     The ratio is that of a term's share of all words in toxic documents to that in others.
@@ -173,18 +174,18 @@ def _mined_terms(texts: DataFrame, min_documents: int, max_terms: int) -> pd.Dat
         return pd.DataFrame({"kind": [], "term": [], "ratio": []})
     ratio = F.col("toxic") / total["toxic"] / ((F.col("other") + 1) / (total["other"] + 1))
     return (counts.where(F.col("documents") >= min_documents).withColumn("ratio", ratio).where(F.col("ratio") >= RATIOS[0])
-            .orderBy(F.desc("toxic"), "kind", "term").limit(max_terms).select("kind", "term", "ratio").toPandas())
+            .orderBy("kind", "term").select("kind", "term", "ratio").toPandas())
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, min_documents: int = 4, max_terms: int = 20_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, min_documents: int = 4) -> ToxicityModel:
     """Learns from about ``max_documents`` rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    The lexicons hold the ``max_terms`` most frequent terms at most. Without toxic labels only the
-    list of insults and the patterns vote.
+    A term enters the lexicons from ``min_documents`` toxic documents on. Without toxic labels only
+    the list of insults and the patterns vote.
     """
     labelled = labelled_texts(docs, labels, "toxic", max_documents)
     half = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(2))
-    mined = _mined_terms(labelled.where(half == 0), min_documents, max_terms)
+    mined = _mined_terms(labelled.where(half == 0), min_documents)
     insults = np.unique(_terms([w.encode() for w in INSULTS])[0][0])
     terms, voter = [], []
     for kind in range(len(BEGINNINGS) + 1):

@@ -7,3 +7,9 @@ def table(spark):
     def make(rows):
         return spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id bigint, text string, size string, component int")
     return make
+
+
+@pytest.fixture(scope="session")
+def large_ids(table):
+    """A document with an id that floating-point numbers can't hold, beside one without an id."""
+    return table([((1 << 60) + 1, "Seven plain words that say nothing new."), (None, "Other words.")])

@@ -38,3 +38,18 @@ def test_insults_count_without_labels(spark, table):
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     scores = {r["doc_id"]: r["score"] for r in toxicity.score_documents(docs, model).collect()}
     assert scores[1] >= toxicity.REJECT > scores[2]
+
+
+def test_a_text_scores_alike_whatever_stands_before_it(spark, table):
+    docs = table([(1, "you stupid idiot"), (2, "a friendly text")])
+    model = toxicity.fit(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
+    texts = ["you idiot", "idiot", "", "idiot idiot", "Idiot!", "fine"]
+    alone = [model.hits([t])[0].tolist() for t in texts]
+    assert model.hits(texts).tolist() == alone and alone[1][-1] == alone[3][-1] == 1
+
+
+def test_scores_of_held_out_languages(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    known = spark.read.parquet(f"{folder}/documents.parquet").where("lang is not null").select("doc_id", "lang")
+    right = jobs.document_languages(spark, folder).where("held_out").join(known, "doc_id").agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("double"))).first()[0]
+    assert right >= 0.99

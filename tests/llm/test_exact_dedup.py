@@ -31,3 +31,9 @@ def test_dropping_keeps_columns_and_the_largest_id(table):
 def test_documents_without_an_id_are_dropped_only_as_copies(table):
     kept = drop_copies(table([(None, "a"), (None, "a"), (None, "b"), (1, "b"), (2, "c"), (None, "d"), (None, None)]))
     assert sorted((r["text"] or "", r["doc_id"]) for r in kept.collect()) == [("", None), ("a", None), ("b", 1), ("c", 2), ("d", None)]
+
+
+def test_different_texts_under_one_repeated_id_stay_apart(table):
+    start = "x" * 40
+    rows = [(1, "a" + start), (7, "a" + start), (2, "b" + start), (7, "b" + start)]
+    assert sorted((r["doc_id"], r["keep_id"], r["group_size"]) for r in find_copies(table(rows)).collect()) == [(1, 7, 2), (2, 7, 2), (7, 7, 2), (7, 7, 2)]
