@@ -147,11 +147,11 @@ def _parts(links: DataFrame) -> DataFrame:
     return connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
 
 
-def _apart(groups: DataFrame, sketches: DataFrame, parts: DataFrame, refused: DataFrame, how: SketchJoin) -> DataFrame:
+def _apart(groups: DataFrame, sketches: DataFrame, parts: DataFrame, refused: DataFrame, most: int, how: SketchJoin) -> DataFrame:
     """Pairs that may be linked and would connect parts of a group, enough of them to connect all that can be.
 
     ``parts`` names the part of each document that has links; ``refused`` has the pairs that the
-    full sets have ruled out. A large group is cut into pieces, and only documents outside the
+    full sets have ruled out. A document gives ``most`` pairs at most with each part. A large group is cut into pieces, and only documents outside the
     part of its smallest id ask all pieces.
     """
     members = groups.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
@@ -183,9 +183,9 @@ def _apart(groups: DataFrame, sketches: DataFrame, parts: DataFrame, refused: Da
             differing = np.bitwise_count(blocks[near] ^ blocks[i]).sum(axis=1, dtype=np.int64)
             near = near[differing * (100 + how.percent) <= (size[near] + size[i]) * (100 - how.percent)]
             near = near[~np.isin(ids[near], table["refused"][i].as_py() or [])]
-            # One pair for each part in reach; they count as connected from here on.
-            _, first = np.unique(part[near], return_index=True)
-            found += [(ids[i], j) for j in ids[near[first]]]
+            # A few pairs for each part in reach; the parts count as connected from here on.
+            near = near[np.argsort(part[near], kind="stable")]
+            found += [(ids[i], j) for j in ids[near[np.arange(len(near)) - np.searchsorted(part[near], part[near]) < most]]]
             part[np.isin(part, part[near])] = part[i]
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
@@ -218,9 +218,11 @@ def join_similar(docs: DataFrame, how: SketchJoin = SketchJoin()) -> DataFrame:
     known, groups, hubs, sketches = _candidates(texts, how)
     links = refused = known.selectExpr("doc_id AS a", "doc_id AS b").limit(0)
     pairs = materialized(_possible(hubs, sketches, how).distinct())
-    pairs = materialized(pairs.unionAll(_apart(groups, sketches, _parts(pairs), refused, how)))
+    pairs = materialized(pairs.unionAll(_apart(groups, sketches, _parts(pairs), refused, 2, how)))
+    most = 2
     while not pairs.isEmpty():
         decided = _decided(texts, pairs, how)
+        most *= 16  # where sketches misled once they may do so often, which must not take a round each
         no = decided.where("NOT linked").select("a", "b")
         # Groups were searched as if all pairs were linked, so a refused pair reopens all groups of its part.
         assumed = _parts(links.unionAll(pairs))
@@ -228,6 +230,6 @@ def join_similar(docs: DataFrame, how: SketchJoin = SketchJoin()) -> DataFrame:
         open_keys = groups.join(reopened, "doc_id", "left_semi").select("key").distinct()
         links = materialized(links.unionAll(decided.where("linked").select("a", "b")))
         refused = materialized(refused.unionAll(no).unionAll(no.select("b", "a")))
-        pairs = materialized(_apart(groups.join(open_keys, "key", "left_semi"), sketches, _parts(links), refused, how))
+        pairs = materialized(_apart(groups.join(open_keys, "key", "left_semi"), sketches, _parts(links), refused, most, how))
     parts = _parts(links).withColumnRenamed("doc_id", "class_id")
     return known.join(parts, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("part", "class_id").alias("component_id"))
