@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import repeat
 
 import numpy as np
 
@@ -32,13 +33,16 @@ class PieceCache:
         """The ids of all texts in one array, and the number of ids of each; the texts have ``counts`` of the pieces each."""
         if len(self.places) > self.most:
             self._forget_half()
-        if new := list(set(pieces).difference(self.places)):
-            new, ids, sizes = self.encode(new)
+        at = np.fromiter(map(self.places.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            unseen = [pieces[i] for i in missing.tolist()]
+            new, ids, sizes = self.encode(list(set(unseen)))
             self.places.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new)), strict=True))
             self.firsts = np.concatenate([self.firsts, len(self.flat) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.flat = np.concatenate([self.flat, ids.astype(np.uint32)])
-        at = np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
+            at[missing] = np.fromiter(map(self.places.__getitem__, unseen), np.int64, len(unseen))
         sizes = self.sizes[at]
         ends = np.cumsum(sizes)
         ids = self.flat[np.repeat(self.firsts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]

@@ -11,6 +11,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starspark.llm.addressable_codes import AddressableCodes
 from starspark.llm.piece_cache import PieceCache
@@ -29,7 +31,8 @@ from starspark.session import shared_folder
 
 # A space between two other characters always begins a token, so texts can be cut before it.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_UNEVEN = re.compile(r"\s | \s")
+#: All white space but the space.
+_WHITE = [chr(i) for i in range(0x3001) if chr(i).isspace() and i != 32]
 #: Begins pieces that no space precedes. It is white space, so no other piece can begin with it.
 MARK = "\u3000"
 #: How the tokenizer's vocabulary writes a space.
@@ -46,7 +49,7 @@ def pieces(text: str) -> list[str]:
 
     The space before a piece is left out; a piece without one before it gets a ``MARK`` instead.
     """
-    if _UNEVEN.search(text):
+    if "  " in text or text[:1] == " " or any(c in text and (" " + c in text or c + " " in text) for c in _WHITE):
         return [p[1:] if p[:1] == " " and not p[1:2].isspace() and p[1:] else MARK + p for p in _CUT.split(text)]
     found = text.split(" ")
     found[0] = MARK + found[0]
@@ -66,17 +69,28 @@ class TextEncoder:
             self.begins[i] = token[0] == SPACE
         self.cache = PieceCache(self._encode)
 
-    def _tokens(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    @cached_property
+    def of_letters(self) -> Tokenizer:
+        """Gives the same ids for words of letters only, without looking for other borders than spaces."""
+        if any(SPACE in token.lstrip(SPACE) for token in self.tokenizer.get_vocab()):
+            return self.tokenizer  # a token could reach across two words
+        plain = Tokenizer.from_str(self.tokenizer.to_str())
+        plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return plain
+
+    def _tokens(self, texts: list[str], letters: bool = False) -> list[np.ndarray]:
+        tokenizer = self.of_letters if letters else self.tokenizer
+        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode(self, new: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Encodes most pieces many at a time: after a space, each begins with the only token that has one."""
         alone = [p for p in new if not p or p[0] == MARK or " " in p or p[-1].isspace()]
         joined = list(set(new).difference(alone)) if alone else new
+        words = list(filter(str.isalpha, joined))
+        others = list(set(joined).difference(words))
         done, ids, sizes = [], [], []
-        for i in range(0, len(joined), PIECES_PER_CALL):
-            some = joined[i:i + PIECES_PER_CALL]
-            found, = self._tokens([" " + " ".join(some)])
+        for some in (part[i:i + PIECES_PER_CALL] for part in (words, others) for i in range(0, len(part), PIECES_PER_CALL)):
+            found, = self._tokens([" " + " ".join(some)], some[0].isalpha())
             firsts = np.flatnonzero(self.begins[found])
             if len(firsts) == len(some) and not firsts[0]:
                 done += some
