@@ -159,7 +159,7 @@ def _apart(groups: DataFrame, sketches: DataFrame, parts: DataFrame, refused: Da
                                        F.expr("bit_xor(xxhash64(doc_id))").alias("low"), F.expr("bit_xor(xxhash64(doc_id, 1))").alias("high"),
                                        F.min(F.struct("doc_id", "part"))["part"].alias("settled"))
     # Similar documents share several blocks; groups of the same members are compared once.
-    once = state.where("least < most AND size > 2").groupBy("size", "low", "high").agg(F.min("key").alias("key"), F.first("settled").alias("settled"))
+    once = state.where("least < most").groupBy("size", "low", "high").agg(F.min("key").alias("key"), F.first("settled").alias("settled"))
     members = members.join(once, "key").withColumn("asks", F.col("part") != F.col("settled"))
     asking = members.where("asks").groupBy("key").agg(F.ceil(F.count("*") / how.piece).alias("cuts"))
     members = members.join(asking, "key").withColumn("pieces", F.ceil(F.col("size") / how.piece))
@@ -169,6 +169,7 @@ def _apart(groups: DataFrame, sketches: DataFrame, parts: DataFrame, refused: Da
     ask = f"transform(sequence(0L, pieces - 1), p -> named_struct('cut', {cut}, 'piece', p, 'asks', true))"
     placed = members.select("key", "band", "doc_id", "part", F.expr(f"explode(if(asks, concat({ask}, {answer}), {answer}))").alias("place"))
     ruled_out = refused.groupBy(F.col("a").alias("doc_id")).agg(F.collect_set("b").alias("refused"))
+    sketches = _of_ids(sketches, members.selectExpr("doc_id AS a", "doc_id AS b"))
     rows = placed.join(sketches.select("doc_id", "band", "size", "blocks"), ["doc_id", "band"]).join(ruled_out, "doc_id", "left")
     rows = rows.select("key", "place.*", "doc_id", "part", "size", "blocks", "refused")
 
@@ -194,7 +195,7 @@ def _apart(groups: DataFrame, sketches: DataFrame, parts: DataFrame, refused: Da
 
 
 def _candidates(texts: DataFrame, how: SketchJoin) -> tuple[DataFrame, ...]:
-    """The class of each document, the groups of classes, their pairs with a group's smallest id, and the sketches of all these."""
+    """The class of each document, groups of three and more classes, all pairs with a group's smallest id, and the sketches of these."""
     signed = materialized(_signed(texts, how))
     classes = signed.where("size > 0").groupBy("low", "high", "size").agg(F.min("doc_id").alias("class_id"))
     known = materialized(signed.drop("sketches").join(classes, ["low", "high", "size"], "left")
@@ -204,7 +205,9 @@ def _candidates(texts: DataFrame, how: SketchJoin) -> tuple[DataFrame, ...]:
                           .join(known.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi"))
     hubs = materialized(groups.where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"), "band").distinct())
     sketches = _of_ids(signed, hubs).select("doc_id", "size", F.inline("sketches")).dropDuplicates(["doc_id", "band"])
-    return known, groups, hubs, materialized(sketches)
+    # In a group of two, the pair with the smallest id is the only one.
+    large = groups.groupBy("key").agg(F.count("*").alias("size")).where("size > 2").select("key")
+    return known, materialized(groups.join(large, "key", "left_semi").drop("hub")), hubs, materialized(sketches)
 
 
 def join_similar(docs: DataFrame, how: SketchJoin = SketchJoin()) -> DataFrame:
@@ -224,6 +227,9 @@ def join_similar(docs: DataFrame, how: SketchJoin = SketchJoin()) -> DataFrame:
         decided = _decided(texts, pairs, how)
         most *= 16  # where sketches misled once they may do so often, which must not take a round each
         no = decided.where("NOT linked").select("a", "b")
+        if no.isEmpty():
+            links = links.unionAll(pairs)
+            break
         # Groups were searched as if all pairs were linked, so a refused pair reopens all groups of its part.
         assumed = _parts(links.unionAll(pairs))
         reopened = assumed.join(assumed.join(no.selectExpr("a AS doc_id"), "doc_id").select("part").distinct(), "part", "left_semi")
