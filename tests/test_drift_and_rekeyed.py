@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from starspark.plans import drift, loads, rekeyed, validation
-from tests.landing import T1, golden_tables, write_landing
+from tests.landing import T1, T2, golden_tables, write_landing
 from tests.refresh_model import OPEN, Model
 
 
@@ -92,6 +92,15 @@ def test_rekeyed_members(spark, folder):
     assert set(found) == expected
 
 
+def test_members_that_changed_their_id(spark, scratch):
+    # The made-up shop gives three members new ids in its second extract; two of them keep nearly their names.
+    tables = golden_tables()
+    tables["customer_extracts"] += [(20, 1, T1, "Meyer & Sons Trading", 1), (21, 2, T2, "MEYER  & Son's Trading", 1), (22, 1, T1, "Quite another name", 1)]
+    tables["stock_item_extracts"] += [(200, 1, T1, "Ba\u0301lint mug"), (201, 2, T2, "B\u00e1lint mug"), (202, 2, T2, "Balint mugs")]
+    found = {tuple(r) for r in rekeyed.rekeyed_members(spark, write_landing(spark, scratch, tables)).collect()}
+    assert found == {("customer", 20, 21, 2, "Meyer & Sons Trading", "MEYER  & Son's Trading", 1), ("product", 200, 201, 2, "Ba\u0301lint mug", "B\u00e1lint mug", 0)}
+
+
 def test_names_within_the_allowed_edits_share_a_part():
     rng = random.Random(8)
     for length in [*range(1, 45), 99, 100, 101, 255]:
