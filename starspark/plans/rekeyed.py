@@ -64,35 +64,56 @@ def opened_parts(name: str) -> set[str]:
     return keys
 
 
-def _keyed(members: DataFrame, opened: bool) -> DataFrame:
-    """``members`` (id, extract_no, name) with ``plain`` and one row per ``part``."""
+def _with_plain(members: DataFrame) -> DataFrame:
+    """``members`` (id, extract_no, name) with ``plain``, the name as it is compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            plain = [plain_name(n) for n in batch["name"].to_pylist()]
-            parts = [sorted(opened_parts(p) if opened else closed_parts(p)) for p in plain]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("id", "extract_no", "name")), pa.array(plain, pa.string()), pa.array(parts, pa.list_(pa.string()))],
-                                             ["id", "extract_no", "name", "plain", "parts"])
+            plain = pa.array([plain_name(n) for n in batch["name"].to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, plain], [*batch.schema.names, "plain"])
 
-    rows = members.select("id", "extract_no", "name").mapInArrow(run, "id bigint, extract_no int, name string, plain string, parts array<string>")
-    return rows.select("*", F.explode("parts").alias("part")).drop("parts")
+    return members.select("id", "extract_no", "name").mapInArrow(run, "id bigint, extract_no int, name string, plain string")
 
 
-def likely_rekeyed(wh: Warehouse, spec: DimensionSpec, times: DataFrame) -> DataFrame:
-    """Pairs of one member closed and another one opened at the same refresh, with at most one edit for ten characters.
+def _parts_of_names(members: DataFrame, opened: bool) -> DataFrame:
+    """One row per ``extract_no``, different ``plain`` name and ``part``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):  # a long name has thousands of parts
+                parts = pa.array(sorted((opened_parts if opened else closed_parts)(batch["plain"][row].as_py())), pa.string())
+                at = pa.array([row] * len(parts), pa.int64())
+                yield pa.RecordBatch.from_arrays([batch["extract_no"].take(at), batch["plain"].take(at), parts], ["extract_no", "plain", "part"])
+
+    return members.select("extract_no", "plain").distinct().mapInArrow(run, "extract_no int, plain string, part string")
+
+
+def moved_members(wh: Warehouse, spec: DimensionSpec, times: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members (id, extract_no, name) that a refresh closed for good, and those that it opened.
 
-    ``times`` has the ``extracted_at`` of each ``extract_no``.
+    Only refreshes that closed members count: the first one opens nearly all and closes none.
     """
     dim, name = wh.table(spec.table), next(a for a in spec.attributes if a in spec.hashed)
     version = F.struct("valid_from", spec.surrogate_key, "valid_to", F.col(name).alias("name"))
     members = dim.groupBy(F.col(spec.business_key).alias("id")).agg(F.min(version).alias("first"), F.max(version).alias("last"))
-    left = members.select("id", "last.name", F.col("last.valid_to").alias("extracted_at")).join(times, "extracted_at")
-    came = members.select("id", "first.name", F.col("first.valid_from").alias("extracted_at")).join(times, "extracted_at")
-    old, new = (side.select("extract_no", "part", *[F.col(c).alias(f"{kind}_{c}") for c in ("id", "name", "plain")])
-                for kind, side in (("old", _keyed(left, False)), ("new", _keyed(came, True))))
-    pairs = old.join(new, ["extract_no", "part"]).where("old_id <> new_id").drop("part").distinct()
+    left = members.select("id", "last.name", F.col("last.valid_to").alias("extracted_at")).join(F.broadcast(times), "extracted_at")
+    came = members.select("id", "first.name", F.col("first.valid_from").alias("extracted_at")).join(F.broadcast(times), "extracted_at")
+    return left, came.join(F.broadcast(left.select("extract_no").distinct()), "extract_no", "left_semi")
+
+
+def likely_rekeyed(wh: Warehouse, spec: DimensionSpec, times: DataFrame) -> DataFrame:
+    """Pairs of one member closed and another one opened at the same refresh, with at most one edit for ten characters.
+
+    ``times`` has the ``extracted_at`` of each ``extract_no``. Different names are compared once,
+    however many members have them.
+    """
+    left, came = map(_with_plain, moved_members(wh, spec, times))
+    old, new = (_parts_of_names(side, opened).withColumnRenamed("plain", f"{kind}_plain")
+                for kind, side, opened in (("old", left, False), ("new", came, True)))
+    pairs = old.join(new, ["extract_no", "part"]).drop("part").distinct()
     allowed = f"greatest(length(old_plain), length(new_plain)) div {CHARACTERS_PER_EDIT}"
-    return (pairs.withColumn("edits", F.levenshtein("old_plain", "new_plain")).where(f"edits <= {allowed}")
-            .select(F.lit(spec.name).alias("dimension"), "old_id", "new_id", "extract_no", "old_name", "new_name", "edits"))
+    near = pairs.withColumn("edits", F.expr(f"levenshtein(old_plain, new_plain, CAST({allowed} AS INT))")).where("edits >= 0")
+    for kind, side in (("old", left), ("new", came)):
+        near = near.join(side.select("extract_no", *[F.col(c).alias(f"{kind}_{c}") for c in ("id", "name", "plain")]), ["extract_no", f"{kind}_plain"])
+    return near.where("old_id <> new_id").select(F.lit(spec.name).alias("dimension"), "old_id", "new_id", "extract_no", "old_name", "new_name", "edits")
 
 
 def rekeyed_members(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from starspark.plans import drift, loads, rekeyed, validation
+from starspark.specs import SPECS
 from tests.landing import T1, T2, golden_tables, write_landing
 from tests.refresh_model import OPEN, Model
 
@@ -127,3 +128,13 @@ def test_faults_of_members_and_facts_are_reported_together(spark, scratch):
     wh, _ = loads.replayed(spark, landing)
     failed = next(e for e in loads.phase_entries(wh, "populate") if e["extract_no"] == 1)
     assert not failed["ok"] and failed["tables"] == loads.previous_state(wh, failed)["tables"]
+
+
+def test_only_refreshes_that_closed_members_are_searched(spark, scratch):
+    # The made-up shop opens most members in its first extract, which closes none.
+    landing = write_landing(spark, scratch, golden_tables())
+    wh, _ = loads.replayed(spark, landing)
+    times = spark.createDataFrame(loads.extract_clock(spark, landing), "extract_no int, extracted_at timestamp_ntz")
+    for spec in SPECS:
+        left, came = rekeyed.moved_members(wh, spec, times)
+        assert {r.extract_no for r in came.collect()} <= {r.extract_no for r in left.collect()}
