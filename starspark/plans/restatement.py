@@ -3,8 +3,9 @@
 A fact points at the versions that were current when it was loaded. An order that landed late, or a
 line that waited for a missing member, is thereby booked under names that came after it. Here each
 version is given the order dates for which it speaks, so that every fact meets exactly one version
-of each of its members. The dates' bounds are a condition of the join on the member's id, which
-adaptive execution splits where one member has many sales.
+of each of its members. The versions of a member are few, so they are joined with each other first:
+a fact then meets them by the key it was loaded with, and the dates' bounds are a condition of that
+join. Adaptive execution splits it where one member has many sales.
 """
 
 from __future__ import annotations
@@ -40,11 +41,12 @@ def restated_sales(wh: Warehouse) -> DataFrame:
     rows = facts.withColumn("date", F.expr("make_date(date_key div 10000, date_key div 100 % 100, date_key % 100)"))
     for spec in SPECS:
         dim = wh.table(spec.table)
-        loaded = dim.select(spec.surrogate_key, spec.business_key, *([F.col("customer_category_name").alias("loaded_category_name")] if spec is CUSTOMER else []))
+        loaded = dim.select(F.col(spec.surrogate_key).alias("loaded"), F.col(spec.business_key).alias("member"),
+                            *([F.col("customer_category_name").alias("loaded_category_name")] if spec is CUSTOMER else []))
         dated = versions_by_date(dim, spec).select(F.col(spec.business_key).alias("member"), F.col(spec.surrogate_key).alias(f"dated_{spec.name}"),
                                                    *spec.attributes, "from_date", "to_date")
-        speaks = (F.col("member") == F.col(spec.business_key)) & F.expr("(from_date IS NULL OR from_date <= date) AND (to_date IS NULL OR date < to_date)")
-        rows = rows.join(loaded, spec.surrogate_key).join(dated, speaks).drop("member", "from_date", "to_date", spec.business_key)
+        speaks = (F.col("loaded") == F.col(spec.surrogate_key)) & F.expr("(from_date IS NULL OR from_date <= date) AND (to_date IS NULL OR date < to_date)")
+        rows = rows.join(loaded.join(dated, "member").drop("member"), speaks).drop("loaded", "from_date", "to_date")
     restated = " OR ".join(f"{s.surrogate_key} <> dated_{s.name}" for s in SPECS)
     return rows.select("order_line_id", "date", "customer_name", "customer_category_name", "employee_full_name", "product_name",
                        "loaded_category_name", "sales", F.expr(restated).alias("restated"))

@@ -158,3 +158,17 @@ def test_returning_values_form_a_new_state_and_repeats_add_nothing(spark):
     versions = spark.createDataFrame(made_up * 2, "order_line_id bigint, order_id bigint, stock_item_id bigint, quantity int, unit_price decimal(18,2), extract_no int")
     found = sorted((r.valid_from, r.valid_to, r.quantity, int(r.sales_change)) for r in line_history.line_states(versions, times).collect())
     assert found == [(day(1), day(4), 2, 10), (day(4), day(5), 3, 5), (day(5), OPEN, 2, -5)]
+
+
+def test_joins_by_date_can_be_split_where_a_member_has_many_sales(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = restatement.restate_sales_at_order_date(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    place = lambda line: len(line) - len(line.lstrip(" :+-"))
+    joins = [i for i, line in enumerate(plan) if "SortMergeJoin" in line and "from_date" in line]
+    assert len(joins) == 3
+    for i in joins:
+        below = [k for k in range(i + 1, len(plan)) if place(plan[k]) == place(plan[i]) + 3 and all(place(x) > place(plan[i]) for x in plan[i + 1:k])]
+        assert len(below) == 2 and all("Sort " in plan[k] and "Exchange hashpartitioning" in plan[k + 1] for k in below), "\n".join(plan)
