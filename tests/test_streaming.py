@@ -123,3 +123,8 @@ def test_two_streams_in_any_order_with_a_restart(spark, data_dir):
     stream_both(spark, members, headers, lines, root)
     load_arrivals(store, members, spark.range(0), 0)
     assert Warehouse(spark, root).state()["seq"] == seq
+
+
+def test_mirror_files_are_compressed_well(spark, data_dir, scratch):
+    mirror = merge_extracts(spark, f"{data_dir}/sf0.001", scratch, [1, 2])
+    assert mirror.inputFiles() and all(".zstd." in name for name in mirror.inputFiles())
