@@ -108,14 +108,15 @@ def latest_line_versions(
     """Per order line, its version with the greatest extract_no in ``(after, upto]``.
 
     One aggregation keyed by ``order_line_id``; rows with equal id and extract_no
-    are identical, so taking the greatest ``(extract_no, values)`` is exact.
+    are identical, so taking the greatest ``(extract_no, values)`` is exact. Few lines have two
+    versions, so grouping each file before the shuffle would only sort its rows.
     """
     if upto is not None:
         lines = lines.filter(F.col("extract_no") <= F.lit(upto))
     if after is not None:
         lines = lines.filter(F.col("extract_no") > F.lit(after))
     return (
-        lines.groupBy("order_line_id")
+        lines.repartition("order_line_id").groupBy("order_line_id")
         .agg(F.max(F.struct("extract_no", *LINE_VALUES)).alias("v"))
         .select("order_line_id", "v.*")
     )
