@@ -60,6 +60,6 @@ def fact_rows(resolved: DataFrame, start_key: int) -> DataFrame:
     """Fact rows with ``fact_sales_key`` = start_key+1.. in order_line_id order."""
     if "sales" not in resolved.columns:
         resolved = sales_measures(resolved)
-    keyed = number_rows(resolved, ["order_line_id"], "fact_sales_key", start_key)
+    keyed = number_rows(resolved.select(*FACT_COLUMNS[1:]), ["order_line_id"], "fact_sales_key", start_key)
     return keyed.select(*FACT_COLUMNS)
 

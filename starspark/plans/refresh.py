@@ -51,6 +51,9 @@ CLASSIFICATION_METRICS = {
     "log_insert": "log_insert",
 }
 
+#: As many keys (1 MB) may be sent to all executors, so that the rows of a lookup needn't be shuffled.
+BROADCAST_KEYS = 1 << 17
+
 
 def phase_checks(spec: DimensionSpec, phase: str) -> list[tuple[str, str, list]]:
     """(table, flag, checks) of the rows a phase writes, read off a classification.
@@ -353,7 +356,7 @@ class Refresher:
             tasks.append(lambda: report.__setitem__(
                 "dates_added", self.extend_calendar(extract_no, through, state, tag)))
             tasks.append(lambda: staged.__setitem__(
-                "lines", stage_line_candidates(wh, self._arrivals(extract_no, through, state), state, tag)))
+                "lines", line_candidates(wh, self._arrivals(extract_no, through, state), state)))
         in_parallel(tasks)
         for table, part, path in sorted(appends):
             tables[table][part].append(path)
@@ -429,62 +432,64 @@ def load_lines(wh: Warehouse, arrivals: DataFrame, headers: DataFrame, state: di
     ``loadable``, ``pending`` and ``violations``; nothing is appended when
     ``violations`` is non-zero.
     """
-    return resolve_and_append(wh, stage_line_candidates(wh, arrivals, state, tag), headers, state, tag, audit)
+    return resolve_and_append(wh, line_candidates(wh, arrivals, state), headers, state, tag, audit)
 
 
-def stage_line_candidates(wh: Warehouse, arrivals: DataFrame, state: dict, tag: str) -> tuple[str, dict]:
-    """Stage the lines that may load now: pending plus arrived, latest version per line.
+def line_candidates(wh: Warehouse, arrivals: DataFrame, state: dict) -> tuple[DataFrame, dict]:
+    """The lines that may load now: pending plus arrived, latest version per line.
 
-    Independent of the dimensions, so it can run while their new rows are
-    written. Returns the staged path and the id ranges of the candidates, which
-    later let the fact and header lookups skip folders and row groups.
+    Also returns how many rows they come from and their id ranges, which later let the fact and
+    header lookups skip folders and row groups.
     """
     arrivals = arrivals.select("order_line_id", "extract_no", *LINE_VALUES)
-    latest = (
-        wh.table("pending_lines", state).withColumn("arrived", F.lit(False))
-        .unionByName(arrivals.withColumn("arrived", F.lit(True)))
-        .groupBy("order_line_id")
-        .agg(F.max(F.struct("extract_no", *LINE_VALUES)).alias("v"), F.max("arrived").alias("arrived"))
-        .select("order_line_id", "v.*", "arrived")
-    )
+    versions = (wh.table("pending_lines", state).withColumn("arrived", F.lit(False))
+                .unionByName(arrivals.withColumn("arrived", F.lit(True))))
     # A line that only waited has no fact, so arrivals alone bound the lookup of loaded lines.
-    metrics = {"n": "count(1)", "arrived": "count_if(arrived)",
-               "line_lo": "min(if(arrived, order_line_id, NULL))", "line_hi": "max(if(arrived, order_line_id, NULL))",
-               "order_lo": "min(order_id)", "order_hi": "max(order_id)"}
-    return wh.write(latest, f"runs/{tag}/line_candidates", metrics=metrics)
+    ranges = versions.selectExpr(
+        "count(1) AS n", "count_if(arrived) AS arrived", "min(if(arrived, order_line_id, NULL)) AS line_lo",
+        "max(if(arrived, order_line_id, NULL)) AS line_hi", "min(order_id) AS order_lo", "max(order_id) AS order_hi").first().asDict()
+    # Nearly every line has one version, so grouping before the shuffle would only sort each file's rows.
+    latest = (versions.repartition("order_line_id").groupBy("order_line_id")
+              .agg(F.max(F.struct("extract_no", *LINE_VALUES)).alias("v"))
+              .select("order_line_id", "v.*"))
+    return latest, ranges | {"versions": versions}
 
 
 def _within(col: str, lo: int, hi: int):
     return (F.col(col) >= F.lit(lo)) & (F.col(col) <= F.lit(hi))
 
 
-def resolve_and_append(wh: Warehouse, staged: tuple[str, dict], headers: DataFrame, state: dict, tag: str,
+def _of_few(rows: DataFrame, keys: DataFrame, n: int) -> DataFrame:
+    """``rows`` that have one of the ``n`` ``keys``, if these are few enough to be sent to them; else all rows."""
+    return rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi") if n <= BROADCAST_KEYS else rows
+
+
+def resolve_and_append(wh: Warehouse, candidates: tuple[DataFrame, dict], headers: DataFrame, state: dict, tag: str,
                        audit: dict) -> dict:
-    """Attach headers and current surrogate keys to staged candidates; append the loadable.
+    """Attach headers and current surrogate keys to the candidates; append the loadable.
 
     Lines already loaded are dropped first (edits of loaded lines are ignored).
     The fact table is probed only in folders whose recorded id range meets the
-    candidates' range, with the range pushed into the scan, through a semi join
-    the planner broadcasts when the candidates are few. The loadable lines are
+    candidates' range, with the range pushed into the scan. The loadable lines are
     appended; the others become the new pending set, since candidates are staged
     split by whether they load.
     """
     tables, counters = state["tables"], state["counters"]
-    path, ranges = staged
-    latest = wh.read_path(path)
-    candidates = latest.drop("arrived")
+    candidates, ranges = candidates
+    versions = ranges["versions"]
     if ranges["arrived"]:
         line_lo, line_hi = ranges["line_lo"], ranges["line_hi"]
         stats = state.setdefault("stats", {})
         folders = [f for f in wh.folders("fact_sales", state)
                    if f not in stats or (stats[f][0] <= line_hi and stats[f][1] >= line_lo)]
-        facts = wh.read(folders, "fact_sales").select("order_line_id").filter(_within("order_line_id", line_lo, line_hi))
-        loaded = facts.join(latest.where("arrived").select("order_line_id"), "order_line_id", "left_semi")
-        candidates = candidates.join(loaded, "order_line_id", "left_anti")
+        if folders:
+            facts = wh.read(folders, "fact_sales").select("order_line_id").filter(_within("order_line_id", line_lo, line_hi))
+            loaded = _of_few(facts, versions.where("arrived").select("order_line_id"), ranges["arrived"])
+            candidates = candidates.join(loaded, "order_line_id", "left_anti")
     if ranges["n"]:
         headers = headers.filter(_within("order_id", ranges["order_lo"], ranges["order_hi"]))
     headers = (
-        headers.join(candidates.select("order_id").distinct(), "order_id", "left_semi")
+        _of_few(headers, versions.select("order_id"), ranges["n"])
         .select("order_id", "customer_id", "salesperson_person_id", "order_date")
         .distinct()
     )

@@ -4,8 +4,9 @@ import pytest
 
 from starspark.plans import queries, validation
 from starspark.plans.loads import replayed
+from starspark.plans.refresh import line_candidates
 from starspark.sources.extracts import read_extracts
-from starspark.sources.members import member_source
+from starspark.sources.members import latest_line_versions, member_source
 from starspark.specs import SPECS
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -44,3 +45,11 @@ def test_extract_filter_and_columns_reach_the_scan(spark, data_dir):
         pushed = text.split("PushedFilters: [")[1].split("]")[0]
         assert "EqualTo(extract_no,3)" in pushed, text
         assert "extracted_at" not in text.split("ReadSchema")[1].split("\n")[0], text
+
+
+def test_lines_are_grouped_only_after_the_shuffle(spark, data_dir):
+    lines = read_extracts(spark, f"{data_dir}/sf0.001").order_lines
+    wh, _ = replayed(spark, f"{data_dir}/sf0.001")
+    for latest in (latest_line_versions(lines), line_candidates(wh, lines, wh.state())[0]):
+        above, below = plan_text(latest).split("Exchange hashpartitioning(order_line_id", 1)
+        assert "Aggregate" in above and "Aggregate" not in below, above + below
