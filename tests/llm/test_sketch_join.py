@@ -4,7 +4,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starspark.llm.sketch_join import SketchJoin, _sketches, join_similar
+from starspark.llm import components
+from starspark.llm.sketch_join import FOLD, SketchJoin, _folded, _sketches, join_similar
 from starspark.llm.words import shingle_sets
 
 
@@ -68,3 +69,21 @@ def test_sketches_differ_in_no_more_bits_than_the_sets_and_linked_sets_share_a_b
 def test_empty_table_and_rows_without_an_id(table):
     assert join_similar(table([])).collect() == []
     assert [tuple(r) for r in join_similar(table([(None, "a"), (5, "a")])).collect()] == [(5, 1, 5)]
+
+
+def test_folded_sketches_are_smaller_and_differ_in_no_more_bits_than_the_sets():
+    how, rng = SketchJoin(words=1), random.Random(5)
+    for size in (10, 30, 100, 1000):
+        texts = [" ".join(f"x{i}" if i in changed else str(i) for i in range(size)) for changed in ((), rng.sample(range(size), size // 10))]
+        (_, values, firsts), = shingle_sets(texts, 1)
+        owner, _, begins, blocks = _sketches(values, firsts, how)
+        at, bits = _folded(begins, blocks)
+        assert np.array_equal(np.diff(at), -(-np.diff(begins) // FOLD))
+        one, two = (bits[at[k]:at[k + 1]] for k in (int(np.argmax(owner == 0)), int(np.argmax(owner == 1))))
+        assert 0 < np.bitwise_count(one ^ two).sum() <= 2 * (size // 10)
+
+
+def test_a_graph_of_stars_takes_no_rounds(spark, monkeypatch):
+    monkeypatch.setattr(components, "_large_star", None)
+    edges = spark.createDataFrame([(1, 2), (3, 1), (3, 1), (7, 5), (9, 9)], "a bigint, b bigint")
+    assert sorted(map(tuple, components.connected_components(edges).collect())) == [(1, 1), (2, 1), (3, 1), (5, 5), (7, 5)]
