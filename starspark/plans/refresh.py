@@ -36,7 +36,7 @@ from starspark.operators import quality, scd2
 from starspark.operators.changes import classify, with_member_hash
 from starspark.operators.dates import calendar_attributes, span_days
 from starspark.operators.facts import LINE_KEYS, fact_rows, sales_measures
-from starspark.plans.warehouse import ConcurrentPublish, Warehouse, new_tag
+from starspark.plans.warehouse import ConcurrentPublish, Warehouse, new_tag, sorting_less
 from starspark.sources.extracts import Extracts, extract_times
 from starspark.sources.members import LINE_VALUES, member_source
 from starspark.specs import SPECS, DimensionSpec
@@ -507,7 +507,8 @@ def resolve_and_append(wh: Warehouse, candidates: tuple[DataFrame, dict], header
         "pending": "count_if(NOT loadable)",
         "violations": f"count_if(loadable AND {quality.violating(fact_checks())})",
     }
-    path, counts = wh.write(resolved, f"runs/{tag}/fact_candidates", partition_by="loadable", metrics=metrics)
+    with sorting_less(resolved.sparkSession):
+        path, counts = wh.write(resolved, f"runs/{tag}/fact_candidates", partition_by="loadable", metrics=metrics)
     audit["fact_candidates"] = path
     if counts["violations"]:
         return counts

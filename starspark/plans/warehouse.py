@@ -29,7 +29,8 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +92,22 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+@contextmanager
+def sorting_less(spark: SparkSession) -> Iterator[None]:
+    """Spares large writes sorts that would spill: tasks write two partition folders side by side, and
+    joins build hash tables where each partition of the smaller side is small enough."""
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": "2",
+                "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 class Warehouse:
     """A warehouse rooted at ``root`` on any Hadoop-compatible file system."""
 

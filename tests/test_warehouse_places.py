@@ -106,3 +106,26 @@ def test_restated_sales_add_up_to_all_facts(spark, shop):
     assert sum(r["line_count"] for r in found) == wh.count("fact_sales")
     assert sum(r["sales"] for r in found) == wh.table("fact_sales").agg({"sales": "sum"}).first()[0]
     assert {(r["booked_category"], r["present_category"]) for r in found} <= {("Retail", "Retail"), ("Trade", "Wholesale"), ("Trade", "Trade")}
+
+
+def test_new_facts_are_joined_and_split_without_sorts_and_settings_stay(spark, monkeypatch):
+    seen, write = [], Warehouse.write
+
+    def spy(self, df, rel, partition_by=None, metrics=None):
+        if partition_by == "loadable":
+            df.collect()
+            plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+            seen.append(("ShuffledHashJoin" in plan, "SortMergeJoin" in plan, spark.conf.get(writers)))
+        return write(self, df, rel, partition_by, metrics)
+
+    writers, threshold = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(writers), spark.conf.get(threshold)
+    monkeypatch.setattr(Warehouse, "write", spy)
+    spark.conf.set(threshold, "-1")
+    try:
+        wh = Warehouse(spark, new_folder())
+        Refresher(spark, wh, read_extracts(spark, write_landing(spark, new_folder(), golden_tables()))).replay([1])
+    finally:
+        spark.conf.set(threshold, before[1])
+    assert seen == [(True, False, "2")]
+    assert spark.conf.get(writers) == before[0] and wh.count("fact_sales") > 0
