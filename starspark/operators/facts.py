@@ -44,22 +44,29 @@ def resolve_keys(lines: DataFrame, key_maps: dict[str, DataFrame], how: str = "i
     return out
 
 
+#: Values derived from a line and its order's date.
+MEASURES = {
+    "date_key": date_key_sql("order_date"),
+    "sales": "try_cast(CAST(quantity AS DECIMAL(10,0)) * unit_price AS DECIMAL(18,2))",
+}
+
+
 def sales_measures(lines: DataFrame) -> DataFrame:
     """``date_key`` from the order date and ``sales = quantity * unit_price`` exactly.
 
     A product that does not fit decimal(18,2) becomes NULL, which the fact table's
     not-null rule then rejects, failing the load instead of storing a wrong value.
     """
-    return lines.selectExpr(
-        "*", f"{date_key_sql('order_date')} AS date_key",
-        "try_cast(CAST(quantity AS DECIMAL(10,0)) * unit_price AS DECIMAL(18,2)) AS sales",
-    )
+    return lines.selectExpr("*", *[f"{value} AS {name}" for name, value in MEASURES.items()])
 
 
 def fact_rows(resolved: DataFrame, start_key: int) -> DataFrame:
-    """Fact rows with ``fact_sales_key`` = start_key+1.. in order_line_id order."""
-    if "sales" not in resolved.columns:
-        resolved = sales_measures(resolved)
-    keyed = number_rows(resolved.select(*FACT_COLUMNS[1:]), ["order_line_id"], "fact_sales_key", start_key)
-    return keyed.select(*FACT_COLUMNS)
+    """Fact rows with ``fact_sales_key`` = start_key+1.. in order_line_id order.
+
+    Missing measures are derived after the rows are numbered, so they aren't moved.
+    """
+    measured = "sales" in resolved.columns
+    moved = [c for c in FACT_COLUMNS[1:] if measured or c not in MEASURES] + ([] if measured else ["order_date"])
+    keyed = number_rows(resolved.select(*moved), ["order_line_id"], "fact_sales_key", start_key)
+    return (keyed if measured else sales_measures(keyed)).select(*FACT_COLUMNS)
 

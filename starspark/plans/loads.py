@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starspark.operators.facts import sales_measures
 from starspark.plans.refresh import Refresher
 from starspark.plans.warehouse import Warehouse, remove_own_folder
 from starspark.schemas import WAREHOUSE_TABLES
@@ -133,7 +134,7 @@ def all_changes(wh: Warehouse, entries: list[dict], spec: DimensionSpec) -> Data
 
 
 def staged_candidates(wh: Warehouse, entries: list[dict], loadable: bool) -> DataFrame | None:
-    """The fact candidates staged by several populate phases, with ``extract_no``."""
+    """The fact candidates staged by several populate phases, with ``extract_no`` and their measures."""
     from starspark.plans.warehouse import path_exists
 
     part = "loadable=true" if loadable else "loadable=false"
@@ -142,7 +143,7 @@ def staged_candidates(wh: Warehouse, entries: list[dict], loadable: bool) -> Dat
     paths = [p for p in paths if path_exists(wh.spark, p)]
     if not paths:
         return None
-    return wh.spark.read.parquet(*paths).withColumn("extract_no", _extract_of_file())
+    return sales_measures(wh.spark.read.parquet(*paths).withColumn("extract_no", _extract_of_file()))
 
 
 def phase_time(entries: list[dict]) -> "F.Column":

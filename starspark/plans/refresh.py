@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from starspark.operators import quality, scd2
 from starspark.operators.changes import classify, with_member_hash
 from starspark.operators.dates import calendar_attributes, span_days
-from starspark.operators.facts import LINE_KEYS, fact_rows, sales_measures
+from starspark.operators.facts import LINE_KEYS, MEASURES, fact_rows
 from starspark.plans.warehouse import ConcurrentPublish, Warehouse, new_tag, sorting_less
 from starspark.sources.extracts import Extracts, extract_times
 from starspark.sources.members import LINE_VALUES, member_source
@@ -86,9 +86,10 @@ def classification_violations(cls: DataFrame, spec: DimensionSpec, phase: str) -
     return out
 
 
-def fact_checks() -> list[tuple[str, str]]:
+def fact_checks(measures: dict[str, str] | None = None) -> list[tuple[str, str]]:
+    """The fact table's storage rules; ``measures`` derives those values that the rows don't hold."""
     values = {c: c for c in ("date_key", "quantity", "unit_price", "sales", "order_line_id")}
-    return quality.rule_checks("fact_sales", values)
+    return quality.rule_checks("fact_sales", values | (measures or {}))
 
 
 def in_parallel(tasks: list) -> list:
@@ -488,24 +489,25 @@ def resolve_and_append(wh: Warehouse, candidates: tuple[DataFrame, dict], header
             candidates = candidates.join(loaded, "order_line_id", "left_anti")
     if ranges["n"]:
         headers = headers.filter(_within("order_id", ranges["order_lo"], ranges["order_hi"]))
-    headers = (
-        _of_few(headers, versions.select("order_id"), ranges["n"])
-        .select("order_id", "customer_id", "salesperson_person_id", "order_date")
-        .distinct()
-    )
-    resolved = candidates.join(headers, "order_id", "left")
-    for line_col, (bk, sk) in LINE_KEYS.items():
-        spec = next(s for s in SPECS if s.business_key == bk)
-        key_map = wh.table(spec.table, state, "current").select(F.col(bk).alias(line_col), F.col(sk))
-        resolved = resolved.join(key_map, line_col, "left")
-    loadable = F.col("order_date").isNotNull()
-    for _, (_, sk) in LINE_KEYS.items():
-        loadable = loadable & F.col(sk).isNotNull()
-    resolved = sales_measures(resolved.withColumn("loadable", loadable))
+    tables_by_key = {s.business_key: s.table for s in SPECS}
+    key_maps = {line_col: wh.table(tables_by_key[bk], state, "current").select(F.col(bk).alias(line_col), F.col(sk))
+                for line_col, (bk, sk) in LINE_KEYS.items()}
+    # An order's members are looked up once for all its lines, and products while the lines are narrow.
+    orders = _of_few(headers, versions.select("order_id"), ranges["n"])
+    for line_col in ("customer_id", "salesperson_person_id"):
+        orders = orders.join(key_maps[line_col], line_col, "left")
+    orders = orders.select("order_id", "order_date", "customer_key", "salesperson_key").repartition("order_id").distinct()
+    resolved = candidates.join(key_maps["stock_item_id"], "stock_item_id", "left").join(orders, "order_id", "left")
+    keys = [sk for _, sk in LINE_KEYS.values()]
+    loadable = " AND ".join(f"{c} IS NOT NULL" for c in ("order_date", *keys))
+    # Only waiting lines are resolved again, so the others are staged without the ids that takes.
+    resolved = resolved.withColumn("loadable", F.expr(loadable)).selectExpr(
+        "order_line_id", "quantity", "unit_price", "order_date", *keys, "loadable",
+        *[f"if(loadable, NULL, {c}) AS {c}" for c in ("extract_no", "order_id", "stock_item_id")])
     metrics = {
         "loadable": "count_if(loadable)",
         "pending": "count_if(NOT loadable)",
-        "violations": f"count_if(loadable AND {quality.violating(fact_checks())})",
+        "violations": f"count_if(loadable AND {quality.violating(fact_checks(MEASURES))})",
     }
     with sorting_less(resolved.sparkSession):
         path, counts = wh.write(resolved, f"runs/{tag}/fact_candidates", partition_by="loadable", metrics=metrics)

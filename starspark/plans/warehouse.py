@@ -94,9 +94,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 @contextmanager
 def sorting_less(spark: SparkSession) -> Iterator[None]:
-    """Spares large writes sorts that would spill: tasks write two partition folders side by side, and
-    joins build hash tables where each partition of the smaller side is small enough."""
+    """Spares large writes sorts that would spill: tasks write two partition folders side by side, joins build
+    hash tables where each partition of the smaller side is small enough, and what is still sorted is dealt in
+    partitions that fit into memory."""
     settings = {"spark.sql.maxConcurrentOutputFileWriters": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
                 "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():

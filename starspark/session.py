@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 # Bumped whenever the stored layout or the refresh rules change, so that a job
 # never resumes from a warehouse written under other rules.
-LAYOUT_VERSION = 6
+LAYOUT_VERSION = 7
 
 
 def landed_files(spark: SparkSession, source_dir: str) -> dict[str, str]:

@@ -129,3 +129,13 @@ def test_new_facts_are_joined_and_split_without_sorts_and_settings_stay(spark, m
         spark.conf.set(threshold, before[1])
     assert seen == [(True, False, "2")]
     assert spark.conf.get(writers) == before[0] and wh.count("fact_sales") > 0
+
+
+def test_loaded_lines_are_staged_and_moved_without_what_only_waiting_ones_need(spark):
+    wh = Warehouse(spark, new_folder())
+    Refresher(spark, wh, read_extracts(spark, write_landing(spark, new_folder(), golden_tables()))).replay([1])
+    staged = spark.read.parquet(next(e for e in wh.entries() if e["phase"] == "populate")["audit"]["fact_candidates"])
+    assert not {"date_key", "sales", "customer_id", "salesperson_person_id"} & set(staged.columns)
+    assert staged.where("loadable").count() == wh.count("fact_sales") > 0
+    assert staged.where("loadable AND (order_id IS NOT NULL OR stock_item_id IS NOT NULL)").isEmpty()
+    assert staged.where("NOT loadable AND (order_id IS NULL OR extract_no IS NULL)").isEmpty()
