@@ -516,7 +516,8 @@ def resolve_and_append(wh: Warehouse, candidates: tuple[DataFrame, dict], header
         return counts
     if counts["loadable"]:
         staged = wh.read_path(f"{path}/loadable=true")
-        facts = fact_rows(staged, counters["fact_sales_key"])
+        with sorting_less(staged.sparkSession):
+            facts = fact_rows(staged, counters["fact_sales_key"])
         fpath, fstats = wh.write(facts, f"tables/fact_sales/{tag}",
                                  metrics={"lo": "min(order_line_id)", "hi": "max(order_line_id)"})
         tables["fact_sales"]["facts"].append(fpath)

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from starspark.plans import loads, queries, validation
+from starspark.plans import loads, queries, refresh, validation
 from starspark.plans.refresh import Refresher
 from starspark.plans.warehouse import Warehouse
 from starspark.schemas import SOURCE_SCHEMAS
@@ -135,7 +135,17 @@ def test_loaded_lines_are_staged_and_moved_without_what_only_waiting_ones_need(s
     wh = Warehouse(spark, new_folder())
     Refresher(spark, wh, read_extracts(spark, write_landing(spark, new_folder(), golden_tables()))).replay([1])
     staged = spark.read.parquet(next(e for e in wh.entries() if e["phase"] == "populate")["audit"]["fact_candidates"])
+    staged = staged.withColumn("loadable", staged["loadable"].cast("boolean"))
     assert not {"date_key", "sales", "customer_id", "salesperson_person_id"} & set(staged.columns)
     assert staged.where("loadable").count() == wh.count("fact_sales") > 0
     assert staged.where("loadable AND (order_id IS NOT NULL OR stock_item_id IS NOT NULL)").isEmpty()
     assert staged.where("NOT loadable AND (order_id IS NULL OR extract_no IS NULL)").isEmpty()
+
+
+def test_facts_are_sorted_in_partitions_that_fit_into_memory(spark, monkeypatch):
+    seen, number, size = [], refresh.fact_rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    monkeypatch.setattr(refresh, "fact_rows", lambda *a: seen.append(spark.conf.get(size)) or number(*a))
+    wh = Warehouse(spark, new_folder())
+    Refresher(spark, wh, read_extracts(spark, write_landing(spark, new_folder(), golden_tables()))).replay([1])
+    assert seen == ["16m"] and spark.conf.get(size) == before
