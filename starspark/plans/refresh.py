@@ -53,6 +53,8 @@ CLASSIFICATION_METRICS = {
 
 #: As many keys (1 MB) may be sent to all executors, so that the rows of a lookup needn't be shuffled.
 BROADCAST_KEYS = 1 << 17
+#: As many members or edited lines (some 100 MB in memory) may be, where every order line would be shuffled instead.
+BROADCAST_FOR_LINES = 1 << 22
 
 
 def phase_checks(spec: DimensionSpec, phase: str) -> list[tuple[str, str, list]]:
@@ -447,22 +449,42 @@ def line_candidates(wh: Warehouse, arrivals: DataFrame, state: dict) -> tuple[Da
                 .unionByName(arrivals.withColumn("arrived", F.lit(True))))
     # A line that only waited has no fact, so arrivals alone bound the lookup of loaded lines.
     ranges = versions.selectExpr(
-        "count(1) AS n", "count_if(arrived) AS arrived", "min(if(arrived, order_line_id, NULL)) AS line_lo",
+        "count(1) AS n", f"count_if(arrived AND {_maybe_loaded(wh, state)}) AS maybe_loaded", "min(if(arrived, order_line_id, NULL)) AS line_lo",
         "max(if(arrived, order_line_id, NULL)) AS line_hi", "min(order_id) AS order_lo", "max(order_id) AS order_hi").first().asDict()
     # Nearly every line has one version, so grouping before the shuffle would only sort each file's rows.
-    latest = (versions.repartition("order_line_id").groupBy("order_line_id")
-              .agg(F.max(F.struct("extract_no", *LINE_VALUES)).alias("v"))
-              .select("order_line_id", "v.*"))
+    with sorting_less(wh.spark, ranges["n"]):
+        latest = (versions.repartition("order_line_id").groupBy("order_line_id")
+                  .agg(F.max(F.struct("extract_no", *LINE_VALUES)).alias("v"))
+                  .select("order_line_id", "v.*"))
     return latest, ranges | {"versions": versions}
 
 
+def _maybe_loaded(wh: Warehouse, state: dict) -> str:
+    """SQL that is true for every line with a fact: ids between the least and the greatest one of the fact table."""
+    folders, stats = wh.folders("fact_sales", state), state.get("stats", {})
+    if not folders:
+        return "false"
+    if any(f not in stats for f in folders):
+        return "true"
+    return f"order_line_id BETWEEN {min(stats[f][0] for f in folders)} AND {max(stats[f][1] for f in folders)}"
+
+
 def _within(col: str, lo: int, hi: int):
     return (F.col(col) >= F.lit(lo)) & (F.col(col) <= F.lit(hi))
 
 
-def _of_few(rows: DataFrame, keys: DataFrame, n: int) -> DataFrame:
+def _of_few(rows: DataFrame, keys: DataFrame, n: int, few: int = BROADCAST_KEYS) -> DataFrame:
     """``rows`` that have one of the ``n`` ``keys``, if these are few enough to be sent to them; else all rows."""
-    return rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi") if n <= BROADCAST_KEYS else rows
+    return rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi") if n <= few else rows
+
+
+def _current_keys(wh: Warehouse, state: dict) -> dict[str, DataFrame]:
+    """Per line column, its members' current surrogate keys, to be sent to the lines unless there are too many."""
+    tables = {s.business_key: s.table for s in SPECS}
+    maps = {line_col: wh.table(tables[bk], state, "current").select(F.col(bk).alias(line_col), F.col(sk))
+            for line_col, (bk, sk) in LINE_KEYS.items()}
+    sizes = in_parallel([m.count for m in maps.values()])
+    return {c: F.broadcast(m) if n <= BROADCAST_FOR_LINES else m for (c, m), n in zip(maps.items(), sizes, strict=True)}
 
 
 def resolve_and_append(wh: Warehouse, candidates: tuple[DataFrame, dict], headers: DataFrame, state: dict, tag: str,
@@ -478,20 +500,19 @@ def resolve_and_append(wh: Warehouse, candidates: tuple[DataFrame, dict], header
     tables, counters = state["tables"], state["counters"]
     candidates, ranges = candidates
     versions = ranges["versions"]
-    if ranges["arrived"]:
+    if ranges["maybe_loaded"]:
         line_lo, line_hi = ranges["line_lo"], ranges["line_hi"]
         stats = state.setdefault("stats", {})
         folders = [f for f in wh.folders("fact_sales", state)
                    if f not in stats or (stats[f][0] <= line_hi and stats[f][1] >= line_lo)]
         if folders:
             facts = wh.read(folders, "fact_sales").select("order_line_id").filter(_within("order_line_id", line_lo, line_hi))
-            loaded = _of_few(facts, versions.where("arrived").select("order_line_id"), ranges["arrived"])
+            edited = versions.where(f"arrived AND {_maybe_loaded(wh, state)}").select("order_line_id")
+            loaded = _of_few(facts, edited, ranges["maybe_loaded"], BROADCAST_FOR_LINES)
             candidates = candidates.join(loaded, "order_line_id", "left_anti")
     if ranges["n"]:
         headers = headers.filter(_within("order_id", ranges["order_lo"], ranges["order_hi"]))
-    tables_by_key = {s.business_key: s.table for s in SPECS}
-    key_maps = {line_col: wh.table(tables_by_key[bk], state, "current").select(F.col(bk).alias(line_col), F.col(sk))
-                for line_col, (bk, sk) in LINE_KEYS.items()}
+    key_maps = _current_keys(wh, state)
     # An order's members are looked up once for all its lines, and products while the lines are narrow.
     orders = _of_few(headers, versions.select("order_id"), ranges["n"])
     for line_col in ("customer_id", "salesperson_person_id"):
@@ -509,14 +530,14 @@ def resolve_and_append(wh: Warehouse, candidates: tuple[DataFrame, dict], header
         "pending": "count_if(NOT loadable)",
         "violations": f"count_if(loadable AND {quality.violating(fact_checks(MEASURES))})",
     }
-    with sorting_less(resolved.sparkSession):
+    with sorting_less(resolved.sparkSession, ranges["n"]):
         path, counts = wh.write(resolved, f"runs/{tag}/fact_candidates", partition_by="loadable", metrics=metrics)
     audit["fact_candidates"] = path
     if counts["violations"]:
         return counts
     if counts["loadable"]:
         staged = wh.read_path(f"{path}/loadable=true")
-        with sorting_less(staged.sparkSession):
+        with sorting_less(staged.sparkSession, counts["loadable"]):
             facts = fact_rows(staged, counters["fact_sales_key"])
         fpath, fstats = wh.write(facts, f"tables/fact_sales/{tag}",
                                  metrics={"lo": "min(order_line_id)", "hi": "max(order_line_id)"})

@@ -92,14 +92,17 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+#: Rows that a task sorts in memory, even one with little of it.
+SORTED_ROWS = 1 << 18
+
+
 @contextmanager
-def sorting_less(spark: SparkSession) -> Iterator[None]:
-    """Spares large writes sorts that would spill: tasks write two partition folders side by side, joins build
-    hash tables where each partition of the smaller side is small enough, and what is still sorted is dealt in
-    partitions that fit into memory."""
+def sorting_less(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Spares writes of many ``rows`` sorts that would spill: tasks write two partition folders side by side, and
+    shuffles are dealt in so many partitions that each fits into memory. Joins sort, as hash tables can't spill."""
     settings = {"spark.sql.maxConcurrentOutputFileWriters": "2",
-                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-                "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+                "spark.sql.shuffle.partitions": str(max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // SORTED_ROWS)))}
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
